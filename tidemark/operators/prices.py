@@ -94,7 +94,7 @@ def trading_calendar(spark: SparkSession, first_day: dt.date, last_day: dt.date,
         (F.lit(start_us) + F.col("id") * F.lit(DAY_MICROS)).alias("_day_us")
     )
     slots = days.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(steps)))).select(
-        from_micros(F.col("_day_us") + F.lit(close_s * 1_000_000) - F.col("_k") * F.lit(step_minutes * 60_000_000)).alias("slot")
+        from_micros(F.col("_day_us") + F.lit(close_s * 1_000_000) - F.col("_k").cast("bigint") * F.lit(step_minutes * 60_000_000)).alias("slot")
     )
     return slots.where(F.weekday("slot") < 5)
 
@@ -130,3 +130,15 @@ def tick_gaps(
         .distinct()
     )
     return expected.join(covered, ["product_id", "slot"], "left_anti")
+
+
+def price_at_trade(trades: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Every trade with the newest tick of its product at or before the trade time.
+
+    ``market_timestamp`` and ``market_price`` are NULL when no such tick exists.
+    """
+    from tidemark.operators.asof import asof_lookup
+
+    ticks2 = ticks.select("product_id", F.col("timestamp").alias("market_timestamp"), F.col("price").alias("market_price"))
+    left = trades.select("user_id", "product_id", "timestamp", "units_delta")
+    return asof_lookup(left, ticks2, ["product_id"], "timestamp", "market_timestamp", ["market_timestamp", "market_price"])

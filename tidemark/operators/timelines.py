@@ -52,6 +52,19 @@ def position_states(trades: DataFrame, g: Granularity) -> DataFrame:
     )
 
 
+def states_from_totals(totals: DataFrame, g: Granularity) -> DataFrame:
+    """Position states read from stored running totals: the newest totals row per bucket boundary.
+
+    Equivalent to ``position_states`` over the trades behind ``totals``, with
+    no window at all: a grouped max that Spark pre-aggregates.
+    """
+    return (
+        totals.groupBy(*POSITION, grid_ceiling(F.col("timestamp"), g.width_micros).alias("state_time"))
+        .agg(F.max(F.struct("timestamp", *TOTALS)).alias("_l"))
+        .select(*POSITION, "state_time", F.col("_l.timestamp").alias("cashflow_timestamp"), *[F.col(f"_l.{c}") for c in TOTALS])
+    )
+
+
 def _time_range(buckets: DataFrame, after: dt.datetime | None, before: dt.datetime | None) -> DataFrame:
     if after is not None:
         buckets = buckets.where(F.col("timestamp") >= ts_literal(after))

@@ -201,3 +201,96 @@ def portfolio_latest(spark: SparkSession, folder: str) -> DataFrame:
 def last_portfolio_point_15min(spark: SparkSession, folder: str) -> DataFrame:
     """Newest row of each user's 15-minute portfolio timeline."""
     return PF.last_point(portfolio_timeline_15min(spark, folder))
+
+
+# --- prices and trades, more ------------------------------------------------
+
+def price_at_trade(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade with the newest tick of its product at or before it."""
+    return PR.price_at_trade(trades(spark, folder), ticks(spark, folder))
+
+
+def price_gap_fill_15min(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense 15-minute prices: missing buckets repeat the previous price."""
+    return PR.price_gap_fill(PR.price_buckets(ticks(spark, folder), _g(spark, folder, "15min")))
+
+
+# First and last day of the sample dataset's trading calendar.
+CALENDAR_DAYS = (utc(2025, 1, 2).date(), utc(2025, 3, 31).date())
+
+
+def tick_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected 15-minute market ticks each product is missing."""
+    calendar = PR.trading_calendar(spark, *CALENDAR_DAYS)
+    return PR.tick_gaps(ticks(spark, folder), calendar)
+
+
+# --- returns ----------------------------------------------------------------
+
+def time_weighted_return_1d(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily time-weighted return of every position."""
+    from tidemark.operators.returns import time_weighted_return
+
+    return time_weighted_return(position_metrics_1d(spark, folder))
+
+
+def value_weighted_return_1d(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's daily portfolio return, weighted by position market value."""
+    from tidemark.operators.returns import value_weighted_return
+
+    return value_weighted_return(time_weighted_return_1d(spark, folder))
+
+
+def simple_roi(spark: SparkSession, folder: str) -> DataFrame:
+    """Simple return on investment of every position now."""
+    from tidemark.operators.returns import simple_roi as roi
+
+    return roi(position_latest(spark, folder), ["user_id", "product_id"])
+
+
+def portfolio_roi_1d(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily simple return on investment of each user's portfolio."""
+    from tidemark.operators.returns import simple_roi as roi
+
+    return roi(portfolio_timeline_1d(spark, folder), ["user_id", "timestamp"])
+
+
+# --- percentiles ------------------------------------------------------------
+
+def percentile_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact discrete percentiles of the running-totals timestamps."""
+    from tidemark.operators.percentiles import exact_cutoffs
+
+    return exact_cutoffs(L.cumulative_cashflow(trades(spark, folder)), "timestamp", [0.25, 0.5, 0.75, 1.0])
+
+
+def approx_percentile_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of the running-totals timestamps."""
+    from tidemark.operators.percentiles import approx_cutoffs
+
+    return approx_cutoffs(L.cumulative_cashflow(trades(spark, folder)), "timestamp", [0.25, 0.5, 0.75])
+
+
+# --- names and requests -----------------------------------------------------
+
+def named_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """User and product names of trade requests resolved to ids, new names given new ids."""
+    from tidemark.sources.directory import named_lookup as lookup
+
+    return lookup(
+        read_table(spark, folder, "trade_requests"),
+        read_table(spark, folder, "user_directory"),
+        read_table(spark, folder, "product_directory"),
+    )
+
+
+def trade_autofill(spark: SparkSession, folder: str) -> DataFrame:
+    """Name-based trade requests completed at the market price of their time."""
+    from tidemark.operators.requests import trade_autofill as autofill
+
+    return autofill(
+        read_table(spark, folder, "trade_requests"),
+        read_table(spark, folder, "user_directory"),
+        read_table(spark, folder, "product_directory"),
+        ticks(spark, folder),
+    )

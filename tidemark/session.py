@@ -37,11 +37,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stored caches and lineage cuts live below it so that every executor sees
-    them.  Raises when the cluster names no such folder.
+    them.  A cluster session must name one; a local session without one gets
+    a private folder.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; tidemark keeps its stored tables there")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; tidemark keeps its stored tables there")
+        # Single-machine session with no shared folder named: use a private one.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-checkpoint-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
