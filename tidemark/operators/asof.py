@@ -110,7 +110,7 @@ def asof_lookup(
     filled = (
         both.withColumn("_in_bin", F.last("_state", ignorenulls=True).over(fill_w))
         .where(F.col("_side") == 1)
-        .join(carried, [*key, "_bin"])
+        .join(carried, [*key, "_bin"], "left")
         .withColumn("_match", F.coalesce("_in_bin", "_carry"))
     )
     return filled.select(
