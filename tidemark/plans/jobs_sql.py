@@ -708,6 +708,9 @@ _MORE = {
     "trade_autofill": TRADE_AUTOFILL,
     "bulk_load_tick_files": BULK_LOAD_TICK_FILES,
     "bulk_load_cashflow_files": BULK_LOAD_CASHFLOW_FILES,
+    "stream_tick_ingest": INGEST_PRICE_UPDATE,
+    "stream_cashflow_repair": CUMULATIVE_CASHFLOW,
+    "stream_latest_positions": POSITION_LATEST,
 }
 
 
@@ -716,3 +719,17 @@ def all_statements() -> dict[str, str]:
     out = _core_statements()
     out.update(_MORE)
     return out
+
+
+def _bucket_stream(suffix: str) -> str:
+    w = _WIDTH[suffix]
+    return (
+        "("
+        + _with(STORED_TICKS, "\nkept_ticks AS (SELECT * FROM stored_ticks WHERE received_at <= timestamp + INTERVAL 31 DAY)",
+                _buckets(w).replace("FROM stored_ticks", "FROM kept_ticks"))
+        + f"\nSELECT '{suffix}' AS granularity, product_id, timestamp, price FROM buckets)"
+    )
+
+
+STREAM_PRICE_BUCKETS = "\nUNION ALL\n".join(_bucket_stream(s) for s in ("15min", "1h", "1d"))
+_MORE["stream_price_buckets"] = STREAM_PRICE_BUCKETS

@@ -22,9 +22,10 @@ from tidemark.session import run_folder
 from tidemark.sources import ledger as LG
 from tidemark.sources import ticks as TK
 from tidemark.sources import tsv
+from tidemark.sources.ingest import ingest_ticks, ingest_trades
 from tidemark.sources.store import TableStore
 from tidemark.sources.tables import raw_lines, raw_ticks, raw_trades
-from tidemark.types import LEDGER_COLUMNS, LEDGER_SCHEMA
+from tidemark.types import LEDGER_COLUMNS
 
 
 def _arrived_before(raw: DataFrame, cut: dt.datetime) -> DataFrame:
@@ -33,40 +34,13 @@ def _arrived_before(raw: DataFrame, cut: dt.datetime) -> DataFrame:
 
 # --- ingest -----------------------------------------------------------------
 
-def ingest_ticks(store: TableStore, raw: DataFrame) -> None:
-    """Append a batch of raw tick messages to the stored ``ticks`` table.
-
-    Invalid messages go to ``ticks_quarantine``; messages that lose to an
-    earlier one of the batch, or whose key is already stored, go to
-    ``ticks_rejected``.  A stored key is never changed.
-    """
-    stored = store.read("ticks", "product_id string, timestamp timestamp, price decimal(20,6)")
-    keys = stored.select("product_id", "timestamp")
-    store.append("ticks_quarantine", TK.quarantined_ticks(raw))
-    already = raw.where(TK.is_valid_tick()).join(keys, ["product_id", "timestamp"], "left_semi")
-    store.append("ticks_rejected", TK.rejected_tick_duplicates(raw).unionByName(already).distinct())
-    store.append("ticks", TK.new_ticks(raw, stored))
-
-
 def ingest_price_update(spark: SparkSession, folder: str) -> DataFrame:
     """Validate raw tick messages and append each product and time's first price once."""
     store = TableStore(spark, run_folder(spark, "ingest-ticks"))
     raw = raw_ticks(spark, folder)
     ingest_ticks(store, raw)
     ingest_ticks(store, raw)  # a rerun adds nothing
-    return store.read("ticks")
-
-
-def ingest_trades(store: TableStore, raw: DataFrame) -> None:
-    """Append a batch of raw trade messages to the stored ``ledger``.
-
-    Invalid messages go to ``ledger_quarantine`` and losing copies of an id to
-    ``ledger_rejected``; ids already in the ledger are never stored again.
-    """
-    ledger = store.read("ledger", LEDGER_SCHEMA)
-    store.append("ledger_quarantine", LG.quarantined_trades(raw))
-    store.append("ledger", LG.new_trades(raw, ledger).select(*LEDGER_SCHEMA.fieldNames()))
-    store.append("ledger_rejected", LG.rejected_replays(raw))
+    return store.read("ticks").select("product_id", "timestamp", "price")
 
 
 def ingest_cashflow(spark: SparkSession, folder: str) -> DataFrame:
