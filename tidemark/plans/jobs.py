@@ -294,3 +294,35 @@ def trade_autofill(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "product_directory"),
         ticks(spark, folder),
     )
+
+
+def realtime_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """15-minute timeline mixing cached rows, bucketed rows and raw events of the open bucket.
+
+    The cache is the stored index of the older half of the retention window.
+    """
+    from tidemark.plans.caches import timeline_index, trim_to_fraction
+    from tidemark.plans.realtime import realtime_timeline as timeline
+    from tidemark.session import run_folder
+    from tidemark.sources.store import TableStore
+
+    t, tr, g = ticks(spark, folder), trades(spark, folder), _g(spark, folder, "15min")
+    store = TableStore(spark, run_folder(spark, "realtime"))
+    store.write("timeline_15min", trim_to_fraction(timeline_index(tr, t, g, NOW), 0.5))
+    index = store.read("timeline_15min").drop("granularity")
+    return timeline(t, tr, g, NOW, index)
+
+
+def sql_table_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the SQL table functions and call one with named time arguments.
+
+    Returns ``cumulative_cashflow`` for February 2025 through SQL, the same
+    rows as the ``cumulative_cashflow_range`` job.
+    """
+    from tidemark.plans.sql_functions import register_sql_functions
+
+    register_sql_functions(spark, ticks(spark, folder), trades(spark, folder), configured(spark, folder), NOW)
+    return spark.sql(
+        "SELECT * FROM cumulative_cashflow(p_after => TIMESTAMP '2025-02-01 00:00:00', "
+        "p_before => TIMESTAMP '2025-03-01 00:00:00')"
+    )
