@@ -1,8 +1,8 @@
 """Stored tables with atomic replacement, using only Spark reads and writes.
 
 Each table lives in ``<root>/<name>/``.  A full rewrite goes to a new version
-folder ``v<N>``; it becomes current only after a row for it is appended to the
-small ``_versions`` table, so a failed or interrupted job leaves the previous
+folder ``v<N>-<suffix>``; it becomes current only after a row naming it is
+appended to the small ``_versions`` table, so a failed or interrupted job leaves the previous
 version in place and readers never see a half-written table.  A job never
 overwrites a folder it is reading.  Appends add files to the current version
 through Spark's job commit, which is also all-or-nothing.
@@ -11,6 +11,7 @@ through Spark's job commit, which is also all-or-nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,44 +27,61 @@ class TableStore:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def current_version(self, name: str) -> int | None:
+    def _current(self, name: str):
         try:
-            row = self.spark.read.parquet(f"{self._path(name)}/_versions").agg(F.max("version")).first()
+            row = (
+                self.spark.read.parquet(f"{self._path(name)}/_versions")
+                .agg(F.max(F.struct("version", "folder")).alias("v"))
+                .first()
+            )
         except AnalysisException:
             return None
-        return None if row is None else row[0]
+        return None if row is None or row.v is None else row.v
+
+    def current_version(self, name: str) -> int | None:
+        cur = self._current(name)
+        return None if cur is None else cur.version
+
+    def current_folder(self, name: str) -> str | None:
+        cur = self._current(name)
+        return None if cur is None else f"{self._path(name)}/{cur.folder}"
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The current version, or an empty frame of ``schema`` when none exists."""
-        v = self.current_version(name)
-        if v is None:
+        folder = self.current_folder(name)
+        if folder is None:
             if schema is None:
                 raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self._path(name)}/v{v}")
+        return self.spark.read.parquet(folder)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as a new version and make it current; returns the version."""
+        """Write ``df`` as a new version and make it current; returns the version.
+
+        Each attempt writes to its own folder, so the leftovers of a failed
+        attempt never block or mix with a later one.
+        """
         v = (self.current_version(name) or 0) + 1
+        folder = f"v{v}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self._path(name)}/v{v}")
+        writer.parquet(f"{self._path(name)}/{folder}")
         self.spark.createDataFrame(
-            [(v, dt.datetime.now(dt.timezone.utc))], "version int, committed_at timestamp"
+            [(v, folder, dt.datetime.now(dt.timezone.utc))], "version int, folder string, committed_at timestamp"
         ).coalesce(1).write.mode("append").parquet(f"{self._path(name)}/_versions")
         return v
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to the current version (creating version 1 if needed)."""
-        v = self.current_version(name)
-        if v is None:
+        folder = self.current_folder(name)
+        if folder is None:
             self.write(name, df)
             return
-        df.write.mode("append").parquet(f"{self._path(name)}/v{v}")
+        df.write.mode("append").parquet(folder)
 
     def replace(self, name: str, build) -> int:
         """Materialise ``build(current)`` as the next version.
