@@ -119,3 +119,28 @@ def test_store_versions_switch_only_after_write(spark):
     assert store.current_version("t") == 1 and store.read("t").count() == 3
     store.replace("t", lambda df: df.where("id > 0"))
     assert store.current_version("t") == 2 and store.read("t").count() == 2
+
+
+def test_stored_jobs_rerun_on_same_root_add_nothing(spark, data_dir):
+    import os
+
+    from tidemark.plans import stored_jobs as S
+
+    folder = os.path.join(data_dir, "sf0.001")
+    for job, key in (
+        (S.ingest_price_update, ["product_id", "timestamp"]),
+        (S.ingest_cashflow, ["id"]),
+        (S.bulk_load_tick_files, ["product_id", "timestamp"]),
+        (S.bulk_load_cashflow_files, ["file_name", "line_no"]),
+        (S.refresh_totals, ["user_id", "product_id", "timestamp"]),
+        (S.refresh_timelines, ["granularity", "user_id", "product_id", "timestamp"]),
+        (S.write_ticks_by_month, ["product_id", "timestamp"]),
+    ):
+        root = run_folder(spark, "test-rerun")
+        first = sorted(map(tuple, job(spark, folder, root).collect()))
+        second_df = job(spark, folder, root)
+        second = sorted(map(tuple, second_df.collect()))
+        assert first == second, job.__name__
+        assert second_df.select(*key).distinct().count() == len(second), job.__name__
+    root = run_folder(spark, "test-rerun-all")
+    assert sorted(map(tuple, S.refresh_all(spark, folder, root).collect())) == sorted(map(tuple, S.refresh_all(spark, folder, root).collect()))

@@ -43,6 +43,22 @@ def day_bin(ts: Column, bin_micros: int = DAY_MICROS) -> Column:
     return F.floor(micros(ts) / F.lit(bin_micros)).cast("bigint")
 
 
+def utc_from_micros(us: int | None) -> dt.datetime | None:
+    """An aware UTC datetime from microseconds since the epoch."""
+    if us is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
+
+
+def max_time(df, column: str = "timestamp") -> dt.datetime | None:
+    """Greatest value of a timestamp column as an aware UTC datetime (a driver-side scalar).
+
+    Computed from epoch microseconds, so it does not depend on the driver's
+    local time zone.
+    """
+    return utc_from_micros(df.agg(F.max(F.unix_micros(F.col(column)))).first()[0])
+
+
 def ts_literal(value: dt.datetime) -> Column:
     """A timestamp literal; naive datetimes are taken as UTC."""
     if value.tzinfo is None:

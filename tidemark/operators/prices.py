@@ -8,28 +8,58 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import Granularity
-from tidemark.functions.time import DAY_MICROS, bucket_end, day_bin, from_micros, is_market_open, micros, ts_literal
+from tidemark.types import MONEY
+from tidemark.functions.time import DAY_MICROS, bucket_end, day_bin, from_micros, is_market_open, max_time, micros, ts_literal
+
+
+def _valid(ticks: DataFrame) -> DataFrame:
+    return ticks.where(F.col("product_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("price").isNotNull())
+
+
+def _newest_first_key() -> F.Column:
+    """Ordering key whose maximum is the newest tick, and among messages for the
+    same instant the first received, then the lowest price (the one ingest keeps)."""
+    return F.struct(
+        F.col("timestamp").alias("_t"),
+        (-F.unix_micros(F.col("received_at"))).alias("_r"),
+        (-F.col("price")).alias("_p"),
+    )
 
 
 def price_buckets(ticks: DataFrame, g: Granularity) -> DataFrame:
     """Last price of each product in each epoch-aligned bucket, labelled with the bucket end.
 
     Buckets cover ``[start, start + width)``; empty buckets give no row.
-    ``max_by`` is aggregated partially before the shuffle, so a product with
-    millisecond ticks costs one row per bucket and map task downstream.
+    ``ticks`` may be stored ticks or raw tick messages (with ``received_at``):
+    for messages, validation and the first-received-wins rule are folded into
+    the same aggregate, so raw ticks are never shuffled one by one.  Either
+    way the aggregate is combined per map task before the shuffle, so a
+    product with millisecond ticks costs one row per bucket and task.
     """
+    end = bucket_end(F.col("timestamp"), g.width_micros).alias("timestamp")
+    rows = _valid(ticks)
+    if "received_at" not in ticks.columns:
+        return rows.groupBy("product_id", end).agg(F.max_by("price", "timestamp").alias("price"))
     return (
-        ticks.groupBy("product_id", bucket_end(F.col("timestamp"), g.width_micros).alias("timestamp"))
-        .agg(F.max_by("price", "timestamp").alias("price"))
+        rows.groupBy("product_id", end)
+        .agg(F.max(_newest_first_key()).alias("_l"))
+        .select("product_id", "timestamp", (-F.col("_l._p")).cast(MONEY).alias("price"))
     )
 
 
 def latest_prices(ticks: DataFrame) -> DataFrame:
-    """Newest tick of every product."""
+    """Newest tick of every product (stored ticks or raw messages, as in ``price_buckets``)."""
+    rows = _valid(ticks)
+    if "received_at" not in ticks.columns:
+        return (
+            rows.groupBy("product_id")
+            .agg(F.max(F.struct("timestamp", "price")).alias("_l"))
+            .select("product_id", "_l.timestamp", "_l.price")
+        )
     return (
-        ticks.groupBy("product_id")
-        .agg(F.max(F.struct("timestamp", "price")).alias("_l"))
-        .select("product_id", "_l.timestamp", "_l.price")
+        rows.groupBy("product_id")
+        .agg(F.max(_newest_first_key()).alias("_l"))
+        .select("product_id", F.col("_l._t").alias("timestamp"), (-F.col("_l._p")).cast(MONEY).alias("price"))
     )
 
 
@@ -57,12 +87,11 @@ def price_gap_fill(buckets: DataFrame, grid_end: dt.datetime | None = None) -> D
     through a day-bin equi-join, never a cross join.
     """
     grid = buckets.select("timestamp").distinct().withColumn("_bin", day_bin(F.col("timestamp")))
-    last_grid = buckets.agg(F.max("timestamp").alias("_end"))
     firsts = buckets.groupBy("product_id").agg(F.min("timestamp").alias("_first"))
     if grid_end is not None:
         firsts = firsts.withColumn("_end", ts_literal(grid_end))
     else:
-        end_us = last_grid.first()["_end"]
+        end_us = max_time(buckets)
         if end_us is None:
             return buckets.select("product_id", "timestamp", "price", F.lit(False).alias("is_filled")).limit(0)
         firsts = firsts.withColumn("_end", ts_literal(end_us))
@@ -107,11 +136,13 @@ def tick_gaps(
 ) -> DataFrame:
     """Calendar slots a product misses: no tick within the tolerance of the slot.
 
-    Only slots between the product's first and last tick count.  Slots are
+    Only slots between the product's first and last tick count.  Raw
+    messages work as well as stored ticks: only valid tick times matter.  Slots are
     epoch-aligned multiples of ``step_micros``; each tick marks the slot it
     rounds to when it lies within the tolerance.  All joins are equi-joins on
     product and day.
     """
+    ticks = _valid(ticks)
     spans = ticks.groupBy("product_id").agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
     spans = spans.withColumn("_day", F.explode(F.sequence(day_bin(F.col("_first")), day_bin(F.col("_last")))))
     cal = calendar.withColumn("_day", day_bin(F.col("slot")))

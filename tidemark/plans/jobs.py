@@ -10,6 +10,7 @@ as arguments.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import DEFAULT_GRANULARITIES, Granularity, granularities_from, granularity, utc
@@ -28,18 +29,30 @@ ARRIVAL_CUT = utc(2025, 3, 1)
 
 
 def ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ticks: one validated, first-received price per product and time."""
     return stored_ticks(raw_ticks(spark, folder))
 
 
+def tick_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw tick messages, for operators that fold validation and dedup into their own aggregate."""
+    return raw_ticks(spark, folder)
+
+
 def trades(spark: SparkSession, folder: str) -> DataFrame:
     return stored_trades(raw_trades(spark, folder))
 
 
+_CONFIGURED: dict[str, tuple[Granularity, ...]] = {}
+
+
 def configured(spark: SparkSession, folder: str) -> tuple[Granularity, ...]:
-    try:
-        return granularities_from(read_table(spark, folder, "granularity"))
-    except Exception:
-        return DEFAULT_GRANULARITIES
+    """Granularities of the folder's configuration table (read once per folder), else the defaults."""
+    if folder not in _CONFIGURED:
+        try:
+            _CONFIGURED[folder] = granularities_from(read_table(spark, folder, "granularity"))
+        except AnalysisException:
+            _CONFIGURED[folder] = DEFAULT_GRANULARITIES
+    return _CONFIGURED[folder]
 
 
 def _g(spark: SparkSession, folder: str, suffix: str) -> Granularity:
@@ -50,7 +63,7 @@ def _g(spark: SparkSession, folder: str, suffix: str) -> Granularity:
 
 def price_buckets_job(suffix: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return PR.price_buckets(ticks(spark, folder), _g(spark, folder, suffix))
+        return PR.price_buckets(tick_messages(spark, folder), _g(spark, folder, suffix))
 
     job.__name__ = f"price_buckets_{suffix}"
     job.__doc__ = f"Last price of each product per {suffix} bucket, labelled with the bucket end."
@@ -64,7 +77,7 @@ price_buckets_1d = price_buckets_job("1d")
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Newest stored tick of every product."""
-    return PR.latest_prices(ticks(spark, folder))
+    return PR.latest_prices(tick_messages(spark, folder))
 
 
 def market_hours_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +131,7 @@ def cumulative_cashflow_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def position_timeline_job(suffix: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return TL.position_timeline(ticks(spark, folder), trades(spark, folder), _g(spark, folder, suffix))
+        return TL.position_timeline(tick_messages(spark, folder), trades(spark, folder), _g(spark, folder, suffix))
 
     job.__name__ = f"position_timeline_{suffix}"
     job.__doc__ = f"Timeline index at {suffix} buckets: the latest running total as of each bucket end."
@@ -133,13 +146,13 @@ position_timeline_1d = position_timeline_job("1d")
 def position_timeline_range_1h(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly timeline index of February 2025: after <= timestamp < before."""
     return TL.position_timeline(
-        ticks(spark, folder), trades(spark, folder), _g(spark, folder, "1h"), after=utc(2025, 2, 1), before=utc(2025, 3, 1)
+        tick_messages(spark, folder), trades(spark, folder), _g(spark, folder, "1h"), after=utc(2025, 2, 1), before=utc(2025, 3, 1)
     )
 
 
 def position_metrics_job(suffix: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return TL.position_metrics(ticks(spark, folder), trades(spark, folder), _g(spark, folder, suffix), NOW)
+        return TL.position_metrics(tick_messages(spark, folder), trades(spark, folder), _g(spark, folder, suffix), NOW)
 
     job.__name__ = f"position_metrics_{suffix}"
     job.__doc__ = f"Valuation of every position at each {suffix} bucket end inside the retention window."
@@ -153,7 +166,7 @@ position_metrics_1d = position_metrics_job("1d")
 
 def opening_positions_job(suffix: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return TL.opening_positions(ticks(spark, folder), trades(spark, folder), _g(spark, folder, suffix), NOW)
+        return TL.opening_positions(tick_messages(spark, folder), trades(spark, folder), _g(spark, folder, suffix), NOW)
 
     job.__name__ = f"opening_positions_{suffix}"
     job.__doc__ = f"Each position's valuation at its product's last {suffix} bucket before the retention window."
@@ -166,14 +179,14 @@ opening_positions_1h = opening_positions_job("1h")
 
 def position_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Current valuation of every position from its newest totals and newest tick."""
-    return TL.position_latest(ticks(spark, folder), trades(spark, folder))
+    return TL.position_latest(tick_messages(spark, folder), trades(spark, folder))
 
 
 # --- portfolios -------------------------------------------------------------
 
 def portfolio_timeline_job(suffix: str, carry_in: bool = False):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        t, tr, g = ticks(spark, folder), trades(spark, folder), _g(spark, folder, suffix)
+        t, tr, g = tick_messages(spark, folder), trades(spark, folder), _g(spark, folder, suffix)
         sparse = TL.position_metrics(t, tr, g, NOW)
         opening = TL.opening_positions(t, tr, g, NOW) if carry_in else None
         return PF.portfolio_timeline(sparse, opening)
@@ -195,7 +208,7 @@ portfolio_timeline_carry_in_1h = portfolio_timeline_job("1h", carry_in=True)
 
 def portfolio_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Current valuation of every user's whole portfolio."""
-    return PF.portfolio_latest(TL.position_latest(ticks(spark, folder), trades(spark, folder)))
+    return PF.portfolio_latest(TL.position_latest(tick_messages(spark, folder), trades(spark, folder)))
 
 
 def last_portfolio_point_15min(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +225,7 @@ def price_at_trade(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_gap_fill_15min(spark: SparkSession, folder: str) -> DataFrame:
     """Dense 15-minute prices: missing buckets repeat the previous price."""
-    return PR.price_gap_fill(PR.price_buckets(ticks(spark, folder), _g(spark, folder, "15min")))
+    return PR.price_gap_fill(PR.price_buckets(tick_messages(spark, folder), _g(spark, folder, "15min")))
 
 
 # First and last day of the sample dataset's trading calendar.
@@ -222,7 +235,7 @@ CALENDAR_DAYS = (utc(2025, 1, 2).date(), utc(2025, 3, 31).date())
 def tick_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Expected 15-minute market ticks each product is missing."""
     calendar = PR.trading_calendar(spark, *CALENDAR_DAYS)
-    return PR.tick_gaps(ticks(spark, folder), calendar)
+    return PR.tick_gaps(tick_messages(spark, folder), calendar)
 
 
 # --- returns ----------------------------------------------------------------

@@ -1,8 +1,10 @@
 """Jobs that keep stored tables: ingest, bulk loads, caches, refresh, repair and trim.
 
-Each job writes its tables below a fresh folder in the shared checkpoint
-location (``spark.checkpoint.dir``) and returns the stored result read back,
-so the returned frame reflects what was actually committed.  The "old" state
+Each job keeps its tables in a ``TableStore`` below ``root`` - by default a
+fresh folder in the shared checkpoint location (``spark.checkpoint.dir``) -
+and returns the stored result read back, so the returned frame reflects what
+was actually committed.  Passing the same ``root`` again continues from the
+stored state: ingest and refresh then add nothing new.  The "old" state
 of the cache jobs is what ingest would have stored from messages received
 before ``ARRIVAL_CUT``.
 """
@@ -28,65 +30,65 @@ from tidemark.sources.tables import raw_lines, raw_ticks, raw_trades
 from tidemark.types import LEDGER_COLUMNS
 
 
+def _store(spark: SparkSession, root: str | None, purpose: str) -> TableStore:
+    return TableStore(spark, root or run_folder(spark, purpose))
+
+
 def _arrived_before(raw: DataFrame, cut: dt.datetime) -> DataFrame:
     return raw.where(F.col("received_at") < ts_literal(cut))
 
 
 # --- ingest -----------------------------------------------------------------
 
-def ingest_price_update(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_price_update(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Validate raw tick messages and append each product and time's first price once."""
-    store = TableStore(spark, run_folder(spark, "ingest-ticks"))
+    store = _store(spark, root, "ingest-ticks")
     raw = raw_ticks(spark, folder)
     ingest_ticks(store, raw)
-    ingest_ticks(store, raw)  # a rerun adds nothing
     return store.read("ticks").select("product_id", "timestamp", "price")
 
 
-def ingest_cashflow(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_cashflow(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Validate raw trade messages, id the id-less, drop replays and append to the ledger."""
-    store = TableStore(spark, run_folder(spark, "ingest-trades"))
+    store = _store(spark, root, "ingest-trades")
     raw = raw_trades(spark, folder)
     ingest_trades(store, raw)
-    ingest_trades(store, raw)  # a rerun adds nothing
     return store.read("ledger").select(*LEDGER_COLUMNS)
 
 
-def bulk_load_tick_files(spark: SparkSession, folder: str) -> DataFrame:
+def bulk_load_tick_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Parse tab-separated tick files and append valid ticks once per product and time."""
-    store = TableStore(spark, run_folder(spark, "bulk-ticks"))
+    store = _store(spark, root, "bulk-ticks")
     lines = raw_lines(spark, folder, "tick_lines")
-    for _ in range(2):  # loading the same files twice adds nothing
-        stored = store.read("ticks", "product_id string, timestamp timestamp, price decimal(20,6), file_name string, line_no bigint")
-        parsed = tsv.parse_tick_lines(lines)
-        store.append("ticks_rejected_lines", tsv.rejected_lines(parsed))
-        store.append("ticks", tsv.load_tick_lines(lines).join(stored.select("product_id", "timestamp"), ["product_id", "timestamp"], "left_anti"))
+    stored = store.read("ticks", "product_id string, timestamp timestamp, price decimal(20,6), file_name string, line_no bigint")
+    parsed = tsv.parse_tick_lines(lines)
+    store.append("ticks_rejected_lines", tsv.rejected_lines(parsed))
+    store.append("ticks", tsv.load_tick_lines(lines).join(stored.select("product_id", "timestamp"), ["product_id", "timestamp"], "left_anti"))
     return store.read("ticks")
 
 
-def bulk_load_cashflow_files(spark: SparkSession, folder: str) -> DataFrame:
+def bulk_load_cashflow_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Parse tab-separated trade files and append each valid line as a trade with a stable new id."""
-    store = TableStore(spark, run_folder(spark, "bulk-trades"))
+    store = _store(spark, root, "bulk-trades")
     lines = raw_lines(spark, folder, "cashflow_lines")
     schema = (
         "id string, user_id string, product_id string, timestamp timestamp, units_delta decimal(20,6), "
         "execution_price decimal(20,6), user_money decimal(20,6), file_name string, line_no bigint"
     )
-    for _ in range(2):  # loading the same files twice adds nothing
-        ledger = store.read("ledger", schema)
-        parsed = tsv.parse_cashflow_lines(lines)
-        store.append("ledger_rejected_lines", tsv.rejected_lines(parsed))
-        store.append("ledger", tsv.load_cashflow_lines(lines).join(ledger.select("id"), "id", "left_anti"))
+    ledger = store.read("ledger", schema)
+    parsed = tsv.parse_cashflow_lines(lines)
+    store.append("ledger_rejected_lines", tsv.rejected_lines(parsed))
+    store.append("ledger", tsv.load_cashflow_lines(lines).join(ledger.select("id"), "id", "left_anti"))
     return store.read("ledger").drop("id")
 
 
-def write_ticks_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def write_ticks_by_month(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write stored ticks as a zstd Parquet table partitioned by month and read it back."""
-    from tidemark.sources.month_table import read_month_table, write_month_table
+    from tidemark.sources.month_table import month_layout, read_month_table
 
-    path = run_folder(spark, "ticks-by-month")
-    write_month_table(TK.stored_ticks(raw_ticks(spark, folder)), path, NOW)
-    return read_month_table(spark, path)
+    store = _store(spark, root, "ticks-by-month")
+    store.write("ticks_by_month", month_layout(TK.stored_ticks(raw_ticks(spark, folder)), NOW), partition_by=["month"])
+    return read_month_table(spark, store.current_folder("ticks_by_month"))
 
 
 # --- running-totals cache ---------------------------------------------------
@@ -96,13 +98,13 @@ def _old_and_all_trades(spark: SparkSession, folder: str):
     return LG.stored_trades(_arrived_before(raw, ARRIVAL_CUT)), LG.stored_trades(raw, keep_arrival=True)
 
 
-def refresh_totals(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Extend a totals cache built from earlier trades to the newest trade."""
     old, everything = _old_and_all_trades(spark, folder)
-    store = TableStore(spark, run_folder(spark, "refresh-totals"))
-    store.write("totals", C.full_totals(old))
-    for _ in range(2):  # the second refresh adds nothing
-        store.append("totals", C.refresh_totals(store.read("totals"), everything.drop("received_at")))
+    store = _store(spark, root, "refresh-totals")
+    if not store.exists("totals"):
+        store.write("totals", C.full_totals(old))
+    store.append("totals", C.refresh_totals(store.read("totals"), everything.drop("received_at")))
     return store.read("totals")
 
 
@@ -114,14 +116,14 @@ def dirty_positions(spark: SparkSession, folder: str) -> DataFrame:
     return C.dirty_positions(late, w)
 
 
-def repair_late_trades(spark: SparkSession, folder: str) -> DataFrame:
+def repair_late_trades(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Repair a totals cache and each granularity's index after late trades arrive."""
     old, everything = _old_and_all_trades(spark, folder)
-    store = TableStore(spark, run_folder(spark, "repair"))
+    store = _store(spark, root, "repair")
     store.write("totals", C.full_totals(old))
     late = everything.where(F.col("received_at") >= ts_literal(ARRIVAL_CUT)).drop("received_at")
     all_trades = everything.drop("received_at")
-    ticks = TK.stored_ticks(raw_ticks(spark, folder))
+    ticks = raw_ticks(spark, folder)  # buckets fold tick validation and dedup in
     for g in configured(spark, folder):
         store.write(f"timeline_{g.suffix}", C.timeline_index(old, ticks, g, NOW))
     store.replace("totals", lambda cache: C.repair_totals(cache, all_trades, late))
@@ -130,14 +132,14 @@ def repair_late_trades(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("totals")
 
 
-def trim_caches(spark: SparkSession, folder: str) -> DataFrame:
+def trim_caches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep the oldest half of the totals cache and of each index, by exact percentile cut."""
     _, everything = _old_and_all_trades(spark, folder)
     trades = everything.drop("received_at")
-    store = TableStore(spark, run_folder(spark, "trim"))
+    store = _store(spark, root, "trim")
     store.write("totals", C.full_totals(trades))
     store.replace("totals", lambda cache: C.trim_to_fraction(cache, 0.5))
-    ticks = TK.stored_ticks(raw_ticks(spark, folder))
+    ticks = raw_ticks(spark, folder)  # buckets fold tick validation and dedup in
     for g in configured(spark, folder):
         store.write(f"timeline_{g.suffix}", C.timeline_index(trades, ticks, g, NOW))
         store.replace(f"timeline_{g.suffix}", lambda index: C.trim_to_fraction(index, 0.5))
@@ -146,7 +148,7 @@ def trim_caches(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- timeline index caches --------------------------------------------------
 
-def _refresh_indexes(store: TableStore, totals: DataFrame, trades: DataFrame, ticks: DataFrame, granularities) -> None:
+def _refresh_indexes(store: TableStore, trades: DataFrame, ticks: DataFrame, granularities) -> None:
     for g in granularities:
         name = f"timeline_{g.suffix}"
         if not store.exists(name):
@@ -156,14 +158,13 @@ def _refresh_indexes(store: TableStore, totals: DataFrame, trades: DataFrame, ti
         store.replace(name, lambda index, g=g: C.evict(index, g, NOW))
 
 
-def refresh_timelines(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_timelines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Fill each granularity's index from a cold start, then evict by retention."""
     trades = LG.stored_trades(raw_trades(spark, folder))
-    ticks = TK.stored_ticks(raw_ticks(spark, folder))
-    store = TableStore(spark, run_folder(spark, "refresh-timelines"))
+    ticks = raw_ticks(spark, folder)  # buckets fold tick validation and dedup in
+    store = _store(spark, root, "refresh-timelines")
     gs = configured(spark, folder)
-    for _ in range(2):  # a second run adds nothing
-        _refresh_indexes(store, None, trades, ticks, gs)
+    _refresh_indexes(store, trades, ticks, gs)
     out = None
     for g in gs:
         part = store.read(f"timeline_{g.suffix}")
@@ -171,18 +172,17 @@ def refresh_timelines(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_all(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Refresh the totals cache, then every index; report each cache's extent."""
     trades = LG.stored_trades(raw_trades(spark, folder))
-    ticks = TK.stored_ticks(raw_ticks(spark, folder))
-    store = TableStore(spark, run_folder(spark, "refresh-all"))
+    ticks = raw_ticks(spark, folder)  # buckets fold tick validation and dedup in
+    store = _store(spark, root, "refresh-all")
     gs = configured(spark, folder)
-    for _ in range(2):  # a second run changes nothing
-        if not store.exists("totals"):
-            store.write("totals", C.full_totals(trades))
-        else:
-            store.append("totals", C.refresh_totals(store.read("totals"), trades))
-        _refresh_indexes(store, store.read("totals"), trades, ticks, gs)
+    if not store.exists("totals"):
+        store.write("totals", C.full_totals(trades))
+    else:
+        store.append("totals", C.refresh_totals(store.read("totals"), trades))
+    _refresh_indexes(store, trades, ticks, gs)
     out = C.cache_extent("totals", store.read("totals"))
     for g in gs:
         out = out.unionByName(C.cache_extent(f"timeline_{g.suffix}", store.read(f"timeline_{g.suffix}")))
@@ -196,12 +196,11 @@ def _month_before(t: dt.datetime) -> dt.datetime:
     return t.replace(year=year, month=month)
 
 
-def refresh_price_buckets(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_price_buckets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Recompute stored buckets whose windows lie inside [now - 1 month, now - 1 minute]."""
     raw = raw_ticks(spark, folder)
-    old_ticks = TK.stored_ticks(_arrived_before(raw, ARRIVAL_CUT))
-    all_ticks = TK.stored_ticks(raw)
-    store = TableStore(spark, run_folder(spark, "refresh-buckets"))
+    old_ticks, all_ticks = _arrived_before(raw, ARRIVAL_CUT), raw  # buckets fold tick dedup in
+    store = _store(spark, root, "refresh-buckets")
     start, end = _month_before(NOW), NOW - dt.timedelta(minutes=1)
     out = None
     for g in configured(spark, folder):
@@ -219,8 +218,7 @@ def refresh_price_buckets(spark: SparkSession, folder: str) -> DataFrame:
 def late_tick_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Buckets that late-arriving ticks create or change, per granularity."""
     raw = raw_ticks(spark, folder)
-    old_ticks = TK.stored_ticks(_arrived_before(raw, ARRIVAL_CUT))
-    all_ticks = TK.stored_ticks(raw)
+    old_ticks, all_ticks = _arrived_before(raw, ARRIVAL_CUT), raw  # buckets fold tick dedup in
     out = None
     for g in configured(spark, folder):
         part = C.changed_buckets(price_buckets(old_ticks, g), price_buckets(all_ticks, g)).select(

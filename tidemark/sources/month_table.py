@@ -25,12 +25,13 @@ def with_month(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("month", F.date_format(F.col("timestamp"), "yyyy-MM"))
 
 
-def write_month_table(ticks: DataFrame, path: str, now: dt.datetime, files_per_old_month: int = 1) -> None:
-    """Write ``ticks`` (product_id, timestamp, price) below ``path`` partitioned by month.
+def month_layout(ticks: DataFrame, now: dt.datetime, files_per_old_month: int = 1) -> DataFrame:
+    """Ticks (product_id, timestamp, price) with ``month``, partitioned and sorted for writing.
 
     Closed months (ended more than seven days before ``now``) are compacted
     into ``files_per_old_month`` range partitions each; recent months keep
-    the session's shuffle parallelism.
+    the session's shuffle parallelism.  Within a partition rows are ordered
+    by month, product and newest time first.
     """
     rows = with_month(ticks).select("product_id", "timestamp", "price", "month")
     compact_before = (now - dt.timedelta(days=7)).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
@@ -39,19 +40,23 @@ def write_month_table(ticks: DataFrame, path: str, now: dt.datetime, files_per_o
     recent = rows.where(month_end > ts_literal(compact_before))
     months = closed.select("month").distinct().count()
     layout = ["month", "product_id", F.col("timestamp").desc()]
-    writes = [
-        closed.repartitionByRange(max(1, months * files_per_old_month), "month", "product_id"),
-        recent.repartitionByRange("month", "product_id"),
-    ]
-    for part in writes:
-        (
-            part.sortWithinPartitions(*layout)
-            .write.mode("append")
-            .option("compression", "zstd")
-            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-            .partitionBy("month")
-            .parquet(path)
-        )
+    return (
+        closed.repartitionByRange(max(1, months * files_per_old_month), "month", "product_id")
+        .sortWithinPartitions(*layout)
+        .unionByName(recent.repartitionByRange("month", "product_id").sortWithinPartitions(*layout))
+    )
+
+
+def write_month_table(ticks: DataFrame, path: str, now: dt.datetime, files_per_old_month: int = 1) -> None:
+    """Write ``ticks`` below a new folder ``path``, partitioned by month, zstd Parquet."""
+    (
+        month_layout(ticks, now, files_per_old_month)
+        .write.mode("errorifexists")
+        .option("compression", "zstd")
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        .partitionBy("month")
+        .parquet(path)
+    )
 
 
 def read_month_table(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,8 @@ folder ``v<N>-<suffix>``; it becomes current only after a row naming it is
 appended to the small ``_versions`` table, so a failed or interrupted job leaves the previous
 version in place and readers never see a half-written table.  A job never
 overwrites a folder it is reading.  Appends add files to the current version
-through Spark's job commit, which is also all-or-nothing.
+through Spark's job commit, which is also all-or-nothing.  One writer per
+store is assumed; it remembers the versions it has seen.
 """
 
 from __future__ import annotations
@@ -23,11 +24,15 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Current version per table, as this (single) writer last saw it.
+        self._known: dict[str, object] = {}
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _current(self, name: str):
+        if name in self._known:
+            return self._known[name]
         try:
             row = (
                 self.spark.read.parquet(f"{self._path(name)}/_versions")
@@ -36,7 +41,9 @@ class TableStore:
             )
         except AnalysisException:
             return None
-        return None if row is None or row.v is None else row.v
+        cur = None if row is None or row.v is None else row.v
+        self._known[name] = cur
+        return cur
 
     def current_version(self, name: str) -> int | None:
         cur = self._current(name)
@@ -66,13 +73,14 @@ class TableStore:
         """
         v = (self.current_version(name) or 0) + 1
         folder = f"v{v}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self._path(name)}/{folder}")
         self.spark.createDataFrame(
             [(v, folder, dt.datetime.now(dt.timezone.utc))], "version int, folder string, committed_at timestamp"
         ).coalesce(1).write.mode("append").parquet(f"{self._path(name)}/_versions")
+        self._known.pop(name, None)
         return v
 
     def append(self, name: str, df: DataFrame) -> None:
