@@ -143,3 +143,14 @@ def test_market_hours_inclusive_ends(spark):
     ticks = tick_frame(spark, [("A", at("09:30"), 1), ("A", at("16:00"), 1), ("A", at("16:00:01"), 1), ("A", at("09:29:59"), 1), ("A", at("12:00", sat), 1)])
     got = sorted(r.timestamp.strftime("%H:%M:%S") for r in PR.market_hours_ticks(ticks).collect())
     assert got == ["09:30:00", "16:00:00"]
+
+
+def test_rolled_up_buckets_equal_buckets_from_ticks(spark):
+    rnd = random.Random(9)
+    rows = [(rnd.choice("AB"), at("00:00") + dt.timedelta(seconds=rnd.randrange(0, 5 * 86400)), rnd.randrange(1, 500)) for _ in range(400)]
+    rows = list({(p, t): (p, t, px) for p, t, px in rows}.values())
+    ticks = tick_frame(spark, rows)
+    gs = [granularity("15min"), granularity("1h"), granularity("1d")]
+    rolled = PR.buckets_by_granularity(ticks, gs)
+    for g in gs:
+        assert sorted(map(tuple, rolled[g.suffix].collect())) == sorted(map(tuple, PR.price_buckets(ticks, g).collect())), g.suffix

@@ -173,3 +173,35 @@ def price_at_trade(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     ticks2 = ticks.select("product_id", F.col("timestamp").alias("market_timestamp"), F.col("price").alias("market_price"))
     left = trades.select("user_id", "product_id", "timestamp", "units_delta")
     return asof_lookup(left, ticks2, ["product_id"], "timestamp", "market_timestamp", ["market_timestamp", "market_price"])
+
+
+def rollup_buckets(fine: DataFrame, fine_g: Granularity, coarse_g: Granularity) -> DataFrame:
+    """Coarse buckets from finer ones: the last fine bucket inside each coarse bucket.
+
+    Valid when the coarse width is a multiple of the fine width (both are
+    epoch-aligned, so every fine bucket lies inside one coarse bucket).
+    Reading fine buckets instead of ticks makes every coarser granularity
+    cost one row per fine bucket.
+    """
+    if coarse_g.width % fine_g.width:
+        raise ValueError(f"{coarse_g.suffix} is not a multiple of {fine_g.suffix}")
+    start = from_micros(micros(F.col("timestamp")) - F.lit(fine_g.width_micros))
+    return (
+        fine.groupBy("product_id", bucket_end(start, coarse_g.width_micros).alias("_end"))
+        .agg(F.max_by("price", "timestamp").alias("price"))
+        .select("product_id", F.col("_end").alias("timestamp"), "price")
+    )
+
+
+def buckets_by_granularity(ticks: DataFrame, granularities) -> dict:
+    """Price buckets of every granularity, each rolled up from the finest one it divides.
+
+    Ticks are aggregated once (at the finest width); returns suffix -> DataFrame.
+    """
+    out: dict = {}
+    done: list = []
+    for g in sorted(granularities, key=lambda x: x.width):
+        base = next((f for f in reversed(done) if g.width % f.width == 0), None)
+        out[g.suffix] = price_buckets(ticks, g) if base is None else rollup_buckets(out[base.suffix], base, g)
+        done.append(g)
+    return out

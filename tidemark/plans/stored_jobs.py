@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import ts_literal
-from tidemark.operators.prices import price_buckets
+from tidemark.operators import timelines as TL
+from tidemark.operators.prices import price_buckets, rollup_buckets
 from tidemark.plans import caches as C
 from tidemark.plans.jobs import ARRIVAL_CUT, NOW, configured
 from tidemark.session import run_folder
@@ -148,14 +149,39 @@ def trim_caches(spark: SparkSession, folder: str, root: str | None = None) -> Da
 
 # --- timeline index caches --------------------------------------------------
 
-def _refresh_indexes(store: TableStore, trades: DataFrame, ticks: DataFrame, granularities) -> None:
+def _store_buckets(store: TableStore, ticks: DataFrame, granularities) -> dict:
+    """Write every granularity's price buckets (finest from ticks, the rest rolled up) and read them back."""
+    finest = min(granularities, key=lambda g: g.width)
+    store.write(f"buckets_{finest.suffix}", price_buckets(ticks, finest))
+    out = {finest.suffix: store.read(f"buckets_{finest.suffix}")}
+    for g in sorted(granularities, key=lambda g: g.width):
+        if g.suffix in out:
+            continue
+        base = max((f for f in granularities if f.suffix in out and g.width % f.width == 0), key=lambda f: f.width, default=None)
+        built = price_buckets(ticks, g) if base is None else rollup_buckets(out[base.suffix], base, g)
+        store.write(f"buckets_{g.suffix}", built)
+        out[g.suffix] = store.read(f"buckets_{g.suffix}")
+    return out
+
+
+def _refresh_indexes(store: TableStore, trades: DataFrame, ticks: DataFrame, granularities, totals: DataFrame | None = None) -> None:
+    """Extend (or cold-start) each granularity's index, then evict rows that left its window.
+
+    Price buckets are stored per granularity (ticks aggregated once, coarser
+    widths rolled up).  With ``totals`` the position states come from the
+    stored running totals, so the indexes share the totals cache instead of
+    re-reading trades.
+    """
+    buckets = _store_buckets(store, ticks, granularities)
     for g in granularities:
         name = f"timeline_{g.suffix}"
+        states = TL.states_from_totals(totals, g) if totals is not None else None
         if not store.exists(name):
-            store.write(name, C.timeline_index(trades, ticks, g, NOW))
+            store.write(name, C.timeline_index(trades, None, g, NOW, states, buckets[g.suffix]))
         else:
-            store.append(name, C.extend_timeline_index(store.read(name), trades, ticks, g, NOW))
-        store.replace(name, lambda index, g=g: C.evict(index, g, NOW))
+            store.append(name, C.extend_timeline_index(store.read(name), trades, None, g, NOW, states, buckets[g.suffix]))
+        if C.needs_eviction(store.read(name), g, NOW):
+            store.replace(name, lambda index, g=g: C.evict(index, g, NOW))
 
 
 def refresh_timelines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -182,7 +208,7 @@ def refresh_all(spark: SparkSession, folder: str, root: str | None = None) -> Da
         store.write("totals", C.full_totals(trades))
     else:
         store.append("totals", C.refresh_totals(store.read("totals"), trades))
-    _refresh_indexes(store, trades, ticks, gs)
+    _refresh_indexes(store, trades, ticks, gs, totals=store.read("totals"))
     out = C.cache_extent("totals", store.read("totals"))
     for g in gs:
         out = out.unionByName(C.cache_extent(f"timeline_{g.suffix}", store.read(f"timeline_{g.suffix}")))
