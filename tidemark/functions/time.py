@@ -39,8 +39,9 @@ def grid_ceiling(ts: Column, width_micros: int) -> Column:
 
 
 def day_bin(ts: Column, bin_micros: int = DAY_MICROS) -> Column:
-    """Coarse time bin number used to split range joins and running sums."""
-    return F.floor(micros(ts) / F.lit(bin_micros)).cast("bigint")
+    """Coarse time bin number used to split range joins and running sums (exact floor division)."""
+    us = micros(ts)
+    return ((us - F.pmod(us, F.lit(bin_micros))) / F.lit(bin_micros)).cast("bigint")
 
 
 def utc_from_micros(us: int | None) -> dt.datetime | None:
