@@ -153,3 +153,26 @@ def position_latest(ticks: DataFrame, trades: DataFrame) -> DataFrame:
             "timestamp", F.greatest(F.col("_totals_time"), F.col("_price_time"))
         )
     )
+
+
+def enrich_index(index: DataFrame, totals: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Resolve a stored timeline index into valued rows.
+
+    Each index row (user_id, product_id, timestamp, cashflow_timestamp) is
+    joined to the running totals at ``cashflow_timestamp`` and to the bucket
+    price at ``timestamp``; the 17 position columns are returned.
+    """
+    valued = index.select(*POSITION, "timestamp", "cashflow_timestamp").join(
+        totals.withColumnRenamed("timestamp", "cashflow_timestamp"), [*POSITION, "cashflow_timestamp"]
+    ).join(buckets.select("product_id", "timestamp", "price"), ["product_id", "timestamp"])
+    return with_position_metrics(valued)
+
+
+def ordered_timeline(df: DataFrame) -> DataFrame:
+    """Timeline rows in reading order: by position (when present) and time.
+
+    Sorting is a final presentation step; leave it out when the rows feed
+    further processing.
+    """
+    keys = [c for c in ("user_id", "product_id") if c in df.columns]
+    return df.orderBy(*keys, "timestamp")
