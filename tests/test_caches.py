@@ -144,3 +144,24 @@ def test_stored_jobs_rerun_on_same_root_add_nothing(spark, data_dir):
         assert second_df.select(*key).distinct().count() == len(second), job.__name__
     root = run_folder(spark, "test-rerun-all")
     assert sorted(map(tuple, S.refresh_all(spark, folder, root).collect())) == sorted(map(tuple, S.refresh_all(spark, folder, root).collect()))
+
+
+def test_exact_seeded_repair_equals_full_recompute_with_six_decimal_amounts(spark):
+    # Amounts with six decimals make rounded seeds drift; exact seeds must not.
+    rnd = random.Random(12)
+    rows = []
+    for i in range(150):
+        ts = at("09:00") + dt.timedelta(minutes=5 * i)
+        rows.append((f"t{i}", "u", "A", ts, rnd.choice([0.333333, 1.000001, -0.5]), 99.999999, 33.333333, ts + dt.timedelta(hours=rnd.choice([0, 0, 20]))))
+    trades = trade_frame(spark, rows)
+    cut = at("09:00") + dt.timedelta(hours=6)
+    old = trades.where(F.col("received_at") < F.lit(cut)).drop("received_at")
+    late = trades.where(F.col("received_at") >= F.lit(cut)).drop("received_at")
+    everything = trades.drop("received_at")
+    cache = C.full_totals(old)
+    assert "exact_buy_cost" in cache.columns
+    w = C.watermark(cache)
+    repaired = C.repair_totals(cache, everything, late)
+    assert _sorted(repaired) == _sorted(L.cumulative_cashflow(everything).where(F.col("timestamp") <= F.lit(w)))
+    up_to_date = C.bring_totals_up_to_date(cache, everything, late)
+    assert _sorted(up_to_date) == _sorted(L.cumulative_cashflow(everything))

@@ -60,10 +60,13 @@ def same_timestamp_totals(trades: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_cashflow(trades: DataFrame, chunk_micros: int = DAY_MICROS) -> DataFrame:
-    """Running totals of every position at each distinct trade time.
+# Exact (unrounded) running totals kept beside the rounded ones in stored caches.
+EXACT_TOTALS = [f"exact_{c}" for c in TOTALS]
+
+
+def running_totals_exact(trades: DataFrame, chunk_micros: int = DAY_MICROS) -> DataFrame:
+    """Running totals at each distinct trade time of each position, exact, as decimal(38,12).
 
-    All trades at or before a time count, those at the same instant included.
     The running sum is split by ``chunk_micros`` time chunks so one very
     active position does not run in a single task.
     """
@@ -74,8 +77,23 @@ def cumulative_cashflow(trades: DataFrame, chunk_micros: int = DAY_MICROS) -> Da
         .groupBy(*POSITION, "_chunk", "timestamp")
         .agg(*[F.sum(c).cast(ACC).alias(c) for c in TOTALS])
     )
-    running = chunked_running_sums(deltas, POSITION, "timestamp", TOTALS, "_chunk")
-    return running.select(*POSITION, "timestamp", *_rounded_totals())
+    return chunked_running_sums(deltas, POSITION, "timestamp", TOTALS, "_chunk").drop("_chunk")
+
+
+def cumulative_cashflow(trades: DataFrame, chunk_micros: int = DAY_MICROS) -> DataFrame:
+    """Running totals of every position at each distinct trade time.
+
+    All trades at or before a time count, those at the same instant included.
+    Sums are exact and rounded once to six decimals.
+    """
+    return running_totals_exact(trades, chunk_micros).select(*POSITION, "timestamp", *_rounded_totals())
+
+
+def cumulative_cashflow_with_exact(trades: DataFrame, chunk_micros: int = DAY_MICROS) -> DataFrame:
+    """``cumulative_cashflow`` plus the exact running sums (``exact_<total>``) for stored caches."""
+    return running_totals_exact(trades, chunk_micros).select(
+        *POSITION, "timestamp", *_rounded_totals(), *[F.col(c).alias(f"exact_{c}") for c in TOTALS]
+    )
 
 
 def latest_totals(trades: DataFrame) -> DataFrame:

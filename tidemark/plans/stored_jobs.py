@@ -106,7 +106,7 @@ def refresh_totals(spark: SparkSession, folder: str, root: str | None = None) ->
     if not store.exists("totals"):
         store.write("totals", C.full_totals(old))
     store.append("totals", C.refresh_totals(store.read("totals"), everything.drop("received_at")))
-    return store.read("totals")
+    return store.read("totals").select(*C.TOTALS_COLUMNS)
 
 
 def dirty_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +130,7 @@ def repair_late_trades(spark: SparkSession, folder: str, root: str | None = None
     store.replace("totals", lambda cache: C.repair_totals(cache, all_trades, late))
     for g in configured(spark, folder):
         store.replace(f"timeline_{g.suffix}", lambda index, g=g: C.repair_timeline(index, all_trades, ticks, g, late))
-    return store.read("totals")
+    return store.read("totals").select(*C.TOTALS_COLUMNS)
 
 
 def trim_caches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -144,7 +144,7 @@ def trim_caches(spark: SparkSession, folder: str, root: str | None = None) -> Da
     for g in configured(spark, folder):
         store.write(f"timeline_{g.suffix}", C.timeline_index(trades, ticks, g, NOW))
         store.replace(f"timeline_{g.suffix}", lambda index: C.trim_to_fraction(index, 0.5))
-    return store.read("totals")
+    return store.read("totals").select(*C.TOTALS_COLUMNS)
 
 
 # --- timeline index caches --------------------------------------------------

@@ -19,7 +19,9 @@ from tidemark.types import LEDGER_SCHEMA, POSITION, POSITION_COLUMNS
 
 TOTALS_DDL = (
     "user_id string, product_id string, timestamp timestamp, buy_units decimal(20,6), sell_units decimal(20,6), "
-    "buy_cost decimal(20,6), sell_proceeds decimal(20,6), deposits decimal(20,6), withdrawals decimal(20,6)"
+    "buy_cost decimal(20,6), sell_proceeds decimal(20,6), deposits decimal(20,6), withdrawals decimal(20,6), "
+    "exact_buy_units decimal(38,12), exact_sell_units decimal(38,12), exact_buy_cost decimal(38,12), "
+    "exact_sell_proceeds decimal(38,12), exact_deposits decimal(38,12), exact_withdrawals decimal(38,12)"
 )
 
 
