@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import Granularity
-from tidemark.operators.ledger import latest_totals
+from tidemark.functions.decimals import round_money
+from tidemark.operators.ledger import trade_components
+from tidemark.operators.prefix import ACC
 from tidemark.operators.metrics import with_position_metrics
 from tidemark.operators.prices import latest_prices
 from tidemark.plans import caches as C
 from tidemark.sources import ledger as LG
 from tidemark.sources import ticks as TK
-from tidemark.sources.ingest import TICKS_DDL, ingest_ticks, ingest_trades, stored_tick_rows, stored_trade_rows
+from tidemark.sources.ingest import ingest_ticks, ingest_trades, stored_trade_rows
 from tidemark.sources.store import TableStore
 from tidemark.streaming.common import run_batches
-from tidemark.types import LEDGER_SCHEMA, POSITION, POSITION_COLUMNS
+from tidemark.types import LEDGER_SCHEMA, POSITION, POSITION_COLUMNS, TOTALS
 
 TOTALS_DDL = (
     "user_id string, product_id string, timestamp timestamp, buy_units decimal(20,6), sell_units decimal(20,6), "
@@ -84,29 +86,62 @@ def as_messages(trades: DataFrame | None = None, ticks: DataFrame | None = None)
     return out.select(*MESSAGE_COLUMNS)
 
 
+_SUMS_DDL = (
+    "user_id string, product_id string, timestamp timestamp, "
+    + ", ".join(f"{c} decimal(38,12)" for c in ("buy_units", "sell_units", "buy_cost", "sell_proceeds", "deposits", "withdrawals"))
+    + ", last_batch bigint"
+)
+_PRICES_DDL = "product_id string, timestamp timestamp, price decimal(20,6)"
+
+
+def _add_batch_sums(current: DataFrame, new_trades: DataFrame, batch_id: int) -> DataFrame:
+    """Per-position exact sums with one batch of new trades folded in (a pre-aggregated merge)."""
+    batch = (
+        trade_components(new_trades)
+        .groupBy(*POSITION)
+        .agg(F.max("timestamp").alias("timestamp"), *[F.sum(c).cast(ACC).alias(c) for c in TOTALS])
+        .select(*POSITION, "timestamp", *TOTALS, F.lit(batch_id).cast("bigint").alias("last_batch"))
+    )
+    both = current.unionByName(batch)
+    return both.groupBy(*POSITION).agg(
+        F.max("timestamp").alias("timestamp"),
+        *[F.sum(c).cast(ACC).alias(c) for c in TOTALS],
+        F.max("last_batch").alias("last_batch"),
+    )
+
+
 def latest_handler(store: TableStore):
-    """Append new trades and ticks, then rewrite the latest valuation of every touched position.
+    """Fold a batch of trades and ticks into per-position sums and per-product latest prices,
+    then rewrite the latest valuation of every touched position.
 
-    Touched positions are those with a trade in the batch and those holding a
-    product ticked in the batch; each is recomputed from the stored ledger and
-    ticks, so a replayed batch changes nothing.
+    Work per batch grows with the batch and the number of positions, never
+    with the ledger's history.  Sums record the last batch they include, so
+    a replayed batch is not added twice; latest prices merge by newest tick,
+    which is naturally repeat-safe.
     """
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         trades_in = batch.where(F.col("kind") == "trade").select(*LEDGER_SCHEMA.fieldNames())
         ticks_in = batch.where(F.col("kind") == "tick").select("product_id", "timestamp", "price", "received_at")
+        new_trades = LG.new_trades(trades_in, store.read("ledger", LEDGER_SCHEMA))
+        sums = store.read("position_sums", _SUMS_DDL)
+        done = sums.agg(F.max("last_batch")).first()[0]
+        if done is None or done < batch_id:
+            store.write("position_sums", _add_batch_sums(sums, new_trades, batch_id))
         ingest_trades(store, trades_in)
         ingest_ticks(store, ticks_in)
-        ledger = stored_trade_rows(store)
-        ticks = stored_tick_rows(store)
+        batch_prices = latest_prices(TK.stored_ticks(ticks_in, keep_arrival=True))
+        prices_now = store.read("latest_prices", _PRICES_DDL)
+        store.write("latest_prices", latest_prices(prices_now.unionByName(batch_prices.select(*prices_now.columns))))
+        sums = store.read("position_sums", _SUMS_DDL)
+        prices = store.read("latest_prices", _PRICES_DDL)
         by_trade = LG.stored_trades(trades_in).select(*POSITION)
-        by_tick = ledger.join(TK.stored_ticks(ticks_in).select("product_id").distinct(), "product_id", "left_semi").select(*POSITION)
+        by_tick = sums.join(batch_prices.select("product_id"), "product_id", "left_semi").select(*POSITION)
         touched = by_trade.unionByName(by_tick).distinct()
-        totals = latest_totals(ledger.join(touched, POSITION, "left_semi"))
-        prices = latest_prices(ticks.join(touched.select("product_id").distinct(), "product_id", "left_semi"))
+        totals = sums.join(touched, POSITION, "left_semi").select(
+            *POSITION, F.col("timestamp").alias("_totals_time"), *[round_money(F.col(c)).alias(c) for c in TOTALS]
+        )
         fresh = with_position_metrics(
-            totals.withColumnRenamed("timestamp", "_totals_time")
-            .join(prices.withColumnRenamed("timestamp", "_price_time"), "product_id")
+            totals.join(prices.withColumnRenamed("timestamp", "_price_time"), "product_id")
             .withColumn("timestamp", F.greatest("_totals_time", "_price_time"))
         )
         current = store.read("latest_positions", _LATEST_DDL)
