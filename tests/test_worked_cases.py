@@ -1,4 +1,4 @@
-"""The worked cases of the original test suite, on made-up single-user data.
+"""Worked valuation cases on made-up single-user data.
 
 One user ``u``, products ``A`` and ``B``, 15-minute buckets, a fixed test day.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.decimals import exact_product, ratio_money, round_money
-from tidemark.functions.time import DAY_MICROS, day_bin
+from tidemark.functions.time import DAY_MICROS, day_bin, ts_literal
 from tidemark.operators.prefix import ACC, chunked_running_sums
 from tidemark.types import MONEY, POSITION, TOTALS
 
@@ -172,8 +172,6 @@ def totals_in_range(totals: DataFrame, after=None, before=None) -> DataFrame:
     earlier trade.  Callers that compute totals themselves should apply
     ``before`` to the trades first (see ``cumulative_cashflow_between``).
     """
-    from tidemark.functions.time import ts_literal
-
     out = totals
     if after is not None:
         out = out.where(F.col("timestamp") > ts_literal(after))
@@ -189,8 +187,6 @@ def cumulative_cashflow_between(trades: DataFrame, after=None, before=None, user
     accumulating (nothing later can change earlier totals); the lower bound
     is applied afterwards.
     """
-    from tidemark.functions.time import ts_literal
-
     t = trades
     if user_id is not None:
         t = t.where(F.col("user_id") == F.lit(user_id))

@@ -24,7 +24,7 @@ from tidemark.config import Granularity
 from tidemark.functions.decimals import round_money
 from tidemark.functions.time import grid_ceiling, ts_literal
 from tidemark.operators.asof import interval_join
-from tidemark.operators.ledger import trade_components
+from tidemark.operators.ledger import latest_totals, trade_components
 from tidemark.operators.metrics import with_position_metrics
 from tidemark.operators.prices import last_bucket_before, latest_prices, price_buckets
 from tidemark.operators.prefix import ACC
@@ -144,8 +144,6 @@ def position_latest(ticks: DataFrame, trades: DataFrame) -> DataFrame:
     ``timestamp`` is the later of the two; positions of never-priced products
     drop out.
     """
-    from tidemark.operators.ledger import latest_totals
-
     totals = latest_totals(trades).withColumnRenamed("timestamp", "_totals_time")
     prices = latest_prices(ticks).withColumnRenamed("timestamp", "_price_time")
     return with_position_metrics(

@@ -17,7 +17,16 @@ from tidemark.config import DEFAULT_GRANULARITIES, Granularity, granularities_fr
 from tidemark.operators import ledger as L
 from tidemark.operators import portfolio as PF
 from tidemark.operators import prices as PR
+from tidemark.operators import returns as RT
 from tidemark.operators import timelines as TL
+from tidemark.operators.percentiles import approx_cutoffs, exact_cutoffs
+from tidemark.operators.requests import trade_autofill as trade_autofill_of
+from tidemark.plans.caches import timeline_index, trim_to_fraction
+from tidemark.plans.realtime import realtime_timeline as realtime_timeline_of
+from tidemark.plans.sql_functions import register_sql_functions
+from tidemark.session import run_folder
+from tidemark.sources.directory import named_lookup as named_lookup_of
+from tidemark.sources.store import TableStore
 from tidemark.sources.ledger import stored_trades
 from tidemark.sources.tables import raw_ticks, raw_trades, read_table
 from tidemark.sources.ticks import stored_ticks
@@ -242,45 +251,33 @@ def tick_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_weighted_return_1d(spark: SparkSession, folder: str) -> DataFrame:
     """Daily time-weighted return of every position."""
-    from tidemark.operators.returns import time_weighted_return
-
-    return time_weighted_return(position_metrics_1d(spark, folder))
+    return RT.time_weighted_return(position_metrics_1d(spark, folder))
 
 
 def value_weighted_return_1d(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's daily portfolio return, weighted by position market value."""
-    from tidemark.operators.returns import value_weighted_return
-
-    return value_weighted_return(time_weighted_return_1d(spark, folder))
+    return RT.value_weighted_return(time_weighted_return_1d(spark, folder))
 
 
 def simple_roi(spark: SparkSession, folder: str) -> DataFrame:
     """Simple return on investment of every position now."""
-    from tidemark.operators.returns import simple_roi as roi
-
-    return roi(position_latest(spark, folder), ["user_id", "product_id"])
+    return RT.simple_roi(position_latest(spark, folder), ["user_id", "product_id"])
 
 
 def portfolio_roi_1d(spark: SparkSession, folder: str) -> DataFrame:
     """Daily simple return on investment of each user's portfolio."""
-    from tidemark.operators.returns import simple_roi as roi
-
-    return roi(portfolio_timeline_1d(spark, folder), ["user_id", "timestamp"])
+    return RT.simple_roi(portfolio_timeline_1d(spark, folder), ["user_id", "timestamp"])
 
 
 # --- percentiles ------------------------------------------------------------
 
 def percentile_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Exact discrete percentiles of the running-totals timestamps."""
-    from tidemark.operators.percentiles import exact_cutoffs
-
     return exact_cutoffs(L.cumulative_cashflow(trades(spark, folder)), "timestamp", [0.25, 0.5, 0.75, 1.0])
 
 
 def approx_percentile_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of the running-totals timestamps."""
-    from tidemark.operators.percentiles import approx_cutoffs
-
     return approx_cutoffs(L.cumulative_cashflow(trades(spark, folder)), "timestamp", [0.25, 0.5, 0.75])
 
 
@@ -288,9 +285,7 @@ def approx_percentile_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 def named_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """User and product names of trade requests resolved to ids, new names given new ids."""
-    from tidemark.sources.directory import named_lookup as lookup
-
-    return lookup(
+    return named_lookup_of(
         read_table(spark, folder, "trade_requests"),
         read_table(spark, folder, "user_directory"),
         read_table(spark, folder, "product_directory"),
@@ -299,9 +294,7 @@ def named_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def trade_autofill(spark: SparkSession, folder: str) -> DataFrame:
     """Name-based trade requests completed at the market price of their time."""
-    from tidemark.operators.requests import trade_autofill as autofill
-
-    return autofill(
+    return trade_autofill_of(
         read_table(spark, folder, "trade_requests"),
         read_table(spark, folder, "user_directory"),
         read_table(spark, folder, "product_directory"),
@@ -314,16 +307,11 @@ def realtime_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
     The cache is the stored index of the older half of the retention window.
     """
-    from tidemark.plans.caches import timeline_index, trim_to_fraction
-    from tidemark.plans.realtime import realtime_timeline as timeline
-    from tidemark.session import run_folder
-    from tidemark.sources.store import TableStore
-
     t, tr, g = ticks(spark, folder), trades(spark, folder), _g(spark, folder, "15min")
     store = TableStore(spark, run_folder(spark, "realtime"))
     store.write("timeline_15min", trim_to_fraction(timeline_index(tr, t, g, NOW), 0.5))
     index = store.read("timeline_15min").drop("granularity")
-    return timeline(t, tr, g, NOW, index)
+    return realtime_timeline_of(t, tr, g, NOW, index)
 
 
 def sql_table_functions(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,8 +320,6 @@ def sql_table_functions(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``cumulative_cashflow`` for February 2025 through SQL, the same
     rows as the ``cumulative_cashflow_range`` job.
     """
-    from tidemark.plans.sql_functions import register_sql_functions
-
     register_sql_functions(spark, ticks(spark, folder), trades(spark, folder), configured(spark, folder), NOW)
     return spark.sql(
         "SELECT * FROM cumulative_cashflow(p_after => TIMESTAMP '2025-02-01 00:00:00', "

@@ -552,7 +552,7 @@ def _late_buckets(suffix: str) -> str:
 
 LATE_TICK_BUCKETS = "\nUNION ALL\n".join(_late_buckets(s) for s in ("15min", "1h", "1d"))
 
-_TWR = """
+_RETURN_CHAIN = """
 , prev AS (
     SELECT user_id, product_id, timestamp, market_value, net_investment,
         lag(market_value) OVER w AS prev_mv, lag(net_investment) OVER w AS prev_ni
@@ -564,7 +564,7 @@ periods AS (
                    ELSE (market_value - (net_investment - prev_ni))::DOUBLE / prev_mv::DOUBLE - 1 END AS period_return
     FROM prev
 ),
-twr AS (
+return_chain AS (
     SELECT user_id, product_id, timestamp, market_value, period_return,
         coalesce(product(1 + period_return) OVER (PARTITION BY user_id, product_id ORDER BY timestamp), 1.0) AS cumulative_return_factor
     FROM periods
@@ -572,15 +572,15 @@ twr AS (
 
 TIME_WEIGHTED_RETURN_1D = (
     _with(*_timeline_ctes("1d"), _position_metrics_cte("1d"))
-    + _TWR
-    + "\nSELECT *, cumulative_return_factor - 1 AS current_return FROM twr"
+    + _RETURN_CHAIN
+    + "\nSELECT *, cumulative_return_factor - 1 AS current_return FROM return_chain"
 )
 
 VALUE_WEIGHTED_RETURN_1D = (
     _with(*_timeline_ctes("1d"), _position_metrics_cte("1d"))
-    + _TWR
+    + _RETURN_CHAIN
     + """
-, rows AS (SELECT *, cumulative_return_factor - 1 AS current_return FROM twr),
+, rows AS (SELECT *, cumulative_return_factor - 1 AS current_return FROM return_chain),
 grid AS (SELECT DISTINCT user_id, timestamp FROM rows),
 held AS (SELECT DISTINCT user_id, product_id FROM rows),
 carried AS (
