@@ -165,3 +165,15 @@ def test_exact_seeded_repair_equals_full_recompute_with_six_decimal_amounts(spar
     assert _sorted(repaired) == _sorted(L.cumulative_cashflow(everything).where(F.col("timestamp") <= F.lit(w)))
     up_to_date = C.bring_totals_up_to_date(cache, everything, late)
     assert _sorted(up_to_date) == _sorted(L.cumulative_cashflow(everything))
+
+
+def test_metrics_through_index_equal_uncached_at_any_cut(spark):
+    trades = _trades(spark).drop("received_at")
+    ticks = tick_frame(spark, [(p, at("09:00") + dt.timedelta(minutes=11 * k), 100 + k) for p in "AB" for k in range(200)])
+    now = at("23:00") + dt.timedelta(days=1)
+    want = TL.position_metrics(ticks, trades, G1H, now)
+    index = C.timeline_index(trades, ticks, G1H, now).drop("granularity")
+    for fraction in (0.0, 0.25, 0.5, 1.0):
+        cut = C.trim_to_fraction(index, fraction)
+        got = C.metrics_through_index(cut, ticks, trades, G1H, now)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect())), fraction

@@ -734,3 +734,4 @@ def _bucket_stream(suffix: str) -> str:
 STREAM_PRICE_BUCKETS = "\nUNION ALL\n".join(_bucket_stream(s) for s in ("15min", "1h", "1d"))
 _MORE["stream_price_buckets"] = STREAM_PRICE_BUCKETS
 _MORE["sql_table_functions"] = CUMULATIVE_CASHFLOW_RANGE
+_MORE["cached_position_metrics_15min"] = position_metrics("15min")

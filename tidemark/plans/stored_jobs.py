@@ -214,6 +214,23 @@ def refresh_all(spark: SparkSession, folder: str, root: str | None = None) -> Da
     return out
 
 
+def cached_position_metrics_15min(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """15-minute position metrics read through a stored index that holds the older half of the window.
+
+    The index is built and trimmed to its oldest half (exact percentile
+    cut); the result resolves cached rows and computes the rest fresh, and
+    equals the uncached ``position_metrics_15min``.
+    """
+    trades = LG.stored_trades(raw_trades(spark, folder))
+    ticks = raw_ticks(spark, folder)
+    g = next(x for x in configured(spark, folder) if x.suffix == "15min")
+    store = _store(spark, root, "cached-metrics")
+    store.write("totals", C.full_totals(trades))
+    store.write("timeline_15min", C.trim_to_fraction(C.timeline_index(trades, ticks, g, NOW), 0.5))
+    index = store.read("timeline_15min").drop("granularity")
+    return C.metrics_through_index(index, ticks, trades, g, NOW, store.read("totals"))
+
+
 # --- price bucket caches ----------------------------------------------------
 
 def _month_before(t: dt.datetime) -> dt.datetime:
