@@ -50,3 +50,8 @@ def test_user_filter_reaches_the_stored_ledger_scan(spark, data_dir, tmp_path):
     assert "EqualTo(user_id,someone)" in plan
     portfolio = PF.portfolio_timeline(TL.position_metrics(ticks, trades, granularity("1h"), jobs.NOW)).where(F.col("user_id") == "someone")
     assert "EqualTo(user_id,someone)" in _plan(portfolio)
+
+
+def test_retention_window_reaches_the_tick_scan(spark, data_dir):
+    plan = _plan(jobs.position_metrics_15min(spark, os.path.join(data_dir, "sf0.001")))
+    assert "GreaterThanOrEqual(timestamp," in plan

@@ -48,6 +48,27 @@ def price_buckets(ticks: DataFrame, g: Granularity) -> DataFrame:
     )
 
 
+def buckets_in_range(ticks: DataFrame, g: Granularity, after=None, before=None) -> DataFrame:
+    """Buckets with ``after <= timestamp < before`` (either bound optional).
+
+    A bucket ending at or after ``after`` only holds ticks at or after
+    ``after - width``, and one ending before ``before`` only ticks before it,
+    so those plain tick-time predicates are applied first: they reach the
+    Parquet scan (row-group skipping, partition pruning) and shrink the
+    aggregation.  The exact bounds are then applied to the bucket labels.
+    """
+    if after is not None:
+        ticks = ticks.where(F.col("timestamp") >= ts_literal(after - dt.timedelta(seconds=g.width)))
+    if before is not None:
+        ticks = ticks.where(F.col("timestamp") < ts_literal(before))
+    buckets = price_buckets(ticks, g)
+    if after is not None:
+        buckets = buckets.where(F.col("timestamp") >= ts_literal(after))
+    if before is not None:
+        buckets = buckets.where(F.col("timestamp") < ts_literal(before))
+    return buckets
+
+
 def latest_prices(ticks: DataFrame) -> DataFrame:
     """Newest tick of every product (stored ticks or raw messages, as in ``price_buckets``)."""
     rows = _valid(ticks)

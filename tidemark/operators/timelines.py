@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tidemark.config import Granularity
 from tidemark.functions.decimals import round_money
-from tidemark.functions.time import grid_ceiling, ts_literal
+from tidemark.functions.time import grid_ceiling
 from tidemark.operators.asof import interval_join
 from tidemark.operators.ledger import latest_totals, trade_components
 from tidemark.operators.metrics import with_position_metrics
-from tidemark.operators.prices import last_bucket_before, latest_prices, price_buckets
+from tidemark.operators.prices import buckets_in_range, last_bucket_before, latest_prices, price_buckets
 from tidemark.operators.prefix import ACC
 from tidemark.types import POSITION, TOTALS
 
@@ -65,14 +65,6 @@ def states_from_totals(totals: DataFrame, g: Granularity) -> DataFrame:
     )
 
 
-def _time_range(buckets: DataFrame, after: dt.datetime | None, before: dt.datetime | None) -> DataFrame:
-    if after is not None:
-        buckets = buckets.where(F.col("timestamp") >= ts_literal(after))
-    if before is not None:
-        buckets = buckets.where(F.col("timestamp") < ts_literal(before))
-    return buckets
-
-
 def valued_positions(states: DataFrame, buckets: DataFrame) -> DataFrame:
     """Join states to buckets: one row per position and bucket at or after its first state.
 
@@ -96,7 +88,7 @@ def position_timeline(
 
     Optional bounds keep ``after <= timestamp < before``; no retention applies.
     """
-    buckets = _time_range(price_buckets(ticks, g), after, before)
+    buckets = buckets_in_range(ticks, g, after, before)
     return valued_positions(position_states(trades, g), buckets).select(
         *POSITION, "timestamp", "cashflow_timestamp"
     )
@@ -120,7 +112,7 @@ def position_metrics(
     if product_id is not None:
         trades = trades.where(F.col("product_id") == F.lit(product_id))
         ticks = ticks.where(F.col("product_id") == F.lit(product_id))
-    buckets = _time_range(price_buckets(ticks, g), g.window_start(now), None)
+    buckets = buckets_in_range(ticks, g, g.window_start(now))
     return with_position_metrics(valued_positions(position_states(trades, g), buckets))
 
 
