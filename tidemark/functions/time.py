@@ -69,9 +69,14 @@ def ts_literal(value: dt.datetime) -> Column:
 
 
 def is_market_open(ts: Column) -> Column:
-    """Monday to Friday, 09:30:00 through 16:00:00 inclusive, in the session zone (UTC)."""
+    """Monday to Friday, 09:30:00 through 16:00:00 inclusive, in UTC."""
     seconds_of_day = F.pmod(micros(ts), F.lit(DAY_MICROS))
     open_us = (9 * 3600 + 30 * 60) * 1_000_000
     close_us = 16 * 3600 * 1_000_000
-    weekday = F.weekday(ts)  # 0 = Monday
-    return (weekday < 5) & (seconds_of_day >= open_us) & (seconds_of_day <= close_us)
+    return (utc_weekday(ts) < 5) & (seconds_of_day >= open_us) & (seconds_of_day <= close_us)
+
+
+def utc_weekday(ts: Column) -> Column:
+    """Day of the week in UTC, 0 = Monday, whatever the session time zone (1970-01-01 was a Thursday)."""
+    days = (micros(ts) - F.pmod(micros(ts), F.lit(DAY_MICROS))) / F.lit(DAY_MICROS)
+    return F.pmod(days.cast("bigint") + F.lit(3), F.lit(7))

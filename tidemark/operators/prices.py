@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.config import Granularity
 from tidemark.operators.asof import asof_lookup
 from tidemark.types import MONEY
-from tidemark.functions.time import DAY_MICROS, bucket_end, day_bin, from_micros, is_market_open, max_time, micros, ts_literal
+from tidemark.functions.time import DAY_MICROS, bucket_end, day_bin, from_micros, is_market_open, max_time, micros, ts_literal, utc_weekday
 
 
 def _valid(ticks: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def trading_calendar(spark: SparkSession, first_day: dt.date, last_day: dt.date,
     slots = days.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(steps)))).select(
         from_micros(F.col("_day_us") + F.lit(close_s * 1_000_000) - F.col("_k").cast("bigint") * F.lit(step_minutes * 60_000_000)).alias("slot")
     )
-    return slots.where(F.weekday("slot") < 5)
+    return slots.where(utc_weekday(F.col("slot")) < 5)
 
 
 def tick_gaps(

@@ -19,6 +19,12 @@ RECOMMENDED_CONF = {
 }
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: tidemark reads and writes all times as UTC wall clock."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidemark", **extra: str) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import ensure_utc
 from tidemark.types import LEDGER_SCHEMA, LINE_SCHEMA, TICK_SCHEMA
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``."""
+    """Read ``<folder>/<name>.parquet`` (and pin the session to UTC, the library's time zone)."""
+    ensure_utc(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
