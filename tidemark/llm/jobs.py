@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import near_duplicates, quality_rules, token_counts
+from tidemark.llm import (
+    decontamination,
+    language_id,
+    near_duplicates,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    source_mixing,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +40,38 @@ def documents_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def documents_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate class of every document."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def documents_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones outside the held-out fold."""
+    return toxicity.toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def documents_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language and language spans of every document, learned from the labels outside the held-out fold."""
+    return language_id.language_predictions(table(spark, folder, "documents"))
+
+
+def documents_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document from two co-trained classifiers."""
+    return quality_classifier.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def documents_mixed(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents repeated or left out so that every source has the same share of the characters, in random order."""
+    return source_mixing.mix_sources(table(spark, folder, "documents"))
+
+
+def pages_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_filter.url_verdicts(table(spark, folder, "pages"))
+
+
+def documents_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that give away test items of the benchmark, one row a document and item."""
+    return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    return personal_data.personal_data(table(spark, folder, "documents"))

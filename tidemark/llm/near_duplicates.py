@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidemark.llm.common import materialised, text_function
+from tidemark.llm.common import join_ids, materialised, text_function
 from tidemark.llm.components import components, local_roots
 
 HALF_BITS = 31
@@ -132,6 +132,12 @@ def near_links(prints: DataFrame, bits: int = MOST_BITS) -> DataFrame:
     return dealt.repartition("place").sortWithinPartitions("place").mapInArrow(compare(bits), "a long, b long")
 
 
+def fingerprint_roots(prints: DataFrame, bits: int) -> DataFrame:
+    """``print, root`` for distinct fingerprints; linked ones share the smallest of them as ``root``."""
+    roots = components(near_links(prints, bits)).withColumnRenamed("node", "print")
+    return prints.join(roots, "print", "left").select("print", F.coalesce("root", "print").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = MOST_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -142,8 +148,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = MOST_BITS) ->
     """
     printed = materialised(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("print")))
     firsts = materialised(printed.groupBy("print").agg(F.min("doc_id").alias("first")))
-    roots = components(near_links(firsts.select("print"), bits))
-    rooted = materialised(firsts.join(roots.withColumnRenamed("node", "print"), "print", "left").select("print", "first", F.coalesce("root", "print").alias("root")))
+    rooted = materialised(firsts.join(fingerprint_roots(firsts.select("print"), bits), "print"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = materialised(rooted.join(smallest, "root").select("print", "component_id"))
     return printed.join(classes, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame, shingle: int = 3, bits: int = MOST_BITS) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate component, with all its columns: the one with the smallest id.
+
+    A null id comes last; among equal ids a hash of the text decides, and of equal rows one stays.
+    """
+    key = F.xxhash64("doc_id", F.xxhash64("text"))
+    printed = docs.select("doc_id", key.alias("__key"), fingerprint(F.col("text"), shingle).alias("print"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "__key")
+    firsts = printed.groupBy("print", "doc_id", "__key").agg(F.count("*").alias("rows")).select("print", rank.alias("rank"), "rows")
+    best = materialised(firsts.groupBy("print").agg(F.min(F.struct("rank", "rows")).alias("best")))
+    kept = best.join(fingerprint_roots(best.select("print"), bits), "print").groupBy("root").agg(F.min("best").alias("best"))
+    kept = materialised(kept.select(F.col("best.rank.__key").alias("__key"), F.col("best.rows").alias("__rows")))
+    rows = join_ids(docs.withColumn("__key", key), kept, "__key")
+    single = rows.where("__rows = 1")
+    if not kept.where("__rows > 1").isEmpty():
+        single = single.unionByName(rows.where("__rows > 1").dropDuplicates(["__key"]))
+    return single.select(*docs.columns)
