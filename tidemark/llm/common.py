@@ -7,14 +7,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tidemark.session import checkpoint_root
 
 #: Python handles at most about so many bytes of text at a time, however large the Arrow batch is.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 #: A table of ids with at most so many rows (16 bytes each) may be copied to every executor.
 SMALL_ROWS = 1_000_000
@@ -67,20 +67,26 @@ def join_ids(rows: DataFrame, ids: DataFrame, key: str, how: str = "inner") -> D
     return rows.join(F.broadcast(ids) if small else ids, key, how)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
-    """Up to ``per_class`` training rows of each class (0 and 1) with ``label``, chosen by a hash of the id.
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each of the few ``ids``, with their columns; of rows with one id, the smallest.
+
+    Only the ids travel to the documents, and only their rows come back.
+    """
+    found = docs.join(F.broadcast(ids), "doc_id")
+    others = [c for c in docs.columns if c != "doc_id"]
+    kept = found.groupBy(*ids.columns).agg(F.min(F.struct(*others)).alias("__row"))
+    return kept.select(*ids.columns, "__row.*")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> list[Row]:
+    """Up to ``per_class`` training rows of each class (0 and 1), chosen by a hash of the id, with the class as ``label``.
 
     Held-out rows, null ids and null labels are left out; an id labelled both ways counts as 1.
-    Only the chosen ids, of which there are at most ``2 * per_class``, are sent to the documents.
     """
     known = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & ~held_out(F.col("doc_id")))
         .groupBy("doc_id")
-        .agg(F.max(label).alias("__label"))
+        .agg(F.max(label).alias("label"))
     )
-    chosen = None
-    for value in (0, 1):
-        part = known.where(F.col("__label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    rows = docs.drop("__label").join(F.broadcast(chosen), "doc_id")
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(2 * per_class).withColumnRenamed("__label", f"label_{label}")
+    zeros, ones = (known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for value in (0, 1))
+    return sorted(rows_of(docs, zeros.unionByName(ones)).collect(), key=lambda row: row["doc_id"])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tidemark.llm.common import held_out, labelled_sample, text_slices
+from tidemark.llm.common import held_out, labelled_sample, rows_of, text_slices
 from tidemark.llm.linear import fit_logistic, margin, sigmoid
 from tidemark.llm.quality_rules import ngram_buckets
 
@@ -98,12 +98,14 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000, pool_rows:
     scored later. Neither holds rows of the held-out fold.
     """
     columns = docs.select("doc_id", "text", "lang", "source")
-    known = labelled_sample(columns, labels, "quality", per_class).collect()
+    known = labelled_sample(columns, labels, "quality", per_class)
     used = {r["doc_id"] for r in known}
-    pool = columns.where(~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id", F.lit("pool")), "doc_id", "text").limit(pool_rows).collect()
+    free = docs.select("doc_id").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    pool = rows_of(columns, free.orderBy(F.xxhash64("doc_id", F.lit("pool")), "doc_id").limit(pool_rows).distinct()).collect()
+    pool.sort(key=lambda row: row["doc_id"])
     rows = [(r["text"] or "", r["lang"], r["source"]) for r in known]
     others = [(r["text"] or "", r["lang"], r["source"]) for r in pool if r["doc_id"] not in used]
-    return co_train(rows, np.array([r["label_quality"] for r in known], np.int64), others)
+    return co_train(rows, np.array([r["label"] for r in known], np.int64), others)
 
 
 def quality(text: Column, lang: Column, source: Column, model: QualityModel) -> Column:

@@ -244,8 +244,8 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> ToxicityModel:
     """Fit on at most ``per_class`` toxic and as many other documents of the training folds."""
-    rows = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", per_class).select("text", "label_toxic").collect()
-    return fit([r[0] or "" for r in rows], np.array([r[1] for r in rows], np.int64))
+    rows = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", per_class)
+    return fit([r["text"] or "" for r in rows], np.array([r["label"] for r in rows], np.int64))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
