@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -16,6 +16,9 @@ from tidemark.session import checkpoint_root
 #: Python handles at most about so many bytes of text at a time, however large the Arrow batch is.
 SLICE_BYTES = 1_000_000
 
+#: Rows and bytes of one Arrow batch.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 8_000_000}
+
 #: A table of ids with at most so many rows (16 bytes each) may be copied to every executor.
 SMALL_ROWS = 1_000_000
 
@@ -39,9 +42,20 @@ def text_slices(texts: pa.Array) -> Iterator[list[str]]:
         start = stop
 
 
+def small_batches() -> None:
+    """Keep the session's Arrow batches small: long texts would otherwise fill an executor's memory outside its heap."""
+    spark = SparkSession.getActiveSession()
+    for key, most in BATCH_LIMITS.items():
+        now = int(spark.conf.get(key).rstrip("b"))
+        if not 0 < now <= most:
+            spark.conf.set(key, str(most))
+
+
 def text_function(returns: str, start: Callable[[], Callable[[list[str]], pa.Array]]):
     """A column function over texts. ``start`` runs once a task and gives the function for a list of texts."""
 
+    small_batches()
+
     @arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = start()

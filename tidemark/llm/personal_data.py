@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tidemark.llm.common import join_ids, materialised, text_function, text_slices
+from tidemark.llm.common import join_ids, materialised, small_batches, text_function, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 #: What follows the @ of an address, and what may stand before it.
@@ -185,20 +185,25 @@ def personal_data(docs: DataFrame) -> DataFrame:
     )
 
 
-@arrow_udf("string")
-def masked(texts: pa.Array, more: pa.Array) -> pa.Array:
-    """The texts with every strict and every given span replaced by its kind in angle brackets."""
-    others, result = iter(more.to_pylist()), []
-    for part in text_slices(texts):
-        for text in part:
-            spans = sorted(strict_spans(text) + [(s["start"], s["kind"], s["end"]) for s in next(others) or []])
-            pieces, free = [], 0
-            for start, kind, end in spans:
-                if start >= free:
-                    pieces += [text[free:start], f"<{KINDS[kind].upper()}>"]
-                free = max(free, end)
-            result.append("".join([*pieces, text[free:]]))
-    return pa.array(result, pa.string())
+def masked(text: Column, more: Column) -> Column:
+    """The texts with every strict and every span in ``more`` replaced by its kind in angle brackets."""
+    small_batches()
+
+    @arrow_udf("string")
+    def mask(texts: pa.Array, more: pa.Array) -> pa.Array:
+        others, result = iter(more.to_pylist()), []
+        for part in text_slices(texts):
+            for text in part:
+                spans = sorted(strict_spans(text) + [(s["start"], s["kind"], s["end"]) for s in next(others) or []])
+                pieces, free = [], 0
+                for start, kind, end in spans:
+                    if start >= free:
+                        pieces += [text[free:start], f"<{KINDS[kind].upper()}>"]
+                    free = max(free, end)
+                result.append("".join([*pieces, text[free:]]))
+        return pa.array(result, pa.string())
+
+    return mask(text, more)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -212,5 +217,5 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     text = F.when(F.col("text").isNotNull(), masked(F.col("text"), F.col("more")))
     rows = rows.withColumn("text", text)
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        rows = rows.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
     return rows.select(*docs.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tidemark.llm.common import held_out, labelled_sample, rows_of, text_slices
+from tidemark.llm.common import held_out, labelled_sample, rows_of, small_batches, text_slices
 from tidemark.llm.linear import fit_logistic, margin, sigmoid
 from tidemark.llm.quality_rules import ngram_buckets
 
@@ -111,6 +111,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000, pool_rows:
 def quality(text: Column, lang: Column, source: Column, model: QualityModel) -> Column:
     """A struct of ``score`` (probability of good quality) and the two views' own probabilities; null texts count as empty."""
 
+    small_batches()
+
     @arrow_udf("struct<score:double,content_score:double,page_score:double>")
     def judge(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
         about = zip(langs.to_pylist(), sources.to_pylist())

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tidemark.llm.common import small_batches
 from tidemark.llm.linear import fit_logistic, margin, sigmoid
 from tidemark.llm.quality_rules import ngram_buckets
 
@@ -58,6 +59,8 @@ def train(labelled: DataFrame, most_rows: int = 4000) -> np.ndarray:
 def block_score(host: Column, path: Column, weights: np.ndarray) -> Column:
     """The probability that an address should be blocked; exactly 0.5 without training."""
 
+    small_batches()
+
     @arrow_udf("double")
     def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         pairs = zip(hosts.to_pylist(), paths.to_pylist())
