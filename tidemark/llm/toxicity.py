@@ -36,6 +36,8 @@ SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 TRIPLES = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
 SKIP_DISCOUNT = 0.6
 SHORTEST = 3
+#: Texts that fitting takes apart at a time.
+FITTED_TEXTS = 100
 LONGEST = 64
 
 
@@ -177,12 +179,15 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 400, rounds: int =
     if len(set(toxic.tolist())) < 2:
         return nothing
     table = letter_table()
-    letters, blanks, owner = folded(texts, table)
-    raw, ends = letters.tobytes(), blanks.tolist()
     documents: list[set[bytes]] = [set() for _ in texts]
-    for start, end, text in zip(ends, ends[1:], owner.tolist()):
-        if end - start > SHORTEST:
-            documents[text].add(raw[start + 1 : end])
+    same: dict[bytes, bytes] = {}
+    for first in range(0, len(texts), FITTED_TEXTS):
+        letters, blanks, owner = folded(texts[first : first + FITTED_TEXTS], table)
+        raw, ends = letters.tobytes(), blanks.tolist()
+        for start, end, text in zip(ends, ends[1:], owner.tolist()):
+            if end - start > SHORTEST:
+                word = raw[start + 1 : end]
+                documents[first + text].add(same.setdefault(word, word))
     found: dict[int, Counter] = {0: Counter(), 1: Counter()}
     for words, label in zip(documents, toxic.tolist()):
         found[label].update(words)
@@ -194,17 +199,18 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 400, rounds: int =
     if not bad or not harmless:
         return nothing
     clean = harmless[:most_words]
-    everything = sorted(found[0].keys() | found[1].keys())
-    spelled = np.frombuffer(bytes([BLANK]) + bytes([BLANK]).join(everything) + bytes([BLANK]), np.uint8)
+    del documents, same
+    spelled = np.frombuffer(bytes([BLANK]) + bytes([BLANK]).join(harmless) + bytes([BLANK]), np.uint8)
     for _ in range(rounds):
         weights, offset = nystroem_svm(bad, clean, landmarks)
-        margins = dict(zip(everything, (word_margins(spelled, np.flatnonzero(spelled == BLANK), weights) + offset).tolist()))
+        margins = dict(zip(harmless, (word_margins(spelled, np.flatnonzero(spelled == BLANK), weights) + offset).tolist()))
         # Harmless words that look bad are the next round's first examples.
         hard = sorted((w for w in harmless if margins[w] > -0.9), key=lambda w: (-margins[w], w))[: most_words // 2]
         clean = list(dict.fromkeys(hard + clean))[:most_words]
     weights, offset = nystroem_svm(bad, clean, landmarks)
     model = ToxicityModel(weights, offset, np.zeros(3))
-    return ToxicityModel(weights, offset, fit_logistic(model.worst(texts, table), toxic, steps=2000))
+    worst = np.concatenate([model.worst(texts[i : i + FITTED_TEXTS], table) for i in range(0, len(texts), FITTED_TEXTS)])
+    return ToxicityModel(weights, offset, fit_logistic(worst, toxic, steps=2000))
 
 
 def explaining_words(documents: list[list[bytes]], each: int = 3, least: int = 3) -> list[bytes]:
