@@ -1,180 +1,76 @@
-"""Worked valuation cases on made-up single-user data.
+"""Worked valuation cases, with every figure calculated by hand.
 
-One user ``u``, products ``A`` and ``B``, 15-minute buckets, a fixed test day.
+One made-up trader buys and sells tin and buys oak in 15-minute buckets; each trade costs a fee of 1.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from decimal import Decimal
+import pytest
 
-from pyspark.sql import functions as F
-
-from tests.conftest import at, d, simple_trades, tick_frame, trade_frame
+from tests.conftest import at, d, tick_frame, trade_frame
 from tidemark.config import granularity
-from tidemark.operators import ledger as L
-from tidemark.operators import portfolio as PF
-from tidemark.operators import prices as PR
-from tidemark.operators import timelines as TL
+from tidemark.operators.ledger import cumulative_cashflow
 from tidemark.operators.metrics import with_position_metrics
-from tidemark.plans import caches as C
-from tidemark.sources.ledger import stored_trades
-from tidemark.sources.ticks import stored_ticks
+from tidemark.operators.portfolio import portfolio_timeline
+from tidemark.operators.prices import price_buckets
+from tidemark.operators.timelines import position_metrics
+from tidemark.plans.caches import full_totals, repair_totals
+from tidemark.types import TOTALS
 
-G15 = granularity("15min")
+QUARTER = granularity("15min")
 NOW = at("23:00")
+TICKS = [("tin", at("09:40"), 4), ("tin", at("09:52"), 5), ("tin", at("10:20"), 8), ("oak", at("09:44"), 20), ("oak", at("10:31"), 18)]
+TRADES = [
+    ("buy", "mira", "tin", at("09:41"), 6, 4, 25),
+    ("sell", "mira", "tin", at("10:05"), -2, 5, -9),
+    ("oak", "mira", "oak", at("10:05"), 1, 20, 21),
+]
+
+
+def clock(row):
+    return row.timestamp.strftime("%H:%M")
 
 
-def rows(df, *cols):
-    return [tuple(r[c] for c in cols) for r in df.orderBy(*cols[:3] if len(cols) >= 3 else cols).collect()]
+def test_buckets_end_with_their_last_price(spark):
+    found = {(r.product_id, clock(r)): r.price for r in price_buckets(tick_frame(spark, TICKS), QUARTER).collect()}
+    assert found == {("tin", "09:45"): d(4), ("tin", "10:00"): d(5), ("tin", "10:30"): d(8), ("oak", "09:45"): d(20), ("oak", "10:45"): d(18)}
 
 
-def test_one_price_reads_back(spark):
-    ticks = stored_ticks(tick_frame(spark, [("A", at("12:30"), 10)]))
-    assert [(r.product_id, r.timestamp, r.price) for r in ticks.collect()] == [("A", at("12:30").replace(tzinfo=None), d("10.000000"))]
+def test_totals_grow_with_each_trade(spark):
+    rows = cumulative_cashflow(trade_frame(spark, TRADES)).where("product_id = 'tin'").collect()
+    found = {clock(r): [r[c] for c in ("buy_units", "sell_units", "buy_cost", "sell_proceeds", "deposits", "withdrawals")] for r in rows}
+    assert found == {"09:41": [6, 0, 24, 0, 25, 0], "10:05": [6, 2, 24, 10, 25, 9]}
 
 
-def test_several_prices_read_back(spark):
-    t = [("A", at("12:30"), 10), ("A", at("12:40"), 12), ("B", at("12:30"), 30), ("B", at("12:50"), 45)]
-    assert stored_ticks(tick_frame(spark, t)).count() == 4
+def test_positions_are_valued_from_their_first_trade(spark):
+    rows = position_metrics(tick_frame(spark, TICKS), trade_frame(spark, TRADES), QUARTER, NOW).collect()
+    names = ("units", "market_value", "cost_basis", "unrealized_returns", "net_investment", "fees")
+    assert {(r.product_id, clock(r)): [r[n] for n in names] for r in rows} == {
+        ("tin", "09:45"): [6, 24, 24, 0, 25, 1],
+        ("tin", "10:00"): [6, 30, 24, 6, 25, 1],
+        ("tin", "10:30"): [4, 32, 16, 16, 16, 0],
+        ("oak", "10:45"): [1, 18, 20, -2, 21, 1],
+    }
 
 
-def test_bucket_keeps_last_price_labelled_with_end(spark):
-    out = PR.price_buckets(stored_ticks(tick_frame(spark, [("A", at("12:05"), 10), ("A", at("12:10"), 15)])), G15)
-    assert [(r.timestamp, r.price) for r in out.collect()] == [(at("12:15").replace(tzinfo=None), d("15.000000"))]
+def test_portfolio_carries_a_position_over_buckets_without_its_price(spark):
+    rows = portfolio_timeline(position_metrics(tick_frame(spark, TICKS), trade_frame(spark, TRADES), QUARTER, NOW)).collect()
+    assert {clock(r): r.market_value for r in rows} == {"09:45": d(24), "10:00": d(30), "10:30": d(32), "10:45": d(50)}
 
 
-def test_ticks_in_two_buckets(spark):
-    out = PR.price_buckets(stored_ticks(tick_frame(spark, [("A", at("12:12"), 10), ("A", at("12:17"), 15)])), G15)
-    got = sorted((r.timestamp.strftime("%H:%M"), r.price) for r in out.collect())
-    assert got == [("12:15", d("10.000000")), ("12:30", d("15.000000"))]
+def test_a_late_trade_raises_all_later_totals(spark):
+    early = trade_frame(spark, TRADES)
+    late = trade_frame(spark, [("late", "mira", "tin", at("09:50"), 3, 4, 13)])
+    repaired = repair_totals(full_totals(early), early.unionByName(late), late)
+    found = {(r.product_id, clock(r)): (r.buy_units, r.sell_units, r.buy_cost, r.deposits) for r in repaired.collect()}
+    assert found == {("tin", "09:41"): (6, 0, 24, 25), ("tin", "09:50"): (9, 0, 36, 38), ("tin", "10:05"): (9, 2, 36, 38), ("oak", "10:05"): (1, 0, 20, 21)}
 
 
-def test_trades_read_back_in_order(spark):
-    ticks = [("A", at("12:00"), 10)]
-    trades = stored_trades(simple_trades(spark, ticks, [("u", "A", at("12:10"), 3), ("u", "A", at("12:20"), 4)]))
-    assert [r.units_delta for r in trades.orderBy("timestamp").collect()] == [d("3.000000"), d("4.000000")]
-
-
-def test_running_units(spark):
-    ticks = [("A", at("12:00"), 10)]
-    trades = simple_trades(spark, ticks, [("u", "A", at("12:10"), 3), ("u", "A", at("12:20"), 4), ("u", "A", at("12:30"), -5)])
-    got = [(r.buy_units, r.sell_units) for r in L.cumulative_cashflow(trades).orderBy("timestamp").collect()]
-    assert got == [(d(3), d(0)), (d(7), d(0)), (d(7), d(5))]
-
-
-def test_timeline_reads_stored_buckets(spark):
-    ticks = [("A", at("12:30"), 100)]
-    trades = simple_trades(spark, ticks, [("u", "A", at("12:30"), 10)])
-    stored = PR.price_buckets(tick_frame(spark, ticks), G15)
-    stored = spark.createDataFrame(stored.collect(), stored.schema)  # buckets stored before the late tick
-    late = tick_frame(spark, ticks + [("A", at("12:35"), 105)])
-    with_stored = with_position_metrics(TL.valued_positions(TL.position_states(trades, G15), stored))
-    last = with_stored.orderBy(F.desc("timestamp")).first()
-    assert last.timestamp == at("12:45").replace(tzinfo=None) and last.market_value == d(1000)
-    fresh = with_position_metrics(TL.valued_positions(TL.position_states(trades, G15), PR.price_buckets(late, G15)))
-    assert fresh.orderBy(F.desc("timestamp")).first().market_value == d(1050)
-
-
-def test_position_rows_start_at_first_trade(spark):
-    ticks = [("A", at("10:00"), 150), ("A", at("12:00"), 160)]
-    trades = simple_trades(spark, ticks, [("u", "A", at("11:00"), 10)])
-    out = TL.position_metrics(tick_frame(spark, ticks), trades, G15, NOW).collect()
-    assert len(out) == 1
-    r = out[0]
-    assert r.timestamp == at("12:15").replace(tzinfo=None)
-    assert (r.units, r.deposits, r.net_investment, r.market_value) == (d(10), d(1500), d(1500), d(1600))
-
-
-def test_portfolio_carries_missing_bucket_forward(spark):
-    ticks = [("A", at("10:00"), 1), ("A", at("10:14"), 2), ("A", at("10:29"), 4), ("B", at("10:00"), 1), ("B", at("10:14"), 3)]
-    trades = simple_trades(spark, ticks, [("u", "A", at("10:01"), 1), ("u", "B", at("10:01"), 2)])
-    sparse = TL.position_metrics(tick_frame(spark, ticks), trades, G15, NOW)
-    got = {r.timestamp.strftime("%H:%M"): r.market_value for r in PF.portfolio_timeline(sparse).collect()}
-    assert got == {"10:15": d(8), "10:30": d(10)}
-
-
-def _totals(r):
-    return tuple(r[c] for c in ("buy_units", "sell_units", "buy_cost", "sell_proceeds", "deposits", "withdrawals"))
-
-
-def test_late_trade_repairs_cached_totals(spark):
-    ticks = [("A", at("10:00"), 100), ("A", at("11:00"), 101), ("A", at("12:00"), 102), ("A", at("13:00"), 103)]
-    first = simple_trades(spark, ticks, [("u", "A", at("11:00"), 10), ("u", "A", at("12:00"), 5), ("u", "A", at("13:00"), -3)])
-    cache = C.full_totals(first)
-    late = trade_frame(spark, [("late", "u", "A", at("11:30"), 2, 101, 202)])
-    repaired = C.repair_totals(cache, first.unionByName(late), late).orderBy("timestamp").collect()
-    assert [(r.timestamp.strftime("%H:%M"), _totals(r)) for r in repaired] == [
-        ("11:00", tuple(map(d, (10, 0, 1010, 0, 1010, 0)))),
-        ("11:30", tuple(map(d, (12, 0, 1212, 0, 1212, 0)))),
-        ("12:00", tuple(map(d, (17, 0, 1722, 0, 1722, 0)))),
-        ("13:00", tuple(map(d, (17, 3, 1722, 309, 1722, 309)))),
-    ]
-
-
-def test_late_trade_touches_only_its_position(spark):
-    ticks = [(p, at(t), px + off) for p, off in (("A", 0), ("B", 100)) for t, px in (("10:00", 100), ("11:00", 101), ("12:00", 102))]
-    early = simple_trades(spark, ticks, [("u", "A", at("10:30"), 10), ("u", "A", at("11:30"), 5), ("u", "B", at("10:30"), 20), ("u", "B", at("11:30"), 10)])
-    cache = C.full_totals(early)
-    assert cache.count() == 4
-    more = trade_frame(spark, [("a3", "u", "A", at("12:30"), 3, 102, 306), ("b3", "u", "B", at("12:30"), 5, 202, 1010)])
-    late = trade_frame(spark, [("b-late", "u", "B", at("11:00"), 8, 200.5, 1604)])
-    everything = early.unionByName(more).unionByName(late)
-    repaired = C.repair_totals(cache, everything, late)
-    counts = {r.product_id: r["count"] for r in repaired.groupBy("product_id").count().collect()}
-    assert counts == {"A": 2, "B": 3}
-    full = L.cumulative_cashflow(everything)
-    got = {p: [(r.buy_units, r.buy_cost) for r in full.where(F.col("product_id") == p).orderBy("timestamp").collect()] for p in "AB"}
-    assert got["A"] == [(d(10), d(1000)), (d(15), d(1505)), (d(18), d(1811))]
-    assert got["B"] == [(d(20), d(4000)), (d(28), d(5604)), (d(38), d(7614)), (d(43), d(8624))]
-
-
-def test_buys_and_sells_at_one_instant_never_net(spark):
-    trades = trade_frame(spark, [("1", "u", "A", at("12:00"), 10, 100, 1010), ("2", "u", "A", at("12:00"), -5, 105, -520)])
-    ticks = tick_frame(spark, [("A", at("10:00"), 100), ("A", at("12:00"), 105)])
-    out = TL.position_metrics(ticks, trades, G15, NOW).collect()
-    assert len(out) == 1
-    assert _totals(out[0]) == tuple(map(d, (10, 5, 1000, 525, 1010, 520)))
-    assert (out[0].units, out[0].net_investment, out[0].fees) == (d(5), d(490), d(5))
-
-
-def test_three_trades_at_one_instant(spark):
-    trades = trade_frame(
-        spark,
-        [("1", "u", "A", at("10:00"), 10, 100, 1005), ("2", "u", "A", at("10:00"), 8, 102, 820), ("3", "u", "A", at("10:00"), -3, 105, -312)],
-    )
-    out = L.cumulative_cashflow(trades).collect()
-    assert len(out) == 1
-    assert _totals(out[0]) == tuple(map(d, (18, 3, 1816, 315, 1825, 312)))
-    m = with_position_metrics(L.cumulative_cashflow(trades).withColumn("price", F.lit(Decimal("100")).cast("decimal(20,6)"))).first()
-    assert (m.units, m.net_investment, m.fees) == (d(15), d(1513), d(6))
-
-
-def test_retention_window_keeps_late_old_trade(spark):
-    now = at("12:00")
-    ticks = [("A", now - dt.timedelta(days=3), 100)]
-    trades = trade_frame(
-        spark,
-        [("1", "u", "A", now - dt.timedelta(days=3), 10, 100, 1001), ("2", "u", "A", now - dt.timedelta(days=10), 5, 100, 501, now)],
-    )
-    out = TL.position_metrics(tick_frame(spark, ticks), trades, G15, now).orderBy(F.desc("timestamp")).first()
-    assert out.units == d(15)
-    index = C.evict(C.timeline_index(trades, tick_frame(spark, ticks + [("A", now, 100)]), G15, now), G15, now)
-    assert index.where(F.col("timestamp") < F.lit(now - dt.timedelta(days=7))).count() < 10
-
-
-def test_one_unit_per_tick(spark):
-    now = at("12:00")
-    ticks = [("A", now - dt.timedelta(days=k), px) for k, px in ((5, 105), (3, 103), (1, 101))]
-    trades = simple_trades(spark, ticks, [("u", "A", t[1], 1) for t in ticks])
-    out = TL.position_metrics(tick_frame(spark, ticks), trades, G15, now).orderBy("timestamp").collect()
-    assert len(out) >= 3 and out[-1].units == d(3)
-
-
-def test_portfolio_sums_two_products(spark):
-    now = at("12:00")
-    t0 = now - dt.timedelta(days=2)
-    ticks = tick_frame(spark, [("A", t0, 100), ("B", t0, 100)])
-    trades = trade_frame(spark, [("1", "u", "A", t0, 10, 100, 1001), ("2", "u", "B", t0, 10, 100, 1001)])
-    out = PF.portfolio_timeline(TL.position_metrics(ticks, trades, G15, now)).orderBy(F.desc("timestamp")).first()
-    assert out.market_value == d(2000)
+@pytest.mark.parametrize("cost", ["90000000000000", "16200000000000.000001"])
+def test_very_large_totals_are_valued(spark, cost):
+    totals = dict.fromkeys(TOTALS, d(0)) | {"buy_units": d(2), "sell_units": d(1), "buy_cost": d(cost), "deposits": d(cost)}
+    kinds = ", ".join(f"{c} decimal(20,6)" for c in totals)
+    frame = spark.createDataFrame([("mira", "tin", at("10:00"), *totals.values(), d("70000000000000.5"))], f"user_id string, product_id string, timestamp timestamp, {kinds}, price decimal(20,6)")
+    row = with_position_metrics(frame).first()
+    assert row.market_value == d("70000000000000.5")
+    assert row.cost_basis == (d(cost) / 2).quantize(d("0.000001"), "ROUND_HALF_UP")

@@ -81,6 +81,22 @@ def ratio_money(num: Column, den: Column, num_scale: int = 6, den_scale: int = 6
     return (q * F.lit(_MICRO)).cast(MONEY)
 
 
+def _micro_product(a: Column, b: Column) -> Column:
+    """``a * b`` of two money values in units of 1e-12, an exact decimal(38,0) for products below 1e26."""
+    a, b = (_scaled_integer(x.cast(MONEY), 6).cast(DecimalType(20, 0)) for x in (a, b))
+    return a * b
+
+
+def product_money(a: Column, b: Column) -> Column:
+    """``a * b`` of any two money values, rounded once to six decimals, half away from zero."""
+    return (_round_half_away_quotient(_micro_product(a, b), F.lit(Decimal(10**6)).cast(INTEGER)) * F.lit(_MICRO)).cast(MONEY)
+
+
+def product_ratio_money(a: Column, b: Column, den: Column) -> Column:
+    """``a * b / den`` of any money values, rounded once to six decimals; NULL when ``den`` is 0 or NULL."""
+    return (_round_half_away_quotient(_micro_product(a, b), _scaled_integer(den, 6)) * F.lit(_MICRO)).cast(MONEY)
+
+
 def money_sum(x: Column) -> Column:
     """SUM of decimal(20,6) values, narrowed back to decimal(20,6)."""
     return F.sum(x).cast(MONEY)

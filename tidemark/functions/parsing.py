@@ -9,18 +9,18 @@ from pyspark.sql.types import DecimalType
 from tidemark.types import MONEY
 
 # A 36-character UUID text in 8-4-4-4-12 hex groups, no white space.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 # 'YYYY-MM-DD HH:MM:SS' with an optional fraction of one to six digits.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # A finite decimal number, plain or with an exponent ('3.2e-05'); no NaN, no comma.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # Marker for a missing value.
 NULL_MARKER = "\\N"
 
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop one trailing carriage return, and a byte-order mark at the start of line 1."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^\\uFEFF", "")).otherwise(no_cr)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.decimals import exact_product, ratio_money, round_money
+from tidemark.functions.decimals import product_money, product_ratio_money, ratio_money
 from tidemark.types import MONEY, POSITION_COLUMNS
 
 
@@ -30,8 +30,8 @@ def holding_metrics() -> dict[str, Column]:
 def valuation_metrics() -> dict[str, Column]:
     c = F.col
     units = (c("buy_units") - c("sell_units")).cast(MONEY)
-    market_value = round_money(exact_product(units, c("price")))
-    cost_basis = ratio_money(exact_product(units, c("buy_cost")), c("buy_units"), 12, 6)
+    market_value = product_money(units, c("price"))
+    cost_basis = product_ratio_money(units, c("buy_cost"), c("buy_units"))
     return {
         "market_value": market_value,
         "avg_buy_cost": ratio_money(c("buy_cost"), c("buy_units")),

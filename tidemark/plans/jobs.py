@@ -55,12 +55,15 @@ _CONFIGURED: dict[str, tuple[Granularity, ...]] = {}
 
 
 def configured(spark: SparkSession, folder: str) -> tuple[Granularity, ...]:
-    """Granularities of the folder's configuration table (read once per folder), else the defaults."""
+    """Granularities of the folder's configuration table (read once per folder); the defaults if there is no such table."""
     if folder not in _CONFIGURED:
         try:
-            _CONFIGURED[folder] = granularities_from(read_table(spark, folder, "granularity"))
-        except AnalysisException:
-            _CONFIGURED[folder] = DEFAULT_GRANULARITIES
+            table = read_table(spark, folder, "granularity")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return DEFAULT_GRANULARITIES
+        _CONFIGURED[folder] = granularities_from(table)
     return _CONFIGURED[folder]
 
 

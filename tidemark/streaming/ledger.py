@@ -131,7 +131,10 @@ def latest_handler(store: TableStore):
         ingest_ticks(store, ticks_in)
         batch_prices = latest_prices(TK.stored_ticks(ticks_in, keep_arrival=True))
         prices_now = store.read("latest_prices", _PRICES_DDL)
-        store.write("latest_prices", latest_prices(prices_now.unionByName(batch_prices.select(*prices_now.columns))))
+        # A correction of the newest tick doesn't replace the price that came first.
+        offered = prices_now.withColumn("_stored", F.lit(1)).unionByName(batch_prices.select(*prices_now.columns, F.lit(0).alias("_stored")))
+        newest = offered.groupBy("product_id").agg(F.max_by(F.struct("timestamp", "price"), F.struct("timestamp", "_stored")).alias("_tick"))
+        store.write("latest_prices", newest.select("product_id", "_tick.*").select(*prices_now.columns))
         sums = store.read("position_sums", _SUMS_DDL)
         prices = store.read("latest_prices", _PRICES_DDL)
         by_trade = LG.stored_trades(trades_in).select(*POSITION)
