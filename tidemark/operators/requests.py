@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.decimals import exact_product, ratio_money, round_money
+from tidemark.functions.ids import derived_uuid
 from tidemark.operators.asof import asof_lookup
 
 
@@ -52,3 +53,8 @@ def trade_autofill(requests: DataFrame, users: DataFrame, products: DataFrame, t
         F.when(ok, user_money).alias("user_money"),
         "status",
     )
+
+
+def booked_trades(completed: DataFrame) -> DataFrame:
+    """Ledger trades of the completed ('ok') requests; the id depends on the request alone, so booking twice adds nothing."""
+    return completed.where(F.col("status") == "ok").withColumn("id", derived_uuid(F.lit("request"), F.col("request_id")))

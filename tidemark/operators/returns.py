@@ -86,3 +86,17 @@ def simple_roi(rows: DataFrame, keys: list[str]) -> DataFrame:
         "net_investment",
         F.when(ni != 0, (mv - ni).cast("double") / ni.cast("double")).alias("roi"),
     )
+
+
+def holdings_report(latest: DataFrame, twr_rows: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """Latest valuations with directory names and each position's newest cumulative return factor.
+
+    Names and factor are NULL where there is none; every row of ``latest`` is kept.
+    """
+    factors = twr_rows.groupBy(*POSITION).agg(F.max_by("cumulative_return_factor", "timestamp").alias("cumulative_return_factor"))
+    return (
+        latest.join(users.select("user_id", F.col("name").alias("user_name")), "user_id", "left")
+        .join(products.select("product_id", F.col("name").alias("product_name")), "product_id", "left")
+        .join(factors, POSITION, "left")
+        .select(*POSITION, "user_name", "product_name", "units", "net_investment", "price", "market_value", "cumulative_return_factor")
+    )

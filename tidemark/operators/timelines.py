@@ -101,18 +101,23 @@ def position_metrics(
     now: dt.datetime,
     user_id: str | None = None,
     product_id: str | None = None,
+    after: dt.datetime | None = None,
+    before: dt.datetime | None = None,
 ) -> DataFrame:
     """Valuation of every position at each bucket end inside the retention window.
 
-    Buckets are filtered to ``timestamp >= now - retention`` before the join,
-    so the join only touches the window.  Gaps are not filled.
+    With ``after`` or ``before``, that range (``after <= timestamp < before``)
+    takes the window's place.  Buckets are filtered before the join, so the
+    join only touches the range.  Gaps are not filled.
     """
+    if after is None and before is None:
+        after = g.window_start(now)
     if user_id is not None:
         trades = trades.where(F.col("user_id") == F.lit(user_id))
     if product_id is not None:
         trades = trades.where(F.col("product_id") == F.lit(product_id))
         ticks = ticks.where(F.col("product_id") == F.lit(product_id))
-    buckets = buckets_in_range(ticks, g, g.window_start(now))
+    buckets = buckets_in_range(ticks, g, after, before)
     return with_position_metrics(valued_positions(position_states(trades, g), buckets))
 
 

@@ -10,6 +10,8 @@ as arguments.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +22,10 @@ from tidemark.operators import prices as PR
 from tidemark.operators import returns as RT
 from tidemark.operators import timelines as TL
 from tidemark.operators.percentiles import approx_cutoffs, exact_cutoffs
-from tidemark.operators.requests import trade_autofill as trade_autofill_of
 from tidemark.plans.caches import timeline_index, trim_to_fraction
 from tidemark.plans.realtime import realtime_timeline as realtime_timeline_of
 from tidemark.plans.sql_functions import register_sql_functions
 from tidemark.session import run_folder
-from tidemark.sources.directory import named_lookup as named_lookup_of
 from tidemark.sources.store import TableStore
 from tidemark.sources.ledger import stored_trades
 from tidemark.sources.tables import raw_ticks, raw_trades, read_table
@@ -176,6 +176,17 @@ position_metrics_1h = position_metrics_job("1h")
 position_metrics_1d = position_metrics_job("1d")
 
 
+def position_metrics_range_15min(
+    spark: SparkSession, folder: str, user_id: str | None = None, product_id: str | None = None,
+    after: dt.datetime | None = utc(2025, 2, 1), before: dt.datetime | None = utc(2025, 3, 1),
+) -> DataFrame:
+    """Valuations at 15-minute bucket ends with after <= timestamp < before, in reading order; February 2025 unless told otherwise."""
+    rows = TL.position_metrics(
+        tick_messages(spark, folder), trades(spark, folder), _g(spark, folder, "15min"), NOW, user_id, product_id, after, before
+    )
+    return TL.ordered_timeline(rows)
+
+
 def opening_positions_job(suffix: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         return TL.opening_positions(tick_messages(spark, folder), trades(spark, folder), _g(spark, folder, suffix), NOW)
@@ -216,6 +227,7 @@ portfolio_timeline_1h = portfolio_timeline_job("1h")
 portfolio_timeline_1d = portfolio_timeline_job("1d")
 portfolio_timeline_carry_in_15min = portfolio_timeline_job("15min", carry_in=True)
 portfolio_timeline_carry_in_1h = portfolio_timeline_job("1h", carry_in=True)
+portfolio_timeline_carry_in_1d = portfolio_timeline_job("1d", carry_in=True)
 
 
 def portfolio_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,6 +284,16 @@ def portfolio_roi_1d(spark: SparkSession, folder: str) -> DataFrame:
     return RT.simple_roi(portfolio_timeline_1d(spark, folder), ["user_id", "timestamp"])
 
 
+def holdings_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current position with its user's and product's name and its time-weighted return so far."""
+    return RT.holdings_report(
+        position_latest(spark, folder),
+        time_weighted_return_1d(spark, folder),
+        read_table(spark, folder, "user_directory"),
+        read_table(spark, folder, "product_directory"),
+    )
+
+
 # --- percentiles ------------------------------------------------------------
 
 def percentile_cutoff(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,27 +306,6 @@ def approx_percentile_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return approx_cutoffs(L.cumulative_cashflow(trades(spark, folder)), "timestamp", [0.25, 0.5, 0.75])
 
 
-# --- names and requests -----------------------------------------------------
-
-def named_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """User and product names of trade requests resolved to ids, new names given new ids."""
-    return named_lookup_of(
-        read_table(spark, folder, "trade_requests"),
-        read_table(spark, folder, "user_directory"),
-        read_table(spark, folder, "product_directory"),
-    )
-
-
-def trade_autofill(spark: SparkSession, folder: str) -> DataFrame:
-    """Name-based trade requests completed at the market price of their time."""
-    return trade_autofill_of(
-        read_table(spark, folder, "trade_requests"),
-        read_table(spark, folder, "user_directory"),
-        read_table(spark, folder, "product_directory"),
-        ticks(spark, folder),
-    )
-
-
 def realtime_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """15-minute timeline mixing cached rows, bucketed rows and raw events of the open bucket.
 

@@ -18,18 +18,22 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import ts_literal
 from tidemark.operators import timelines as TL
-from tidemark.operators.prices import price_buckets, rollup_buckets
+from tidemark.operators.metrics import with_position_metrics
+from tidemark.operators.portfolio import portfolio_timeline
+from tidemark.operators.prices import buckets_in_range, price_buckets, rollup_buckets
+from tidemark.operators.requests import booked_trades, trade_autofill as complete_requests
 from tidemark.plans import caches as C
 from tidemark.plans.jobs import ARRIVAL_CUT, NOW, configured
 from tidemark.session import run_folder
 from tidemark.sources import ledger as LG
 from tidemark.sources import ticks as TK
 from tidemark.sources import tsv
-from tidemark.sources.ingest import ingest_ticks, ingest_trades
+from tidemark.sources.directory import add_new_names
+from tidemark.sources.ingest import append_missing, append_ticks, append_trades, ingest_ticks, ingest_trades, stored_trade_rows
 from tidemark.sources.month_table import month_layout, read_month_table
 from tidemark.sources.store import TableStore
-from tidemark.sources.tables import raw_lines, raw_ticks, raw_trades
-from tidemark.types import LEDGER_COLUMNS
+from tidemark.sources.tables import raw_lines, raw_ticks, raw_trades, read_table
+from tidemark.types import LEDGER_COLUMNS, PORTFOLIO_VALUES, POSITION
 
 
 def _store(spark: SparkSession, root: str | None, purpose: str) -> TableStore:
@@ -64,7 +68,7 @@ def bulk_load_tick_files(spark: SparkSession, folder: str, root: str | None = No
     lines = raw_lines(spark, folder, "tick_lines")
     stored = store.read("ticks", "product_id string, timestamp timestamp, price decimal(20,6), file_name string, line_no bigint")
     parsed = tsv.parse_tick_lines(lines)
-    store.append("ticks_rejected_lines", tsv.rejected_lines(parsed))
+    append_missing(store, "ticks_rejected_lines", tsv.rejected_lines(parsed))
     store.append("ticks", tsv.load_tick_lines(lines).join(stored.select("product_id", "timestamp"), ["product_id", "timestamp"], "left_anti"))
     return store.read("ticks")
 
@@ -79,7 +83,7 @@ def bulk_load_cashflow_files(spark: SparkSession, folder: str, root: str | None
     )
     ledger = store.read("ledger", schema)
     parsed = tsv.parse_cashflow_lines(lines)
-    store.append("ledger_rejected_lines", tsv.rejected_lines(parsed))
+    append_missing(store, "ledger_rejected_lines", tsv.rejected_lines(parsed))
     store.append("ledger", tsv.load_cashflow_lines(lines).join(ledger.select("id"), "id", "left_anti"))
     return store.read("ledger").drop("id")
 
@@ -88,7 +92,7 @@ def write_ticks_by_month(spark: SparkSession, folder: str, root: str | None = No
     """Write stored ticks as a zstd Parquet table partitioned by month and read it back."""
     store = _store(spark, root, "ticks-by-month")
     store.write("ticks_by_month", month_layout(TK.stored_ticks(raw_ticks(spark, folder)), NOW), partition_by=["month"])
-    return read_month_table(spark, store.current_folder("ticks_by_month"))
+    return read_month_table(spark, store.folders("ticks_by_month")[0])
 
 
 # --- running-totals cache ---------------------------------------------------
@@ -116,20 +120,51 @@ def dirty_positions(spark: SparkSession, folder: str) -> DataFrame:
     return C.dirty_positions(late, w)
 
 
-def repair_late_trades(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Repair a totals cache and each granularity's index after late trades arrive."""
+def _repaired(spark: SparkSession, folder: str, root: str | None) -> TableStore:
+    """Totals cache and timeline indexes of the earlier trades, repaired after the late ones.
+
+    Only the slices that hold positions with late trades are rewritten.  A
+    table's repair becomes visible at once, so a failed one leaves the old table.
+    """
     old, everything = _old_and_all_trades(spark, folder)
-    store = _store(spark, root, "repair")
-    store.write("totals", C.full_totals(old))
     late = everything.where(F.col("received_at") >= ts_literal(ARRIVAL_CUT)).drop("received_at")
-    all_trades = everything.drop("received_at")
+    trades = everything.drop("received_at")
     ticks = raw_ticks(spark, folder)  # buckets fold tick validation and dedup in
+    store = _store(spark, root, "repair")
+    if not store.exists("totals"):
+        store.write("totals", C.full_totals(old), split_by=POSITION)
+    upto = C.watermark(store.read("totals"))
+    if upto is not None:
+        dirty = late.where(F.col("timestamp") <= ts_literal(upto))
+        store.update("totals", dirty, lambda cache: C.repair_totals(cache, trades, dirty, upto))
     for g in configured(spark, folder):
-        store.write(f"timeline_{g.suffix}", C.timeline_index(old, ticks, g, NOW))
-    store.replace("totals", lambda cache: C.repair_totals(cache, all_trades, late))
-    for g in configured(spark, folder):
-        store.replace(f"timeline_{g.suffix}", lambda index, g=g: C.repair_timeline(index, all_trades, ticks, g, late))
-    return store.read("totals").select(*C.TOTALS_COLUMNS)
+        name = f"timeline_{g.suffix}"
+        if not store.exists(name):
+            store.write(name, C.timeline_index(old, ticks, g, NOW), split_by=POSITION)
+        upto = C.watermark(store.read(name))
+        if upto is not None:
+            dirty = late.where(F.col("timestamp") <= ts_literal(upto))
+            store.update(name, dirty, lambda index, g=g, dirty=dirty, upto=upto: C.repair_timeline(index, trades, ticks, g, dirty, upto, NOW))
+    return store
+
+
+def _indexes(store: TableStore, granularities) -> DataFrame:
+    """The stored timeline indexes of all granularities in one table."""
+    parts = [store.read(f"timeline_{g.suffix}") for g in granularities]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def repair_late_trades(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Repair the totals cache and each granularity's index after late trades; returns the totals."""
+    return _repaired(spark, folder, root).read("totals").select(*C.TOTALS_COLUMNS)
+
+
+def repair_timelines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Repair the totals cache and each granularity's index after late trades; returns the indexes."""
+    return _indexes(_repaired(spark, folder, root), configured(spark, folder))
 
 
 def trim_caches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -190,11 +225,7 @@ def refresh_timelines(spark: SparkSession, folder: str, root: str | None = None)
     store = _store(spark, root, "refresh-timelines")
     gs = configured(spark, folder)
     _refresh_indexes(store, trades, ticks, gs)
-    out = None
-    for g in gs:
-        part = store.read(f"timeline_{g.suffix}")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return _indexes(store, gs)
 
 
 def refresh_all(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -228,7 +259,39 @@ def cached_position_metrics_15min(spark: SparkSession, folder: str, root: str |
     store.write("totals", C.full_totals(trades))
     store.write("timeline_15min", C.trim_to_fraction(C.timeline_index(trades, ticks, g, NOW), 0.5))
     index = store.read("timeline_15min").drop("granularity")
-    return C.metrics_through_index(index, ticks, trades, g, NOW, store.read("totals"))
+    return C.metrics_through_index(index, ticks, trades, g, NOW, store.read("totals")).drop("is_cached")
+
+
+def cache_cut_equivalence(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Position and portfolio timelines read through caches that end at 25, 50 and 75% of their time range.
+
+    The amounts don't depend on the cut; ``is_cached`` tells which position rows the cut caches still held.
+    """
+    trades = LG.stored_trades(raw_trades(spark, folder))
+    ticks = raw_ticks(spark, folder)
+    store = _store(spark, root, "cache-cuts")
+    refresh_all(spark, folder, store.root)
+    first, last = ticks.where(TK.is_valid_tick()).agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    out = None
+    for g in configured(spark, folder):
+        for fraction in (0.25, 0.5, 0.75) if last is not None else ():
+            start = first if g.retention is None else max(first, last - g.retention * 1_000_000)
+            kept = F.unix_micros("timestamp") <= start + int(fraction * (last - start))
+            cut = f"{g.suffix}_{int(fraction * 100)}"
+            store.write(f"totals_{cut}", store.read("totals").where(kept))
+            store.write(f"timeline_{cut}", store.read(f"timeline_{g.suffix}").where(kept))
+            positions = C.metrics_through_index(store.read(f"timeline_{cut}"), ticks, trades, g, NOW, store.read(f"totals_{cut}"))
+            store.write(f"positions_{cut}", positions)
+            positions = store.read(f"positions_{cut}")
+            portfolios = portfolio_timeline(positions.drop("is_cached")).select(
+                "user_id", F.lit("portfolio").alias("scope"), "timestamp", F.lit(None).cast("boolean").alias("is_cached"), *PORTFOLIO_VALUES
+            )
+            both = positions.select("user_id", F.col("product_id").alias("scope"), "timestamp", "is_cached", *PORTFOLIO_VALUES)
+            part = both.unionByName(portfolios).select(F.lit(fraction).alias("fraction"), F.lit(g.suffix).alias("granularity"), "*")
+            out = part if out is None else out.unionByName(part)
+    if out is None:
+        raise ValueError(f"no valid tick in {folder}: there is no time range to cut")
+    return out
 
 
 # --- price bucket caches ----------------------------------------------------
@@ -239,20 +302,28 @@ def _month_before(t: dt.datetime) -> dt.datetime:
 
 
 def refresh_price_buckets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Recompute stored buckets whose windows lie inside [now - 1 month, now - 1 minute]."""
-    raw = raw_ticks(spark, folder)
-    old_ticks, all_ticks = _arrived_before(raw, ARRIVAL_CUT), raw  # buckets fold tick dedup in
+    """Recompute stored buckets whose windows lie inside [now - 1 month, now - 1 minute].
+
+    The tables are split by product and day, and only slices with changed
+    buckets are rewritten; ``dirty_products`` names the products whose prices changed.
+    """
+    raw = raw_ticks(spark, folder)  # buckets fold tick dedup in
     store = _store(spark, root, "refresh-buckets")
     start, end = _month_before(NOW), NOW - dt.timedelta(minutes=1)
     out = None
     for g in configured(spark, folder):
-        name = f"buckets_{g.suffix}"
-        store.write(name, price_buckets(old_ticks, g))
-        before = store.read(name)
-        store.write(name, C.refresh_bucket_range(before, all_ticks, g, start, end))
-        after = store.read(name)
-        store.append("dirty_products", C.changed_buckets(before, after).select(F.lit(g.suffix).alias("granularity"), "product_id").distinct())
-        part = after.select(F.lit(g.suffix).alias("granularity"), "product_id", "timestamp", "price")
+        name, width = f"buckets_{g.suffix}", dt.timedelta(seconds=g.width)
+        if not store.exists(name):
+            old = price_buckets(_arrived_before(raw, ARRIVAL_CUT), g)
+            store.write(name, old.withColumn("day", F.to_date("timestamp")), split_by=["product_id", "day"])
+        fresh = buckets_in_range(raw, g, start + width, end + dt.timedelta(microseconds=1))
+        store.write(f"changed_{g.suffix}", C.changed_buckets(store.read(name), fresh).withColumn("day", F.to_date("timestamp")))
+        changed = store.read(f"changed_{g.suffix}")
+        store.update(name, changed, lambda stored, changed=changed: stored.join(changed, ["product_id", "timestamp"], "left_anti").unionByName(
+            changed.select("product_id", "timestamp", F.col("new_price").alias("price"), "day")
+        ))
+        append_missing(store, "dirty_products", changed.select(F.lit(g.suffix).alias("granularity"), "product_id"))
+        part = store.read(name).select(F.lit(g.suffix).alias("granularity"), "product_id", "timestamp", "price")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -268,3 +339,69 @@ def late_tick_buckets(spark: SparkSession, folder: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# --- names, requests and historic files -------------------------------------
+
+def _directories(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "user_directory"), read_table(spark, folder, "product_directory")
+
+
+def named_lookup(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Resolve user and product names of trade requests to ids; new names get new ids and join the stored directories."""
+    return add_new_names(_store(spark, root, "names"), *_directories(spark, folder), read_table(spark, folder, "trade_requests"))
+
+
+def trade_autofill(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Complete name-based trade requests at the market price of their time and append the complete ones to the ledger."""
+    store = _store(spark, root, "requests")
+    ticks = TK.stored_ticks(raw_ticks(spark, folder))
+    store.write("completed", complete_requests(read_table(spark, folder, "trade_requests"), *_directories(spark, folder), ticks))
+    append_trades(store, booked_trades(store.read("completed")))
+    return store.read("completed")
+
+
+def book_trade_requests(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Book trades entered by name, unseen names included, and value the positions they touch.
+
+    ``unbooked`` keeps the requests that couldn't be completed, with their status.
+    """
+    store = _store(spark, root, "booking")
+    requests = read_table(spark, folder, "trade_requests")
+    add_new_names(store, *_directories(spark, folder), requests)
+    users, products = store.read("user_directory"), store.read("product_directory")
+    ticks = TK.stored_ticks(raw_ticks(spark, folder))
+    store.write("completed", complete_requests(requests, users, products, ticks))
+    completed = store.read("completed")
+    store.write("unbooked", completed.where(F.col("status") != "ok"))
+    ingest_trades(store, raw_trades(spark, folder))
+    append_trades(store, booked_trades(completed))
+    booked = completed.where(F.col("status") == "ok").groupBy(*POSITION).agg(F.count(F.lit(1)).alias("booked"))
+    return (
+        TL.position_latest(ticks, stored_trade_rows(store).join(booked, POSITION, "left_semi"))
+        .join(booked, POSITION)
+        .join(users.withColumnRenamed("name", "user_name"), "user_id")
+        .join(products.withColumnRenamed("name", "product_name"), "product_id")
+        .select("user_name", "product_name", "booked", "units", "net_investment", "price", "market_value")
+    )
+
+
+def backfill_portfolios(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load historic tick and trade files beside the live feeds and value every user's portfolio daily over both.
+
+    A stored tick wins over a file's; each trade line is a trade of its own.
+    Invalid lines are kept with file and line number.
+    """
+    store = _store(spark, root, "backfill")
+    ingest_ticks(store, raw_ticks(spark, folder))
+    ingest_trades(store, raw_trades(spark, folder))
+    tick_lines, trade_lines = raw_lines(spark, folder, "tick_lines"), raw_lines(spark, folder, "cashflow_lines")
+    append_missing(store, "rejected_tick_lines", tsv.rejected_lines(tsv.parse_tick_lines(tick_lines)))
+    append_missing(store, "rejected_trade_lines", tsv.rejected_lines(tsv.parse_cashflow_lines(trade_lines)))
+    append_ticks(store, tsv.load_tick_lines(tick_lines))
+    append_trades(store, tsv.load_cashflow_lines(trade_lines))
+    gs = configured(spark, folder)
+    buckets = _store_buckets(store, store.read("ticks").drop("received_at"), gs)
+    daily = next(g for g in gs if g.suffix == "1d")
+    states = TL.position_states(stored_trade_rows(store), daily)
+    return portfolio_timeline(with_position_metrics(TL.valued_positions(states, buckets["1d"])))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.ids import derived_uuid
+from tidemark.sources.store import TableStore
 
 
 def resolve_names(names: DataFrame, directory: DataFrame, kind: str, id_column: str) -> DataFrame:
@@ -32,6 +33,21 @@ def named_lookup(requests: DataFrame, users: DataFrame, products: DataFrame) ->
     return u.unionByName(p)
 
 
+def add_new_names(store: TableStore, users: DataFrame, products: DataFrame, requests: DataFrame) -> DataFrame:
+    """Resolve the requests' names against the stored directories and append the names they lack.
+
+    The directories start as ``users`` and ``products``.  Returns the lookup as it
+    was before the append, so ``is_new`` marks the names that this call added.
+    """
+    for name, table in (("user_directory", users), ("product_directory", products)):
+        if not store.exists(name):
+            store.write(name, table)
+    found = named_lookup(requests, store.read("user_directory"), store.read("product_directory"))
+    store.append("user_directory", new_directory_entries(found, "user", "user_id"))
+    store.append("product_directory", new_directory_entries(found, "product", "product_id"))
+    return found
+
+
 def new_directory_entries(lookup: DataFrame, kind: str, id_column: str) -> DataFrame:
     """Rows to append to a directory: the names the lookup had to create."""
     return lookup.where((F.col("kind") == kind) & F.col("is_new")).select(F.col("id").alias(id_column), "name")

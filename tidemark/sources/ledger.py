@@ -2,9 +2,10 @@
 
 Rows sharing a non-null ``id`` are one trade; the earliest-received copy wins
 (then the lowest execution price) and later copies are rejected.  Each row
-without an id is its own trade and gets an id derived from its content and
-its occurrence number among identical rows, so a retry or rerun assigns the
-same ids again.
+without an id is its own trade.  Its id comes from the file and row it was read
+from (``source_row``), so twins stay two trades however the rows are cut into
+batches, and a retry assigns the same ids again.  Messages without that column get
+ids from their content and their number among identical rows of the batch.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.ids import derived_uuid
-from tidemark.types import LEDGER_COLUMNS
+from tidemark.types import LEDGER_COLUMNS, SOURCE_ROW
 
 _CONTENT = ["user_id", "product_id", "timestamp", "units_delta", "execution_price", "user_money", "received_at"]
 
@@ -28,7 +29,9 @@ def quarantined_trades(raw: DataFrame) -> DataFrame:
 
 
 def _with_generated_ids(rows: DataFrame) -> DataFrame:
-    """Ids for id-less rows: identical rows are numbered so each stays its own trade."""
+    """Ids for id-less rows, so that each stays its own trade."""
+    if SOURCE_ROW in rows.columns:
+        return rows.withColumn("id", derived_uuid(F.lit("trade"), F.col(SOURCE_ROW)))
     w = Window.partitionBy(*_CONTENT).orderBy(F.lit(1))
     return rows.withColumn(
         "id", derived_uuid(F.lit("trade"), *[F.col(c) for c in _CONTENT], F.row_number().over(w))
@@ -64,18 +67,12 @@ def stored_trades(raw: DataFrame, keep_arrival: bool = False) -> DataFrame:
     return out.select(*cols)
 
 
-def rejected_replays(raw: DataFrame) -> DataFrame:
-    """Valid copies of an id that lost to an earlier copy."""
-    w = Window.partitionBy("id").orderBy(
-        "received_at", F.col("execution_price").asc_nulls_last(), "user_id", "product_id", "timestamp",
-        F.col("units_delta").asc_nulls_last(), F.col("user_money").asc_nulls_last(),
-    )
-    return (
-        raw.where(is_valid_trade() & F.col("id").isNotNull())
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") > 1)
-        .drop("_rank")
-    )
+def rejected_replays(raw: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Distinct valid messages that reuse an id of ``ledger``: other values than the stored trade's, or a copy in the same batch."""
+    stored = ledger.select("id", F.struct(*_CONTENT).alias("_stored"))
+    offered = raw.where(is_valid_trade() & F.col("id").isNotNull()).groupBy("id", *_CONTENT).agg(F.count(F.lit(1)).alias("_copies"))
+    loses = (F.col("_copies") > 1) | ~F.struct(*_CONTENT).eqNullSafe(F.col("_stored"))
+    return offered.join(stored, "id").where(loses).select("id", *_CONTENT)
 
 
 def new_trades(batch: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -1,100 +1,157 @@
-"""Stored tables with atomic replacement, using only Spark reads and writes.
-
-Each table lives in ``<root>/<name>/``.  A full rewrite goes to a new version
-folder ``v<N>-<suffix>``; it becomes current only after a row naming it is
-appended to the small ``_versions`` table, so a failed or interrupted job leaves the previous
-version in place and readers never see a half-written table.  A job never
-overwrites a folder it is reading.  Appends add files to the current version
-through Spark's job commit, which is also all-or-nothing.  One writer per
-store is assumed; it remembers the versions it has seen.
+"""Stored tables with atomic changes, using only Spark reads and writes.
+
+Each table lives in ``<root>/<name>/``.  Every write, append and partial
+replacement goes to a folder of its own; a row appended to the small
+``_versions`` table then lists the folders that make up the table from there on.
+A failed or interrupted job leaves no such row, so readers never see part of
+its output, and no job overwrites a folder that it or another one reads.
+Superseded folders stay for readers that still use them.
+
+A table may be split by a key: its rows are dealt into slices by a hash of that
+key, and ``update`` rewrites only the slices that hold given keys.  There are as
+many slices as the session has shuffle partitions when the table is first written.
+One writer per store is assumed; it remembers the versions it has seen.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import re
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_SLICE = "slice_no"
+_VERSIONS_DDL = "version int, columns string, split_by array<string>, slices int, paths array<string>"
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         # Current version per table, as this (single) writer last saw it.
-        self._known: dict[str, object] = {}
+        self._known: dict[str, Row] = {}
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _current(self, name: str):
-        if name in self._known:
-            return self._known[name]
-        try:
-            row = (
-                self.spark.read.parquet(f"{self._path(name)}/_versions")
-                .agg(F.max(F.struct("version", "folder")).alias("v"))
-                .first()
-            )
-        except AnalysisException:
-            return None
-        cur = None if row is None or row.v is None else row.v
-        self._known[name] = cur
-        return cur
+    def _current(self, name: str) -> Row | None:
+        if name not in self._known:
+            try:
+                versions = self.spark.read.schema(_VERSIONS_DDL).parquet(f"{self._path(name)}/_versions")
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                return None
+            row = versions.agg(F.max_by(F.struct(*versions.columns), "version").alias("v")).first().v
+            if row is None:
+                return None
+            self._known[name] = row
+        return self._known[name]
 
     def current_version(self, name: str) -> int | None:
-        cur = self._current(name)
-        return None if cur is None else cur.version
+        current = self._current(name)
+        return None if current is None else current.version
 
-    def current_folder(self, name: str) -> str | None:
-        cur = self._current(name)
-        return None if cur is None else f"{self._path(name)}/{cur.folder}"
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up the table now."""
+        current = self._current(name)
+        return [] if current is None else [f"{self._path(name)}/{p}" for p in current.paths]
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
+        return self._current(name) is not None
+
+    def _frame(self, name: str, columns: StructType, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], columns)
+        return self.spark.read.schema(columns).parquet(*[f"{self._path(name)}/{p}" for p in paths])
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The current version, or an empty frame of ``schema`` when none exists."""
-        folder = self.current_folder(name)
-        if folder is None:
+        current = self._current(name)
+        if current is None:
             if schema is None:
                 raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(folder)
+        return self._frame(name, StructType.fromDDL(current.columns), current.paths)
+
+    def _save(self, name: str, df: DataFrame, split_by: Sequence[str], slices: int, partition_by: Sequence[str] = ()) -> list[str]:
+        """Write ``df`` to a new folder; returns the paths to list, one per slice of a split table."""
+        folder = uuid.uuid4().hex
+        place = f"{self._path(name)}/{folder}"
+        if not split_by:
+            df.write.option("compression", "zstd").partitionBy(*partition_by).parquet(place)
+            return [folder]
+        # Adaptive execution cuts large slices into several tasks and files.
+        dealt = df.withColumn(_SLICE, _slice_of(split_by, slices)).hint("rebalance", _SLICE)
+        dealt.write.option("compression", "zstd").partitionBy(_SLICE).parquet(place)
+        files = self.spark.read.schema(df.schema).parquet(place).inputFiles()
+        found = {int(m.group(1)) for f in files if (m := re.search(rf"/{_SLICE}=(\d+)/", f))}
+        return [f"{folder}/{_SLICE}={number}" for number in sorted(found)]
+
+    def _commit(self, name: str, columns: str, split_by: Sequence[str], slices: int, paths: list[str]) -> int:
+        version = (self.current_version(name) or 0) + 1
+        row = (version, columns, list(split_by), slices, paths)
+        self.spark.createDataFrame([row], _VERSIONS_DDL).coalesce(1).write.mode("append").parquet(f"{self._path(name)}/_versions")
+        self._known.pop(name, None)
+        return version
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as a new version and make it current; returns the version.
+    def write(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), split_by: Sequence[str] = ()
+    ) -> int:
+        """Write ``df`` as the whole table; returns the version.
 
-        Each attempt writes to its own folder, so the leftovers of a failed
-        attempt never block or mix with a later one.
+        ``partition_by`` lays the files out in folders by value; ``split_by``
+        names the key that ``update`` can replace rows by.  A table keeps the
+        split of its first write.
         """
-        v = (self.current_version(name) or 0) + 1
-        folder = f"v{v}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists").option("compression", "zstd")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self._path(name)}/{folder}")
-        self.spark.createDataFrame(
-            [(v, folder, dt.datetime.now(dt.timezone.utc))], "version int, folder string, committed_at timestamp"
-        ).coalesce(1).write.mode("append").parquet(f"{self._path(name)}/_versions")
-        self._known.pop(name, None)
-        return v
+        current = self._current(name)
+        if current is not None and not split_by:
+            split_by, slices = current.split_by, current.slices
+        else:
+            slices = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._commit(name, _ddl(df), split_by, slices, self._save(name, df, split_by, slices, partition_by))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to the current version (creating version 1 if needed)."""
-        folder = self.current_folder(name)
-        if folder is None:
+        """Add rows to the table (creating it if needed); they become visible all at once."""
+        current = self._current(name)
+        if current is None:
             self.write(name, df)
             return
-        df.write.mode("append").parquet(folder)
+        rows = df.select(*StructType.fromDDL(current.columns).fieldNames())
+        added = self._save(name, rows, current.split_by, current.slices)
+        self._commit(name, current.columns, current.split_by, current.slices, [*current.paths, *added])
+
+    def replace(self, name: str, build: Callable[[DataFrame], DataFrame]) -> int:
+        """Make ``build(current table)`` the next version."""
+        return self.write(name, build(self.read(name)))
 
-    def replace(self, name: str, build) -> int:
-        """Materialise ``build(current)`` as the next version.
+    def update(self, name: str, keys: DataFrame, build: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace only the slices that hold ``keys``; the files of all others stay as they are.
 
-        ``build`` receives the current table and returns the new one; the
-        result is fully written before it becomes current.
+        ``build`` gets the rows of those slices and returns what they hold from
+        now on.  It may add rows of the given keys only.
         """
-        return self.write(name, build(self.read(name)))
+        current = self._current(name)
+        if not current.split_by:
+            raise ValueError(f"table {name!r} is not split by a key")
+        touched = {r[0] for r in keys.select(_slice_of(current.split_by, current.slices)).distinct().collect()}
+        if not touched:
+            return
+        old = [p for p in current.paths if int(p.rsplit("=", 1)[1]) in touched]
+        columns = StructType.fromDDL(current.columns)
+        rows = build(self._frame(name, columns, old)).select(*columns.fieldNames())
+        added = self._save(name, rows, current.split_by, current.slices)
+        kept = [p for p in current.paths if p not in set(old)]
+        self._commit(name, current.columns, current.split_by, current.slices, [*kept, *added])
+
+
+def _slice_of(split_by: Sequence[str], slices: int) -> F.Column:
+    return F.pmod(F.xxhash64(*split_by), F.lit(slices)).cast("int")
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import ensure_utc
-from tidemark.types import LEDGER_SCHEMA, LINE_SCHEMA, TICK_SCHEMA
+from tidemark.types import LEDGER_SCHEMA, LINE_SCHEMA, SOURCE_ROW, TICK_SCHEMA
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,9 +24,15 @@ def raw_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return _conform(read_table(spark, folder, "price_update"), TICK_SCHEMA)
 
 
+def source_row() -> F.Column:
+    """File and row number of a row read from Parquet, in a batch or a stream."""
+    return F.concat_ws("#", "_metadata.file_path", F.col("_metadata.row_index").cast("string")).alias(SOURCE_ROW)
+
+
 def raw_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Trade messages: id, user_id, product_id, timestamp, three amounts, received_at."""
-    return _conform(read_table(spark, folder, "cashflow"), LEDGER_SCHEMA)
+    """Trade messages: id, user_id, product_id, timestamp, three amounts, received_at, source_row."""
+    rows = read_table(spark, folder, "cashflow")
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields], source_row())
 
 
 def raw_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tidemark.sources import ticks as TK
 from tidemark.sources.ingest import ingest_ticks, ingest_trades, stored_trade_rows
 from tidemark.sources.store import TableStore
 from tidemark.streaming.common import run_batches
-from tidemark.types import LEDGER_SCHEMA, POSITION, POSITION_COLUMNS, TOTALS
+from tidemark.types import LEDGER_SCHEMA, POSITION, POSITION_COLUMNS, SOURCE_ROW, TOTALS
 
 TOTALS_DDL = (
     "user_id string, product_id string, timestamp timestamp, buy_units decimal(20,6), sell_units decimal(20,6), "
@@ -27,24 +29,31 @@ TOTALS_DDL = (
 )
 
 
-def repair_handler(store: TableStore, ticks: DataFrame | None = None, granularities: tuple[Granularity, ...] = ()):
+def repair_handler(
+    store: TableStore, ticks: DataFrame | None = None, granularities: tuple[Granularity, ...] = (), now: dt.datetime | None = None
+):
     """Append the batch to the ledger, then bring the totals of every touched position up to date.
 
     Touched positions are recomputed from the earliest trade time of the
-    batch, whether or not its trades were new, so a replay is harmless.
-    With ``ticks`` and ``granularities``, stored timeline indexes
-    (``timeline_<suffix>``) are repaired the same way.
+    batch, whether or not its trades were new, so a replay is harmless.  Only
+    the slices that hold them are rewritten.  With ``ticks``, ``granularities``
+    and ``now``, the timeline indexes (``timeline_<suffix>``) are built with
+    the first batch and repaired the same way with each later one.
     """
+    newest = {g.suffix: C.newest_bucket(ticks, g) for g in granularities}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_trades(store, batch)
         touched = LG.stored_trades(batch)
         trades = stored_trade_rows(store)
-        store.replace("totals", lambda cache: C.bring_totals_up_to_date(cache, trades, touched))
+        store.update("totals", touched, lambda cache: C.bring_totals_up_to_date(cache, trades, touched))
         for g in granularities:
-            name = f"timeline_{g.suffix}"
-            if store.exists(name):
-                store.replace(name, lambda index, g=g: C.repair_timeline(index, trades, ticks, g, touched))
+            name, end = f"timeline_{g.suffix}", newest[g.suffix]
+            if not store.exists(name):
+                store.write(name, C.timeline_index(trades, ticks, g, now), split_by=POSITION)
+            elif end is not None:
+                upto = end - dt.timedelta(microseconds=1)
+                store.update(name, touched, lambda index, g=g, upto=upto: C.repair_timeline(index, trades, ticks, g, touched, upto, now))
 
     return handle
 
@@ -52,7 +61,7 @@ def repair_handler(store: TableStore, ticks: DataFrame | None = None, granularit
 def start_cashflow_repair(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True, **kw):
     """Keep the ledger and its running-totals cache correct as trades stream in out of order."""
     if not store.exists("totals"):
-        store.write("totals", store.spark.createDataFrame([], TOTALS_DDL))
+        store.write("totals", store.spark.createDataFrame([], TOTALS_DDL), split_by=POSITION)
     return run_batches(stream, store, "ledger", repair_handler(store, **kw), checkpoint, available_now)
 
 
@@ -63,10 +72,11 @@ MESSAGE_COLUMNS = [
 
 
 def as_messages(trades: DataFrame | None = None, ticks: DataFrame | None = None) -> DataFrame:
-    """Union trade and tick streams into one stream of tagged messages."""
+    """Union trade and tick streams into one stream of tagged messages; trades keep their ``source_row`` if they have one."""
     parts = []
+    source = [SOURCE_ROW] if trades is not None and SOURCE_ROW in trades.columns else []
     if trades is not None:
-        parts.append(trades.select(F.lit("trade").alias("kind"), *LEDGER_SCHEMA.fieldNames(), F.lit(None).cast("decimal(20,6)").alias("price")))
+        parts.append(trades.select(F.lit("trade").alias("kind"), *LEDGER_SCHEMA.fieldNames(), F.lit(None).cast("decimal(20,6)").alias("price"), *source))
     if ticks is not None:
         parts.append(
             ticks.select(
@@ -78,12 +88,13 @@ def as_messages(trades: DataFrame | None = None, ticks: DataFrame | None = None)
                 *[F.lit(None).cast("decimal(20,6)").alias(c) for c in ("units_delta", "execution_price", "user_money")],
                 "price",
                 "received_at",
+                *[F.lit(None).cast("string").alias(c) for c in source],
             )
         )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*MESSAGE_COLUMNS)
+    return out.select(*MESSAGE_COLUMNS, *source)
 
 
 _SUMS_DDL = (
@@ -114,13 +125,14 @@ def latest_handler(store: TableStore):
     """Fold a batch of trades and ticks into per-position sums and per-product latest prices,
     then rewrite the latest valuation of every touched position.
 
-    Work per batch grows with the batch and the number of positions, never
-    with the ledger's history.  Sums record the last batch they include, so
+    The ledger is read to tell new trades from replays; valuations come from
+    the sums alone.  Sums record the last batch they include, so
     a replayed batch is not added twice; latest prices merge by newest tick,
     which is naturally repeat-safe.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        trades_in = batch.where(F.col("kind") == "trade").select(*LEDGER_SCHEMA.fieldNames())
+        source = [c for c in batch.columns if c == SOURCE_ROW]
+        trades_in = batch.where(F.col("kind") == "trade").select(*LEDGER_SCHEMA.fieldNames(), *source)
         ticks_in = batch.where(F.col("kind") == "tick").select("product_id", "timestamp", "price", "received_at")
         new_trades = LG.new_trades(trades_in, store.read("ledger", LEDGER_SCHEMA))
         sums = store.read("position_sums", _SUMS_DDL)
@@ -161,5 +173,3 @@ _LATEST_DDL = ", ".join(
 def start_latest_positions(messages: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True):
     """Keep every position's current valuation up to date as trades and ticks stream in."""
     return run_batches(messages, store, "latest", latest_handler(store), checkpoint, available_now)
-
-

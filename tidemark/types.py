@@ -73,6 +73,9 @@ LEDGER_SCHEMA = StructType(
     ]
 )
 
+# Optional column of raw trade messages: where each one was read from.
+SOURCE_ROW = "source_row"
+
 LEDGER_COLUMNS = [
     "id",
     "user_id",
