@@ -33,7 +33,7 @@ from tidemark.sources.ingest import append_missing, append_ticks, append_trades,
 from tidemark.sources.month_table import month_layout, read_month_table
 from tidemark.sources.store import TableStore
 from tidemark.sources.tables import raw_lines, raw_ticks, raw_trades, read_table
-from tidemark.types import LEDGER_COLUMNS, PORTFOLIO_VALUES, POSITION
+from tidemark.types import LEDGER_COLUMNS, POSITION
 
 
 def _store(spark: SparkSession, root: str | None, purpose: str) -> TableStore:
@@ -262,38 +262,6 @@ def cached_position_metrics_15min(spark: SparkSession, folder: str, root: str |
     return C.metrics_through_index(index, ticks, trades, g, NOW, store.read("totals")).drop("is_cached")
 
 
-def cache_cut_equivalence(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Position and portfolio timelines read through caches that end at 25, 50 and 75% of their time range.
-
-    The amounts don't depend on the cut; ``is_cached`` tells which position rows the cut caches still held.
-    """
-    trades = LG.stored_trades(raw_trades(spark, folder))
-    ticks = raw_ticks(spark, folder)
-    store = _store(spark, root, "cache-cuts")
-    refresh_all(spark, folder, store.root)
-    first, last = ticks.where(TK.is_valid_tick()).agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
-    out = None
-    for g in configured(spark, folder):
-        for fraction in (0.25, 0.5, 0.75) if last is not None else ():
-            start = first if g.retention is None else max(first, last - g.retention * 1_000_000)
-            kept = F.unix_micros("timestamp") <= start + int(fraction * (last - start))
-            cut = f"{g.suffix}_{int(fraction * 100)}"
-            store.write(f"totals_{cut}", store.read("totals").where(kept))
-            store.write(f"timeline_{cut}", store.read(f"timeline_{g.suffix}").where(kept))
-            positions = C.metrics_through_index(store.read(f"timeline_{cut}"), ticks, trades, g, NOW, store.read(f"totals_{cut}"))
-            store.write(f"positions_{cut}", positions)
-            positions = store.read(f"positions_{cut}")
-            portfolios = portfolio_timeline(positions.drop("is_cached")).select(
-                "user_id", F.lit("portfolio").alias("scope"), "timestamp", F.lit(None).cast("boolean").alias("is_cached"), *PORTFOLIO_VALUES
-            )
-            both = positions.select("user_id", F.col("product_id").alias("scope"), "timestamp", "is_cached", *PORTFOLIO_VALUES)
-            part = both.unionByName(portfolios).select(F.lit(fraction).alias("fraction"), F.lit(g.suffix).alias("granularity"), "*")
-            out = part if out is None else out.unionByName(part)
-    if out is None:
-        raise ValueError(f"no valid tick in {folder}: there is no time range to cut")
-    return out
-
-
 # --- price bucket caches ----------------------------------------------------
 
 def _month_before(t: dt.datetime) -> dt.datetime:
