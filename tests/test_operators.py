@@ -100,9 +100,10 @@ def test_exact_percentiles_match_brute_force(spark):
     rnd = random.Random(11)
     times = [at("00:00") + dt.timedelta(minutes=rnd.randrange(0, 5000)) for _ in range(501)]
     times += times[:50]  # repeated values count each time
+    times += [at("12:00") + dt.timedelta(microseconds=rnd.randrange(0, 2000)) for _ in range(200)]  # many within one second
     df = spark.createDataFrame([(t,) for t in times], "timestamp timestamp")
     fractions = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
-    got = {r.fraction: r.cutoff for r in exact_cutoffs(df, "timestamp", fractions, bin_micros=3_600_000_000).collect()}
+    got = {r.fraction: r.cutoff for r in exact_cutoffs(df, "timestamp", fractions).collect()}
     s = sorted(t.replace(tzinfo=None) for t in times)
     n = len(s)
     import math
@@ -154,3 +155,19 @@ def test_rolled_up_buckets_equal_buckets_from_ticks(spark):
     rolled = PR.buckets_by_granularity(ticks, gs)
     for g in gs:
         assert sorted(map(tuple, rolled[g.suffix].collect())) == sorted(map(tuple, PR.price_buckets(ticks, g).collect())), g.suffix
+
+
+def test_late_messages_create_and_change_buckets_of_every_width(spark):
+    late = at("23:00")
+    messages = tick_frame(spark, [
+        ("tin", at("10:02"), 1), ("tin", at("10:10"), 2), ("tin", at("10:12"), 3, late),  # a newer tick comes late
+        ("tin", at("11:01"), 4), ("tin", at("11:01"), 9, late),  # a late resend doesn't replace the first price
+        ("tin", at("11:20"), 4, late),  # a bucket of its own, and the hour's price stays 4
+        ("oak", at("10:00"), 5, late),
+    ])
+    found = PR.late_changes(messages, (granularity("15min"), granularity("1h")), at("20:00"))
+    rows = {(r.granularity, r.product_id, r.timestamp.strftime("%H:%M"), r.old_price, r.new_price) for r in found.collect()}
+    assert rows == {
+        ("15min", "tin", "10:15", 2, 3), ("1h", "tin", "11:00", 2, 3), ("15min", "tin", "11:30", None, 4),
+        ("15min", "oak", "10:15", None, 5), ("1h", "oak", "11:00", None, 5),
+    }

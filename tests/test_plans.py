@@ -55,3 +55,13 @@ def test_user_filter_reaches_the_stored_ledger_scan(spark, data_dir, tmp_path):
 def test_retention_window_reaches_the_tick_scan(spark, data_dir):
     plan = _plan(jobs.position_metrics_15min(spark, os.path.join(data_dir, "sf0.001")))
     assert "GreaterThanOrEqual(timestamp," in plan
+
+
+@pytest.mark.parametrize("name", ["position_metrics_1h", "portfolio_timeline_1h"])
+def test_ticks_are_scanned_once(spark, data_dir, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans show reuse only after they ran
+    try:
+        plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("price_update.parquet") == 1

@@ -41,7 +41,11 @@ def interval_join(
     """
     key, owner = list(key), list(owner)
     lead_w = Window.partitionBy(*owner, *key).orderBy(state_time)
-    bounds = points.groupBy(*key).agg(F.min(point_time).alias("_pmin"), F.max(point_time).alias("_pmax"))
+    pts = points.withColumn("_bin", day_bin(F.col(point_time), bin_micros)).where(F.col("_bin").isNotNull())
+    # Whole rows, not times alone: both uses of the points then need the same columns, and Spark computes them once.
+    whole = F.struct(point_time, *(c for c in points.columns if c != point_time))
+    ends = pts.groupBy(*key).agg(F.min(whole).alias("_first"), F.max(whole).alias("_last"))
+    bounds = ends.select(*key, F.col("_first")[point_time].alias("_pmin"), F.col("_last")[point_time].alias("_pmax"))
     iv = (
         states.withColumn("_valid_to", F.lead(state_time).over(lead_w))
         .join(bounds, key)
@@ -53,7 +57,6 @@ def interval_join(
     first_bin = day_bin(F.greatest(F.col(state_time), F.col("_pmin")), bin_micros)
     last_bin = day_bin(F.least(F.coalesce(F.col("_valid_to"), F.col("_pmax")), F.col("_pmax")), bin_micros)
     iv = iv.withColumn("_bin", F.explode(F.sequence(first_bin, last_bin))).drop("_pmin", "_pmax")
-    pts = points.withColumn("_bin", day_bin(F.col(point_time), bin_micros))
     joined = pts.join(iv, [*key, "_bin"]).where(
         (F.col(state_time) <= F.col(point_time))
         & (F.col("_valid_to").isNull() | (F.col(point_time) < F.col("_valid_to")))

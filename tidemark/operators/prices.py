@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import Granularity
 from tidemark.operators.asof import asof_lookup
+from tidemark.session import computed_once
 from tidemark.types import MONEY
 from tidemark.functions.time import DAY_MICROS, bucket_end, day_bin, from_micros, is_market_open, max_time, micros, ts_literal, utc_weekday
 
@@ -69,6 +72,26 @@ def buckets_in_range(ticks: DataFrame, g: Granularity, after=None, before=None)
     return buckets
 
 
+def late_changes(messages: DataFrame, granularities: Sequence[Granularity], cut: dt.datetime) -> DataFrame:
+    """Buckets that tick messages received at or after ``cut`` create or change: ``granularity, product_id, timestamp, old_price, new_price``.
+
+    One pass over the messages keeps, per bucket of the greatest width that
+    divides all others, the newest tick received before the cut and of all
+    ticks; the buckets of every granularity follow from those.
+    """
+    step = math.gcd(*(g.width_micros for g in granularities))
+    early = F.when(F.col("received_at") < ts_literal(cut), _newest_first_key())
+    fine = (
+        _valid(messages)
+        .groupBy("product_id", bucket_end(F.col("timestamp"), step).alias("_end"))
+        .agg(F.max(early).alias("_old"), F.max(_newest_first_key()).alias("_new"))
+    )
+    ends = F.array(*(F.struct(F.lit(g.suffix).alias("granularity"), bucket_end(F.col("_new._t"), g.width_micros).alias("timestamp")) for g in granularities))
+    buckets = fine.select("product_id", "_old", "_new", F.inline(ends)).groupBy("granularity", "product_id", "timestamp").agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    prices = buckets.select("granularity", "product_id", "timestamp", *((-F.col(f"_{age}._p")).cast(MONEY).alias(f"{age}_price") for age in ("old", "new")))
+    return prices.where(F.col("old_price").isNull() | (F.col("old_price") != F.col("new_price")))
+
+
 def latest_prices(ticks: DataFrame) -> DataFrame:
     """Newest tick of every product (stored ticks or raw messages, as in ``price_buckets``)."""
     rows = _valid(ticks)
@@ -106,8 +129,10 @@ def price_gap_fill(buckets: DataFrame, grid_end: dt.datetime | None = None) -> D
     The grid is the set of bucket times of all products; each product gets a
     row per grid time from its first bucket to the last grid time, with
     ``is_filled`` marking repeated prices.  Products are matched to grid times
-    through a day-bin equi-join, never a cross join.
+    through a day-bin equi-join, never a cross join.  The buckets are computed
+    once and stored, as the plan reads them several times.
     """
+    buckets = computed_once(buckets)
     grid = buckets.select("timestamp").distinct().withColumn("_bin", day_bin(F.col("timestamp")))
     firsts = buckets.groupBy("product_id").agg(F.min("timestamp").alias("_first"))
     if grid_end is not None:

@@ -76,6 +76,13 @@ def valued_positions(states: DataFrame, buckets: DataFrame) -> DataFrame:
     return joined.select(*POSITION, "timestamp", "cashflow_timestamp", *TOTALS, "price")
 
 
+def index_rows(states: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The rows of ``valued_positions`` as a timeline index, which holds no amounts: user_id, product_id, timestamp, cashflow_timestamp."""
+    points = buckets.select("product_id", "timestamp")
+    joined = interval_join(states.select(*POSITION, "state_time", "cashflow_timestamp"), points, ["product_id"], ["user_id"], "state_time", "timestamp")
+    return joined.select(*POSITION, "timestamp", "cashflow_timestamp")
+
+
 def position_timeline(
     ticks: DataFrame,
     trades: DataFrame,
@@ -89,9 +96,7 @@ def position_timeline(
     Optional bounds keep ``after <= timestamp < before``; no retention applies.
     """
     buckets = buckets_in_range(ticks, g, after, before)
-    return valued_positions(position_states(trades, g), buckets).select(
-        *POSITION, "timestamp", "cashflow_timestamp"
-    )
+    return index_rows(position_states(trades, g), buckets)
 
 
 def position_metrics(

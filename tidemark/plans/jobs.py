@@ -297,13 +297,13 @@ def holdings_report(spark: SparkSession, folder: str) -> DataFrame:
 # --- percentiles ------------------------------------------------------------
 
 def percentile_cutoff(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact discrete percentiles of the running-totals timestamps."""
-    return exact_cutoffs(L.cumulative_cashflow(trades(spark, folder)), "timestamp", [0.25, 0.5, 0.75, 1.0])
+    """Exact discrete percentiles of the running-totals timestamps: one for each position and distinct trade time."""
+    return exact_cutoffs(L.same_timestamp_totals(trades(spark, folder)), "timestamp", [0.25, 0.5, 0.75, 1.0])
 
 
 def approx_percentile_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of the running-totals timestamps."""
-    return approx_cutoffs(L.cumulative_cashflow(trades(spark, folder)), "timestamp", [0.25, 0.5, 0.75])
+    return approx_cutoffs(L.same_timestamp_totals(trades(spark, folder)), "timestamp", [0.25, 0.5, 0.75])
 
 
 def realtime_timeline(spark: SparkSession, folder: str) -> DataFrame:

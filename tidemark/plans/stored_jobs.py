@@ -20,7 +20,7 @@ from tidemark.functions.time import ts_literal
 from tidemark.operators import timelines as TL
 from tidemark.operators.metrics import with_position_metrics
 from tidemark.operators.portfolio import portfolio_timeline
-from tidemark.operators.prices import buckets_in_range, price_buckets, rollup_buckets
+from tidemark.operators.prices import buckets_in_range, late_changes, price_buckets, rollup_buckets
 from tidemark.operators.requests import booked_trades, trade_autofill as complete_requests
 from tidemark.plans import caches as C
 from tidemark.plans.jobs import ARRIVAL_CUT, NOW, configured
@@ -91,7 +91,7 @@ def bulk_load_cashflow_files(spark: SparkSession, folder: str, root: str | None
 def write_ticks_by_month(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write stored ticks as a zstd Parquet table partitioned by month and read it back."""
     store = _store(spark, root, "ticks-by-month")
-    store.write("ticks_by_month", month_layout(TK.stored_ticks(raw_ticks(spark, folder)), NOW), partition_by=["month"])
+    store.write("ticks_by_month", month_layout(TK.stored_ticks(raw_ticks(spark, folder))), partition_by=["month"])
     return read_month_table(spark, store.folders("ticks_by_month")[0])
 
 
@@ -298,15 +298,7 @@ def refresh_price_buckets(spark: SparkSession, folder: str, root: str | None = N
 
 def late_tick_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Buckets that late-arriving ticks create or change, per granularity."""
-    raw = raw_ticks(spark, folder)
-    old_ticks, all_ticks = _arrived_before(raw, ARRIVAL_CUT), raw  # buckets fold tick dedup in
-    out = None
-    for g in configured(spark, folder):
-        part = C.changed_buckets(price_buckets(old_ticks, g), price_buckets(all_ticks, g)).select(
-            F.lit(g.suffix).alias("granularity"), "product_id", "timestamp", "old_price", "new_price"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    return late_changes(raw_ticks(spark, folder), configured(spark, folder), ARRIVAL_CUT)
 
 
 # --- names, requests and historic files -------------------------------------

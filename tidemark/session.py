@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tidemark job expects: UTC wall clock, adaptive execution with
 # skew splitting, and ANSI arithmetic so decimal overflow raises instead of
@@ -61,3 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run's stored tables."""
     return f"{checkpoint_root(spark)}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept below the checkpoint root, for plans that read it several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

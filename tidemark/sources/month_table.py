@@ -1,62 +1,23 @@
 """Tick table partitioned by calendar month, laid out for product and time lookups.
 
-Rows are range-partitioned on ``(month, product_id)`` so each file holds a
-contiguous run of products of one month, sorted by product and newest time
-first; Parquet min/max statistics then let a product or time filter skip
-most row groups.  Months that closed more than seven days before ``now`` are
-written as a few large files (compaction); the current month keeps one file
-per range partition so it can still grow by appends.
+Rows are range-partitioned on month, product and time, so each file holds a
+contiguous run of ticks of one month, sorted by product and newest time first;
+Parquet min/max statistics then let a product or time filter skip most row
+groups.  Adaptive execution merges small ranges, so a month has few files, and
+a product with very many ticks is spread over several.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import ts_literal
-
-# Rows per file; bounds file size at any scale.
-MAX_ROWS_PER_FILE = 5_000_000
-
-
-def with_month(ticks: DataFrame) -> DataFrame:
-    return ticks.withColumn("month", F.date_format(F.col("timestamp"), "yyyy-MM"))
-
-
-def month_layout(ticks: DataFrame, now: dt.datetime, files_per_old_month: int = 1) -> DataFrame:
-    """Ticks (product_id, timestamp, price) with ``month``, partitioned and sorted for writing.
 
-    Closed months (ended more than seven days before ``now``) are compacted
-    into ``files_per_old_month`` range partitions each; recent months keep
-    the session's shuffle parallelism.  Within a partition rows are ordered
-    by month, product and newest time first.
-    """
-    rows = with_month(ticks).select("product_id", "timestamp", "price", "month")
-    compact_before = (now - dt.timedelta(days=7)).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
-    month_end = F.add_months(F.to_timestamp(F.concat(F.col("month"), F.lit("-01"))), 1)
-    closed = rows.where(month_end <= ts_literal(compact_before))
-    recent = rows.where(month_end > ts_literal(compact_before))
-    months = closed.select("month").distinct().count()
+def month_layout(ticks: DataFrame) -> DataFrame:
+    """Ticks (product_id, timestamp, price) with ``month``, partitioned and sorted for writing by month."""
+    rows = ticks.select("product_id", "timestamp", "price", F.date_format("timestamp", "yyyy-MM").alias("month"))
     layout = ["month", "product_id", F.col("timestamp").desc()]
-    return (
-        closed.repartitionByRange(max(1, months * files_per_old_month), "month", "product_id")
-        .sortWithinPartitions(*layout)
-        .unionByName(recent.repartitionByRange("month", "product_id").sortWithinPartitions(*layout))
-    )
-
-
-def write_month_table(ticks: DataFrame, path: str, now: dt.datetime, files_per_old_month: int = 1) -> None:
-    """Write ``ticks`` below a new folder ``path``, partitioned by month, zstd Parquet."""
-    (
-        month_layout(ticks, now, files_per_old_month)
-        .write.mode("errorifexists")
-        .option("compression", "zstd")
-        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        .partitionBy("month")
-        .parquet(path)
-    )
+    return rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
 
 
 def read_month_table(spark: SparkSession, path: str) -> DataFrame:
