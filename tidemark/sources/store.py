@@ -115,6 +115,11 @@ class TableStore:
             slices = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return self._commit(name, _ddl(df), split_by, slices, self._save(name, df, split_by, slices, partition_by))
 
+    def create(self, name: str, schema: StructType | str, split_by: Sequence[str]) -> None:
+        """Make an empty table split by a key, unless the table exists."""
+        if not self.exists(name):
+            self.write(name, self.spark.createDataFrame([], schema), split_by=split_by)
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to the table (creating it if needed); they become visible all at once."""
         current = self._current(name)

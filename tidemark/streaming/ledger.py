@@ -60,8 +60,7 @@ def repair_handler(
 
 def start_cashflow_repair(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True, **kw):
     """Keep the ledger and its running-totals cache correct as trades stream in out of order."""
-    if not store.exists("totals"):
-        store.write("totals", store.spark.createDataFrame([], TOTALS_DDL), split_by=POSITION)
+    store.create("totals", TOTALS_DDL, POSITION)
     return run_batches(stream, store, "ledger", repair_handler(store, **kw), checkpoint, available_now)
 
 
@@ -128,27 +127,32 @@ def latest_handler(store: TableStore):
     The ledger is read to tell new trades from replays; valuations come from
     the sums alone.  Sums record the last batch they include, so
     a replayed batch is not added twice; latest prices merge by newest tick,
-    which is naturally repeat-safe.
+    which is naturally repeat-safe.  Only the slices that hold touched positions
+    and products are rewritten.
     """
+    store.create("position_sums", _SUMS_DDL, POSITION)
+    store.create("latest_prices", _PRICES_DDL, ["product_id"])
+    store.create("latest_positions", _LATEST_DDL, POSITION)
+
+    def with_newer(stored: DataFrame, offered: DataFrame) -> DataFrame:
+        """The newest tick of each product; a correction of it doesn't replace the price that came first."""
+        both = stored.withColumn("_stored", F.lit(1)).unionByName(offered.select(*stored.columns, F.lit(0).alias("_stored")))
+        newest = both.groupBy("product_id").agg(F.max_by(F.struct("timestamp", "price"), F.struct("timestamp", "_stored")).alias("_tick"))
+        return newest.select("product_id", "_tick.*")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         source = [c for c in batch.columns if c == SOURCE_ROW]
         trades_in = batch.where(F.col("kind") == "trade").select(*LEDGER_SCHEMA.fieldNames(), *source)
         ticks_in = batch.where(F.col("kind") == "tick").select("product_id", "timestamp", "price", "received_at")
         new_trades = LG.new_trades(trades_in, store.read("ledger", LEDGER_SCHEMA))
-        sums = store.read("position_sums", _SUMS_DDL)
-        done = sums.agg(F.max("last_batch")).first()[0]
+        done = store.read("position_sums").agg(F.max("last_batch")).first()[0]
         if done is None or done < batch_id:
-            store.write("position_sums", _add_batch_sums(sums, new_trades, batch_id))
+            store.update("position_sums", new_trades, lambda sums: _add_batch_sums(sums, new_trades, batch_id))
         ingest_trades(store, trades_in)
         ingest_ticks(store, ticks_in)
         batch_prices = latest_prices(TK.stored_ticks(ticks_in, keep_arrival=True))
-        prices_now = store.read("latest_prices", _PRICES_DDL)
-        # A correction of the newest tick doesn't replace the price that came first.
-        offered = prices_now.withColumn("_stored", F.lit(1)).unionByName(batch_prices.select(*prices_now.columns, F.lit(0).alias("_stored")))
-        newest = offered.groupBy("product_id").agg(F.max_by(F.struct("timestamp", "price"), F.struct("timestamp", "_stored")).alias("_tick"))
-        store.write("latest_prices", newest.select("product_id", "_tick.*").select(*prices_now.columns))
-        sums = store.read("position_sums", _SUMS_DDL)
-        prices = store.read("latest_prices", _PRICES_DDL)
+        store.update("latest_prices", batch_prices, lambda prices: with_newer(prices, batch_prices))
+        sums, prices = store.read("position_sums"), store.read("latest_prices")
         by_trade = LG.stored_trades(trades_in).select(*POSITION)
         by_tick = sums.join(batch_prices.select("product_id"), "product_id", "left_semi").select(*POSITION)
         touched = by_trade.unionByName(by_tick).distinct()
@@ -159,8 +163,8 @@ def latest_handler(store: TableStore):
             totals.join(prices.withColumnRenamed("timestamp", "_price_time"), "product_id")
             .withColumn("timestamp", F.greatest("_totals_time", "_price_time"))
         )
-        current = store.read("latest_positions", _LATEST_DDL)
-        store.write("latest_positions", current.join(touched, POSITION, "left_anti").unionByName(fresh.select(*POSITION_COLUMNS)))
+        fresh = fresh.select(*POSITION_COLUMNS)
+        store.update("latest_positions", touched, lambda current: current.join(touched, POSITION, "left_anti").unionByName(fresh))
 
     return handle
 
