@@ -21,10 +21,6 @@ INTEGER = DecimalType(38, 0)
 _MICRO = Decimal("0.000001")
 
 
-def zero() -> Column:
-    return F.lit(Decimal("0")).cast(MONEY)
-
-
 def exact_product(a: Column, b: Column) -> Column:
     """``a * b`` with no rounding, as decimal(38,12).
 
@@ -95,8 +91,3 @@ def product_money(a: Column, b: Column) -> Column:
 def product_ratio_money(a: Column, b: Column, den: Column) -> Column:
     """``a * b / den`` of any money values, rounded once to six decimals; NULL when ``den`` is 0 or NULL."""
     return (_round_half_away_quotient(_micro_product(a, b), _scaled_integer(den, 6)) * F.lit(_MICRO)).cast(MONEY)
-
-
-def money_sum(x: Column) -> Column:
-    """SUM of decimal(20,6) values, narrowed back to decimal(20,6)."""
-    return F.sum(x).cast(MONEY)

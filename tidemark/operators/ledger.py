@@ -165,21 +165,6 @@ def oversold_positions(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("sell_units") > F.col("buy_units"))
 
 
-def totals_in_range(totals: DataFrame, after=None, before=None) -> DataFrame:
-    """Running totals with ``after < timestamp <= before``; either bound may be None.
-
-    Bounds filter rows after accumulation, so totals still include every
-    earlier trade.  Callers that compute totals themselves should apply
-    ``before`` to the trades first (see ``cumulative_cashflow_between``).
-    """
-    out = totals
-    if after is not None:
-        out = out.where(F.col("timestamp") > ts_literal(after))
-    if before is not None:
-        out = out.where(F.col("timestamp") <= ts_literal(before))
-    return out
-
-
 def cumulative_cashflow_between(trades: DataFrame, after=None, before=None, user_id=None, product_id=None) -> DataFrame:
     """Running totals with optional key filters and ``after < timestamp <= before``.
 
