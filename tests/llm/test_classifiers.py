@@ -108,3 +108,12 @@ def test_url_classifier_learns_from_labelled_urls(spark):
     table = spark.createDataFrame(made, "page_id long, url string, verdict string")
     found = url_filter.url_verdicts(table.drop("verdict"), table.where("page_id < 100"), rules={}).where("page_id >= 100").collect()
     assert np.mean([r.verdict == made[r.page_id][2] for r in found]) > 0.98
+
+
+def test_urls_without_a_rule_are_judged_by_what_they_name(spark):
+    """The hosts are made up."""
+    bad = [f"https://{host}.example.{end}/{lang}/7" for host in ("royal-casino", "pills-direct", "m.poker-room") for end in ("com", "org") for lang in ("en", "es")]
+    good = [f"https://{host}.example.{end}/{lang}/7" for host in ("city-library", "www.gardening", "m.weather-report") for end in ("com", "org") for lang in ("en", "es")]
+    pages = spark.createDataFrame(list(enumerate(bad + good)), "page_id long, url string")
+    found = url_filter.url_verdicts(pages).where("rule is null").collect()
+    assert len(found) == 24 and all(r.verdict == ("block" if r.page_id < len(bad) else "allow") for r in found)

@@ -63,8 +63,8 @@ def documents_mixed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    return url_filter.url_verdicts(table(spark, folder, "pages"))
+    """Allow or block every page by its URL, learned from the library's labelled addresses."""
+    return url_filter.url_verdicts(table(spark, folder, "pages"), labelled=url_filter.labelled_table(spark))
 
 
 def documents_leaks(spark: SparkSession, folder: str) -> DataFrame:

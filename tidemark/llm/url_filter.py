@@ -11,13 +11,14 @@ import string
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tidemark.llm.common import small_batches
 from tidemark.llm.linear import fit_logistic, margin, sigmoid
 from tidemark.llm.quality_rules import ngram_buckets
+from tidemark.llm.url_labels import labelled_urls
 
 #: Rules as host and path, with their verdicts.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -69,11 +70,16 @@ def block_score(host: Column, path: Column, weights: np.ndarray) -> Column:
     return judge(host, path)
 
 
+def labelled_table(spark: SparkSession) -> DataFrame:
+    """``url, verdict`` of the labelled addresses that come with the library."""
+    return spark.createDataFrame(labelled_urls(), "url string, verdict string")
+
+
 def url_verdicts(pages: DataFrame, labelled: DataFrame | None = None, rules: dict[str, str] = RULES, threshold: float = 0.5) -> DataFrame:
     """``page_id, host, path, rule, verdict, block_score`` for every row of ``pages``.
 
-    ``labelled`` holds urls with a ``verdict`` of block or allow; by default the pages that a rule decides
-    teach the classifier. It blocks above ``threshold``. A url that is null or has no ``://`` has an empty
+    ``labelled`` holds urls with a ``verdict`` of block or allow that teach the classifier, by default those of
+    ``labelled_table``. It blocks above ``threshold``; rules only override it. A url that is null or has no ``://`` has an empty
     host and path and no rule. An empty table gives an empty result.
     """
 
@@ -85,6 +91,6 @@ def url_verdicts(pages: DataFrame, labelled: DataFrame | None = None, rules: dic
     ruled = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         ruled = F.when(F.col("rule") == rule, verdict).otherwise(ruled)
-    known = parts(labelled, "verdict") if labelled is not None else split.withColumn("verdict", ruled)
+    known = parts(labelled if labelled is not None else labelled_table(pages.sparkSession), "verdict")
     scored = split.withColumn("block_score", block_score(F.col("host"), F.col("path"), train(known)))
     return scored.select("page_id", "host", "path", "rule", F.coalesce(ruled, F.when(F.col("block_score") > threshold, "block").otherwise("allow")).alias("verdict"), "block_score")
