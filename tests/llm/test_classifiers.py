@@ -117,3 +117,8 @@ def test_urls_without_a_rule_are_judged_by_what_they_name(spark):
     pages = spark.createDataFrame(list(enumerate(bad + good)), "page_id long, url string")
     found = url_filter.url_verdicts(pages).where("rule is null").collect()
     assert len(found) == 24 and all(r.verdict == ("block" if r.page_id < len(bad) else "allow") for r in found)
+
+
+def test_url_training_sees_both_verdicts_however_often_addresses_repeat(spark):
+    rows = [(f"host{i}.test", "/a", "block" if i % 4 == 0 else "allow") for i in range(8)] * 60
+    assert url_filter.train(spark.createDataFrame(rows, "host string, path string, verdict string"), most_rows=50).any()

@@ -50,11 +50,18 @@ def address_features(host: str, path: str) -> np.ndarray:
 
 
 def train(labelled: DataFrame, most_rows: int = 4000) -> np.ndarray:
-    """Weights from a table of ``host, path, verdict``; of larger tables, the first ``most_rows`` by hash are used."""
-    rows = labelled.where(F.col("verdict").isNotNull()).select("host", "path", "verdict").orderBy(F.xxhash64("host", "path"), "host", "path").limit(most_rows).collect()
+    """Weights from a table of ``host, path, verdict``.
+
+    Of more than ``most_rows`` distinct addresses, the first by hash are used: half of them blocked ones,
+    or as many as there are if either kind has fewer.
+    """
+    known = labelled.where(F.col("verdict").isNotNull()).select("host", "path", (F.col("verdict") == "block").cast("int").alias("block")).distinct()
+    allowed, blocked = (known.where(F.col("block") == value).orderBy(F.xxhash64("host", "path"), "host", "path").limit(most_rows).collect() for value in (0, 1))
+    n_blocked = min(len(blocked), max(most_rows // 2, most_rows - len(allowed)))
+    rows = blocked[:n_blocked] + allowed[: most_rows - n_blocked]
     if not rows:
         return np.zeros(FEATURES + 1)
-    return fit_logistic(np.stack([address_features(r[0] or "", r[1] or "") for r in rows]), np.array([int(r[2] == "block") for r in rows]))
+    return fit_logistic(np.stack([address_features(r[0] or "", r[1] or "") for r in rows]), np.array([r[2] for r in rows]))
 
 
 def block_score(host: Column, path: Column, weights: np.ndarray) -> Column:
