@@ -85,6 +85,27 @@ def test_contexts_reveal_unseen_identifiers(documents, odd):
     assert personal_data.personal_data(documents()).count() == 0
 
 
+def test_contexts_reveal_numbers_in_several_groups(documents):
+    """The numbers are made up; the card numbers have a wrong check digit."""
+    rng = random.Random(5)
+    rows = [(i, f"{prose(rng, 5)} call me at +1 (555) {100 + i}-{2000 + i} {prose(rng, 5)}") for i in range(12)]
+    cards = [c for i in range(200) if personal_data.luhn((c := f"4000 1234 5678 {1000 + i}").replace(" ", ""))][:12]
+    rows += [(20 + i, f"{prose(rng, 5)} my card is {card} {prose(rng, 5)}") for i, card in enumerate(cards)]
+    texts = {
+        "call me at 555 123 4567, thanks": "call me at <PHONE>, thanks",
+        "call me at (017) 555-7713.": "call me at <PHONE>.",
+        "call me at 017 (555) 7713 2nd floor": "call me at <PHONE> 2nd floor",
+        "call me at 555-0199-22 2024 10 12 15": "call me at <PHONE> 12 15",
+        "(call me at 555.123.4567)": "(call me at <PHONE>)",
+        "my card is 4000 1234 5678 9011 ok": "my card is <CARD> ok",
+        "it sold 555 123 4567 times": "it sold 555 123 4567 times",
+    }
+    assert not personal_data.luhn("4000123456789011")
+    rows += [(100 + i, text) for i, text in enumerate(texts)]
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents(*rows)).collect()}
+    assert [masked[100 + i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_mixing_reaches_the_weights_and_repeats_exactly(documents, odd):
     docs = documents(*((i, "ten chars!", None, "big" if i % 10 else "small") for i in range(4000)))
     mixed = source_mixing.mix_sources(docs, {"big": 1, "small": 3})

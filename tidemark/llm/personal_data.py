@@ -26,9 +26,14 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[^0-9]+")
-#: Candidates for unseen identifiers are words with an @ or so many digits, and no longer than this.
+#: Candidates for unseen identifiers are words with an @ or so many digits, and no longer than this. A number
+#: goes on over the digit groups after it, as in "(555) 123 4567", up to the digits of the longest card number.
 IDENTIFIER = re.compile(r"[0-9@]\S*")
-LEAST_DIGITS, LONGEST = 5, 64
+LEAST_DIGITS, MOST_DIGITS, LONGEST = 5, 19, 64
+NUMBER = re.compile(r"[0-9][0-9()./-]*")
+NEXT_GROUP = re.compile(r"[ \xa0](?:[-/.][ \xa0])?\(?[0-9]++(?:[()./-]+[0-9]++)*+(?:x[0-9]++)?+\)?(?![\w@])")
+BLANK = re.compile(r"[ \xa0]")
+ADDRESS = re.compile(r"[0-9a-f]+([.:][0-9a-f]*){3,7}")
 EDGES = ".,;:!?\"'()[]<>{}"
 CONTEXT = re.compile(r"(\w+)\W+(\w+)\W*$")
 CONTEXT_CHARS = 60
@@ -64,20 +69,45 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def fitting_ends(word: str) -> list[int | None]:
+    """For each kind, where in ``word`` an identifier of that kind that begins it ends, or None; numbers take all groups they can."""
+    cuts = [len(word[: m.start()].rstrip(" \xa0-/.")) for m in BLANK.finditer(word)] + [len(word)]
+    digits = [len(DIGITS.sub("", word[:cut])) for cut in cuts]
+    card, phone = (max((c for c, n in zip(cuts, digits) if least <= n <= most), default=None) for least, most in ((12, 19), (7, 15)))
+    return [cuts[0] if "@" in word[: cuts[0]] else None, cuts[0] if ADDRESS.fullmatch(word[: cuts[0]]) else None, card, phone]
+
+
 def mentions(text: str, strict: list[tuple[int, int, int]]) -> list[dict]:
-    """Strict spans and other identifier-like words that have two words before them, with those words as context."""
+    """Strict spans and other words and runs of digit groups like identifiers that have two words before them, with those words as context.
+
+    ``ends`` tells where each of the others ends if it is of the first, second, ... kind.
+    """
     places = [(start, end, KINDS[kind]) for start, kind, end in strict]
     covered = iter(sorted((start, end) for start, _, end in strict))
-    span = next(covered, None)
+    span, free = next(covered, None), 0
     for m in IDENTIFIER.finditer(text):
         start, end = m.start(), m.end()
+        if start < free:
+            continue
         while start and end - start <= LONGEST and not text[start - 1].isspace():
             start -= 1
         while span and span[1] <= start:
             span = next(covered, None)
+        if NUMBER.fullmatch(m[0]) and not text[m.start() - 1 : m.start()].isalnum():
+            digits = len(DIGITS.sub("", text[start:end]))
+            while more := NEXT_GROUP.match(text, end):
+                digits += len(DIGITS.sub("", more[0]))
+                if digits > MOST_DIGITS or more.end() - start > LONGEST or (span and span[0] < more.end()):
+                    break
+                end = free = more.end()
         word = text[start:end]
         start += len(word) - len(word.lstrip(EDGES))
         end -= len(word) - len(word.rstrip(EDGES))
+        word = text[start:end]
+        if word.count(")") > word.count("(") and text[start - 1 : start] == "(":
+            start -= 1
+        elif word.count("(") > word.count(")") and text[end : end + 1] == ")":
+            end += 1
         if LONGEST >= end - start >= LEAST_DIGITS and not (span and span[0] < end):
             if "@" in text[start:end] or len(DIGITS.sub("", text[start:end])) >= LEAST_DIGITS:
                 places.append((start, end, None))
@@ -85,7 +115,8 @@ def mentions(text: str, strict: list[tuple[int, int, int]]) -> list[dict]:
     for start, end, kind in places:
         if before := CONTEXT.search(text[max(0, start - CONTEXT_CHARS) : start]):
             word = text[start:end].lower()
-            found.append({"start": start, "end": end, "kind": kind, "context": f"{before[1]} {before[2]}".lower(), "word": word, "digits": len(DIGITS.sub("", word))})
+            ends = [] if kind else [e and start + e for e in fitting_ends(word)]
+            found.append({"start": start, "ends": ends, "kind": kind, "context": f"{before[1]} {before[2]}".lower(), "word": word})
     return found
 
 
@@ -93,8 +124,8 @@ def joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-MENTION = [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("context", pa.string()), ("word", pa.string()), ("digits", pa.int32())]
-FOUND = "struct<counts:array<long>,spans:string,sha256:string,mentions:array<struct<start:int,end:int,kind:string,context:string,word:string,digits:int>>>"
+MENTION = [("start", pa.int32()), ("ends", pa.list_(pa.int32())), ("kind", pa.string()), ("context", pa.string()), ("word", pa.string())]
+FOUND = "struct<counts:array<long>,spans:string,sha256:string,mentions:array<struct<start:int,ends:array<int>,kind:string,context:string,word:string>>>"
 
 
 def strict_data(text: Column) -> Column:
@@ -150,14 +181,8 @@ def discovered(found: DataFrame) -> DataFrame:
     """``__key, more``: the spans that trusted contexts add to rows of ``found``, each a struct of start, kind number and end."""
     seen = found.select("__key", F.inline("found.mentions"))
     known = trusted_contexts(seen).withColumnRenamed("kind", "likely")
-    fits = (
-        F.when(F.col("likely") == "email", F.col("word").contains("@"))
-        .when(F.col("likely") == "ip", F.col("word").rlike(r"^[0-9a-f]+([.:][0-9a-f]*){3,7}$"))
-        .when(F.col("likely") == "card", F.col("digits").between(12, 19))
-        .otherwise(F.col("digits").between(7, 15))
-    )
     number = F.array_position(F.lit(list(KINDS)), F.col("likely")).cast("int") - 1
-    more = seen.where(F.col("kind").isNull()).join(known, "context").where(fits)
+    more = seen.where(F.col("kind").isNull()).join(known, "context").withColumn("end", F.get("ends", number)).where(F.col("end").isNotNull())
     return more.groupBy("__key").agg(F.array_sort(F.collect_set(F.struct("start", number.alias("kind"), "end"))).alias("more"))
 
 
