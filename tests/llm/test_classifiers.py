@@ -82,6 +82,19 @@ def test_quality_by_co_training(spark, documents, odd):
     assert quality_classifier.quality_scores(documents(), none).count() == 0
 
 
+def test_co_training_draws_distinct_texts_from_all_documents(documents):
+    rng = random.Random(6)
+    copied, *rare = (" ".join(w.upper() + "!!" for w in prose(rng, 40).split()) for _ in range(6))
+    texts = [copied] * 4000 + rare + [prose(rng, 40) for _ in range(40)]
+    good, bad = (np.mean([quality_classifier.content_view(t) for t in part], axis=0) for part in (texts[-40:], rare))
+    weights = [np.append(good - bad, (bad @ bad - good @ good) / 2) * 100, np.zeros(len(quality_classifier.page_view("", None, None)) + 1)]
+    taken = {quality_classifier.text_key(rare[0])}
+    found = quality_classifier.surest(documents(*enumerate(texts)), weights, [set(), taken], 10).collect()
+    poor = [bytes(r.text_key) for r in found if r.value == 0]
+    assert sorted(poor) == sorted(map(quality_classifier.text_key, {copied, *rare[1:]}))
+    assert len({bytes(r.text_key) for r in found if r.value == 1}) == 10 and len(found) == 15
+
+
 def test_url_parts_rules_and_verdicts(spark):
     rows = {
         "HTTP://WWW.Example.NET/en/a?x#y": ("www.example.net", "/en/a", "example.net/en/", "allow"),

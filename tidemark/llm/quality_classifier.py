@@ -2,14 +2,16 @@
 
 One classifier sees what a text says: hashed character n-grams and how often words follow themselves.
 The other sees only data about the page: source, language, length, lines and the make-up of its
-characters. Both start from a few labelled documents. In each round, each labels the documents of an
-unlabelled pool that it is surest of, and the other learns from them. Held-back labels then calibrate
+characters. Both start from a few labelled documents. In each round, each labels those of all unlabelled
+documents that it is surest of, and the other learns from them. Held-back labels then calibrate
 how the two opinions combine into one probability, which is worked out for every document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from operator import eq
 from zlib import crc32
 
@@ -19,11 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tidemark.llm.common import held_out, labelled_sample, rows_of, small_batches, text_slices
+from tidemark.llm.common import held_out, labelled_sample, materialised, small_batches, text_slices
 from tidemark.llm.linear import fit_logistic, margin, sigmoid
 from tidemark.llm.quality_rules import ngram_buckets
 
 CONTENT = 1024
+#: A view is sure of a document beyond this margin, a probability of 0.95.
+SURE = float(np.log(0.95 / 0.05))
 SOURCES, LANGUAGES = 64, 16
 #: Groups of bytes whose shares describe a page's make-up.
 MAKE_UP = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:!?'\"", b"#$%&*+/<=>@\\^_`{|}~-", b" \t\r", b"\n")
@@ -63,49 +67,87 @@ class QualityModel:
         return np.clip(np.array(pairs, np.float64).reshape(-1, 2), -20, 20)
 
 
-def co_train(known: list[tuple], labels: np.ndarray, pool: list[tuple], rounds: int = 5, exchanged: int = 100) -> QualityModel:
-    """Train on ``(text, lang, source)`` rows; without labels of both kinds every document scores 0.5.
+def text_key(text: str) -> bytes:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
 
-    A quarter of the labelled rows only calibrates. In each of ``rounds``, each view hands over the
-    ``exchanged`` pool rows of either class that it is surest of.
+
+def surest(docs: DataFrame, weights: list[np.ndarray], taken: list[set[bytes]], most: int) -> DataFrame:
+    """``view, value, text_key, features``: the ``most`` distinct texts of either class that each view is surest of.
+
+    ``view`` is the one that judges, and ``features`` are what the other sees. Texts in ``taken``, a set for
+    each view that learns, are passed over. Each task keeps its own best, so little is shuffled.
+    """
+    small_batches()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple[int, int], dict] = {(view, value): {} for view in (0, 1) for value in (0, 1)}
+        worst = dict.fromkeys(best, -SURE)
+
+        def shorten(kind: tuple[int, int]) -> None:
+            order = sorted(best[kind].items(), key=lambda x: (x[1][0], x[0]))[:most]
+            best[kind] = dict(order)
+            if len(order) == most:
+                worst[kind] = order[-1][1][0]
+
+        for batch in batches:
+            about = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
+            for texts in text_slices(batch.column("text")):
+                for text in texts:
+                    views, key = (content_view(text), page_view(text, *next(about))), None
+                    for view in (0, 1):
+                        found = float(margin(views[view][None], weights[view])[0])
+                        kind, rank = (view, int(found > 0)), -abs(found)
+                        if rank > worst[kind]:
+                            continue
+                        key = key or text_key(text)
+                        row = (rank, views[1 - view].tobytes())
+                        if key not in taken[1 - view] and row < best[kind].get(key, (0.0,)):
+                            best[kind][key] = row
+                            if len(best[kind]) >= 4 * most:
+                                shorten(kind)
+        for kind in best:
+            shorten(kind)
+        rows = [(*kind, key, *row) for kind, found in best.items() for key, row in found.items()]
+        names = ["view", "value", "text_key", "rank", "features"]
+        yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], pa.schema(zip(names, (pa.int32(), pa.int32(), pa.binary(), pa.float64(), pa.binary()))))
+
+    found = docs.select("text", "lang", "source").mapInArrow(find, "view int, value int, text_key binary, rank double, features binary")
+    texts = materialised(found.groupBy("view", "value", "text_key").agg(F.min(F.struct("rank", "features")).alias("best")))
+    parts = [texts.where((F.col("view") == view) & (F.col("value") == value)).orderBy("best.rank", "text_key").limit(most) for view in (0, 1) for value in (0, 1)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3]).select("view", "value", "text_key", "best.features")
+
+
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000, rounds: int = 5, exchanged: int = 100) -> QualityModel:
+    """Co-train on at most ``per_class`` labelled documents of each class and on all others outside the held-out fold.
+
+    A quarter of the labelled rows only calibrates. In each of ``rounds``, each view judges all the other
+    documents and hands over the ``exchanged`` distinct texts of either class that it is surest of. Without
+    labels of both kinds every document scores 0.5.
     """
-    views = [np.stack([content_view(r[0]) for r in known + pool] or [np.zeros(CONTENT + 1, np.float32)]), np.stack([page_view(*r) for r in known + pool] or [page_view("", None, None)])]
-    held = np.arange(len(known)) % 4 == 3
-    taught = [np.where(held, -1, labels), np.where(held, -1, labels)]
-    taught = [np.concatenate([t, np.full(len(pool), -1)]) for t in taught]
-    weights = [np.zeros(v.shape[1] + 1) for v in views]
+    known = labelled_sample(docs.select("doc_id", "text", "lang", "source"), labels, "quality", per_class)
+    rows, values = [(r["text"] or "", r["lang"], r["source"]) for r in known], np.array([r["label"] for r in known], np.int64)
+    held = np.arange(len(rows)) % 4 == 3
+    weights = [np.zeros(len(content_view("")) + 1), np.zeros(len(page_view("", None, None)) + 1)]
+    if len(set(values[~held].tolist())) < 2:
+        return QualityModel(*weights, np.zeros(3))
+    free = docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    learning = [row for row, h in zip(rows, held) if not h]
+    seen = [[content_view(r[0]) for r in learning], [page_view(*r) for r in learning]]
+    taught = [values[~held].tolist(), values[~held].tolist()]
+    taken = [{text_key(r[0]) for r in rows} for _ in seen]
     for last in [False] * rounds + [True]:
-        for k, view in enumerate(views):
-            weights[k] = fit_logistic(view[taught[k] >= 0], taught[k][taught[k] >= 0]) if len(known) else weights[k]
-        if last or not len(pool):
+        weights = [fit_logistic(np.stack(x), np.array(y)) for x, y in zip(seen, taught)]
+        handed = [] if last else surest(free, weights, taken, exchanged).collect()
+        if not handed:
             break
-        for k, view in enumerate(views):
-            free = len(known) + np.flatnonzero(taught[1 - k][len(known) :] < 0)
-            sure = sigmoid(margin(view[free], weights[k]))
-            order = np.argsort(sure, kind="stable")
-            for value, rows in ((0, order[:exchanged]), (1, order[::-1][:exchanged])):
-                rows = rows[(sure[rows] > 0.95) if value else (sure[rows] < 0.05)]
-                taught[1 - k][free[rows]] = value
-    model = QualityModel(weights[0], weights[1], np.zeros(3))
-    calibrating = [r for r, h in zip(known, held) if h]
-    return QualityModel(weights[0], weights[1], fit_logistic(model.margins(calibrating), labels[held], steps=2000))
-
-
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000, pool_rows: int = 3000) -> QualityModel:
-    """Co-train on at most ``per_class`` labelled documents of each class and a pool of at most ``pool_rows`` others.
-
-    The pool is the small working set of unlabelled examples that co-training draws on; every document is
-    scored later. Neither holds rows of the held-out fold.
-    """
-    columns = docs.select("doc_id", "text", "lang", "source")
-    known = labelled_sample(columns, labels, "quality", per_class)
-    used = {r["doc_id"] for r in known}
-    free = docs.select("doc_id").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    pool = rows_of(columns, free.orderBy(F.xxhash64("doc_id", F.lit("pool")), "doc_id").limit(pool_rows).distinct()).collect()
-    pool.sort(key=lambda row: row["doc_id"])
-    rows = [(r["text"] or "", r["lang"], r["source"]) for r in known]
-    others = [(r["text"] or "", r["lang"], r["source"]) for r in pool if r["doc_id"] not in used]
-    return co_train(rows, np.array([r["label"] for r in known], np.int64), others)
+        for r in sorted(handed, key=lambda r: (r["view"], r["value"], bytes(r["text_key"]))):
+            learner = 1 - r["view"]
+            seen[learner].append(np.frombuffer(r["features"], np.float32))
+            taught[learner].append(r["value"])
+            taken[learner].add(bytes(r["text_key"]))
+    model = QualityModel(*weights, np.zeros(3))
+    calibrating = [r for r, h in zip(rows, held) if h]
+    return QualityModel(*weights, fit_logistic(model.margins(calibrating), values[held], steps=2000))
 
 
 def quality(text: Column, lang: Column, source: Column, model: QualityModel) -> Column:
