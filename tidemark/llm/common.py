@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -42,6 +43,15 @@ def text_slices(texts: pa.Array) -> Iterator[list[str]]:
         start = stop
 
 
+def text_pieces(text: str, cut: re.Pattern, size: int = SLICE_BYTES) -> Iterator[str]:
+    """The whole text in pieces of at least ``size`` characters (the last one aside), each ending after a match of ``cut``."""
+    start = 0
+    while len(text) - start > size and (found := cut.search(text, start + size)):
+        yield text[start : found.end()]
+        start = found.end()
+    yield text[start:]
+
+
 def small_batches() -> None:
     """Keep the session's Arrow batches small: long texts would otherwise fill an executor's memory outside its heap."""
     spark = SparkSession.getActiveSession()

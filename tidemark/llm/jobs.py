@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     decontamination,
+    fill_in_middle,
     language_id,
     near_duplicates,
     personal_data,
@@ -75,3 +76,12 @@ def documents_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of personal data in every document."""
     return personal_data.personal_data(table(spark, folder, "documents"))
+
+
+def documents_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, as digests of the rearranged text and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    rebuilt = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256")
+    )
