@@ -8,10 +8,12 @@ import random
 from pyspark.sql import functions as F
 
 from tests.conftest import at, tick_frame, trade_frame
-from tidemark.config import granularity
+from tidemark.config import granularity, utc
 from tidemark.operators import ledger as L
+from tidemark.operators import prices as PR
 from tidemark.operators import timelines as TL
 from tidemark.plans import caches as C
+from tidemark.plans import stored_jobs
 from tidemark.session import run_folder
 from tidemark.sources.store import TableStore
 
@@ -177,3 +179,28 @@ def test_metrics_through_index_equal_uncached_at_any_cut(spark):
         cut = C.trim_to_fraction(index, fraction)
         got = C.metrics_through_index(cut, ticks, trades, G1H, now)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect())), fraction
+
+
+def test_second_refresh_reads_new_ticks_only(spark):
+    """Ticks of the first refresh are gone from the source at the second one, which still corrects buckets and adds the rows a late tick opens."""
+    root, day = run_folder(spark, "test-refresh"), dt.date(2025, 3, 28)
+    first = [("A", at("10:02", day), 1), ("A", at("11:20", day), 2), ("A", at("12:40", day), 3)]
+    arrived = at("13:00", day)
+    second = [("A", at("10:07", day), 4, arrived), ("A", at("10:20", day), 5, arrived), ("A", at("14:00", day), 6), ("A", at("15:00", day), 7)]
+    trade_frame(spark, [("t", "u", "A", at("09:00", day), 1, 1, 1)]).write.parquet(f"{root}/a/cashflow.parquet")
+    trade_frame(spark, [("t", "u", "A", at("09:00", day), 1, 1, 1)]).write.parquet(f"{root}/b/cashflow.parquet")
+    tick_frame(spark, first).write.parquet(f"{root}/a/price_update.parquet")
+    tick_frame(spark, second).write.parquet(f"{root}/b/price_update.parquet")
+    stored_jobs.refresh_all(spark, f"{root}/a", f"{root}/store")
+    stored_jobs.refresh_all(spark, f"{root}/b", f"{root}/store")
+    store = TableStore(spark, f"{root}/store")
+    everything = tick_frame(spark, first + second)
+    for g in (G15, G1H):
+        buckets = store.read(f"buckets_{g.suffix}").select("product_id", "timestamp", "price")
+        assert sorted(buckets.collect()) == sorted(PR.price_buckets(everything, g).collect())
+        index = store.read(f"timeline_{g.suffix}")
+        full = C.timeline_index(trade_frame(spark, [("t", "u", "A", at("09:00", day), 1, 1, 1)]), everything, g, utc(2025, 4, 1))
+        assert sorted(map(tuple, index.collect())) == sorted(map(tuple, full.collect()))
+    before = store.folders("buckets_15min")
+    stored_jobs.refresh_all(spark, f"{root}/b", f"{root}/store")
+    assert TableStore(spark, f"{root}/store").read("timeline_15min").count() == store.read("timeline_15min").count() and before

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,6 +45,14 @@ def test_ratio_and_product_match_python(spark, pairs):
             assert r.q12 == exp_q12, (r.a, r.b, r.q12, exp_q12)
 
 
+def test_products_of_very_large_and_small_values(spark):
+    pairs = [("99999999999999.999999", "0.000001"), ("-1500000000000.000001", "0.000010"), ("99999999999.999999", "-99999999999.999999"), ("-0.000001", "0.000001")]
+    df = spark.createDataFrame([(Decimal(a), Decimal(b)) for a, b in pairs], "a decimal(20,6), b decimal(20,6)")
+    with localcontext(prec=60):
+        for r in df.select("a", "b", exact_product(F.col("a"), F.col("b")).alias("p")).collect():
+            assert r.p == r.a * r.b
+
+
 def test_half_away_from_zero(spark):
     df = spark.createDataFrame([(Decimal("0.0000005"),), (Decimal("-0.0000005"),), (Decimal("0.00000049"),)], "x decimal(20,8)")
     got = [r[0] for r in df.select(round_money(F.col("x"))).collect()]

@@ -146,15 +146,18 @@ def test_market_hours_inclusive_ends(spark):
     assert got == ["09:30:00", "16:00:00"]
 
 
-def test_rolled_up_buckets_equal_buckets_from_ticks(spark):
+def test_folded_buckets_equal_buckets_from_ticks(spark):
+    """Coarse buckets from finer ones, and buckets from parts of the ticks in any order."""
     rnd = random.Random(9)
     rows = [(rnd.choice("AB"), at("00:00") + dt.timedelta(seconds=rnd.randrange(0, 5 * 86400)), rnd.randrange(1, 500)) for _ in range(400)]
     rows = list({(p, t): (p, t, px) for p, t, px in rows}.values())
     ticks = tick_frame(spark, rows)
     gs = [granularity("15min"), granularity("1h"), granularity("1d")]
-    rolled = PR.buckets_by_granularity(ticks, gs)
+    early, late = (PR.newest_by_bucket(PR.as_bucket_ticks(ticks.where(side)), gs[0]) for side in ("price < 250", "price >= 250"))
+    folded = late.unionByName(early)
     for g in gs:
-        assert sorted(map(tuple, rolled[g.suffix].collect())) == sorted(map(tuple, PR.price_buckets(ticks, g).collect())), g.suffix
+        folded = PR.newest_by_bucket(folded, g)
+        assert sorted(map(tuple, folded.select("product_id", "timestamp", "price").collect())) == sorted(map(tuple, PR.price_buckets(ticks, g).collect())), g.suffix
 
 
 def test_late_messages_create_and_change_buckets_of_every_width(spark):

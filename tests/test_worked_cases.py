@@ -5,14 +5,18 @@ One made-up trader buys and sells tin and buys oak in 15-minute buckets; each tr
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import at, d, tick_frame, trade_frame
 from tidemark.config import granularity
-from tidemark.operators.ledger import cumulative_cashflow
+from tidemark.operators.ledger import cumulative_cashflow, fees_paid, trade_economics
 from tidemark.operators.metrics import with_position_metrics
 from tidemark.operators.portfolio import portfolio_timeline
 from tidemark.operators.prices import price_buckets
+from tidemark.operators.requests import trade_autofill
 from tidemark.operators.timelines import position_metrics
 from tidemark.plans.caches import full_totals, repair_totals
 from tidemark.types import TOTALS
@@ -74,3 +78,16 @@ def test_very_large_totals_are_valued(spark, cost):
     row = with_position_metrics(frame).first()
     assert row.market_value == d("70000000000000.5")
     assert row.cost_basis == (d(cost) / 2).quantize(d("0.000001"), "ROUND_HALF_UP")
+
+
+def test_very_many_units_at_a_tiny_price(spark):
+    units, price = Decimal("1500000000000"), Decimal("0.00001")
+    trades = trade_frame(spark, [("a", "mira", "dust", at("10:00"), units, price, 15_000_001), ("b", "mira", "dust", at("11:00"), -units, price, -14_999_998)])
+    total = cumulative_cashflow(trades).orderBy("timestamp").collect()[-1]
+    assert (total.buy_units, total.sell_units, total.buy_cost, total.sell_proceeds) == (units, units, 15_000_000, 15_000_000)
+    assert [(r.execution_money, r.fee) for r in trade_economics(trades).orderBy("timestamp").collect()] == [(15_000_000, 1), (-15_000_000, 2)]
+    assert fees_paid(trades).first().fees_paid == 3
+    names = spark.createDataFrame([("mira", "mira", "dust", "dust")], "user_id string, user_name string, product_id string, product_name string")
+    request = spark.createDataFrame([("r", "mira", "dust", at("10:30"), units, None)], "request_id string, user_name string, product_name string, timestamp timestamp, units decimal(20,6), money decimal(20,6)")
+    filled = trade_autofill(request, names.select("user_id", F.col("user_name").alias("name")), names.select("product_id", F.col("product_name").alias("name")), tick_frame(spark, [("dust", at("10:00"), price)]))
+    assert filled.first().user_money == 15_000_000

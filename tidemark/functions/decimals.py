@@ -1,8 +1,8 @@
 """Exact decimal arithmetic on Spark columns.
 
 Money is decimal(20,6).  Spark widens ``decimal(20,6) * decimal(20,6)`` past
-38 digits and then silently drops scale, so products here narrow their
-operands first to get an exact ``decimal(38,12)``; quotients are computed on
+38 digits and then silently drops scale, so products here are made of two parts
+that fit, which gives an exact ``decimal(38,12)``; quotients are computed on
 integers so that rounding to six places happens exactly once.
 """
 
@@ -18,17 +18,22 @@ from tidemark.types import MONEY
 
 WIDE = DecimalType(38, 12)
 INTEGER = DecimalType(38, 0)
+# Two of these add up to an exact WIDE value.
+_TERM = DecimalType(37, 12)
 _MICRO = Decimal("0.000001")
 
 
 def exact_product(a: Column, b: Column) -> Column:
-    """``a * b`` with no rounding, as decimal(38,12).
+    """``a * b`` of any two money values with no rounding, as decimal(38,12).
 
-    The operands are narrowed to decimal(18,6) and decimal(19,6) (12 and 13
-    integer digits); a value that does not fit raises under ANSI mode rather
-    than losing digits.
+    The whole and the decimal part of ``a`` are multiplied on their own: either
+    product keeps all its digits.  Only a result of 1e25 or more doesn't fit and
+    raises under ANSI mode.
     """
-    return (a.cast(DecimalType(18, 6)) * b.cast(DecimalType(19, 6))).cast(WIDE)
+    a, b = a.cast(MONEY), b.cast(MONEY)
+    whole = F.floor(a)
+    rest = (a - whole).cast(DecimalType(7, 6))
+    return (whole * b).cast(_TERM) + (rest * b).cast(_TERM)
 
 
 def round_money(x: Column) -> Column:

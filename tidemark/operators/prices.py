@@ -6,7 +6,7 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import Granularity
@@ -51,6 +51,30 @@ def price_buckets(ticks: DataFrame, g: Granularity) -> DataFrame:
     )
 
 
+def newest_of(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The newest tick for each key, with its time as ``tick_timestamp``; of ticks at one instant, the one that ingest keeps."""
+    newest = F.struct("tick_timestamp", (-F.unix_micros("received_at")).alias("_r"), (-F.col("price")).alias("_p"))
+    found = rows.groupBy(*keys).agg(F.max(newest).alias("_l"))
+    tick = [(-F.col("_l._p")).cast(MONEY).alias("price"), "_l.tick_timestamp", from_micros(-F.col("_l._r")).alias("received_at")]
+    return found.select(*[c for c in found.columns if c != "_l"], *tick)
+
+
+def newest_by_bucket(rows: DataFrame, g: Granularity) -> DataFrame:
+    """The newest tick of each bucket: ``product_id, timestamp`` (the bucket end) ``, price, tick_timestamp, received_at``.
+
+    ``rows`` are ticks with their own time as ``tick_timestamp``.  The result has
+    that form too, so buckets can be folded: applied to stored buckets together
+    with those of new ticks, or to finer buckets, this gives what all ticks
+    behind them would give, in any order of arrival.
+    """
+    return newest_of(rows, "product_id", bucket_end(F.col("tick_timestamp"), g.width_micros).alias("timestamp"))
+
+
+def as_bucket_ticks(messages: DataFrame) -> DataFrame:
+    """Valid tick messages in the form that ``newest_by_bucket`` folds."""
+    return _valid(messages).select("product_id", "price", F.col("timestamp").alias("tick_timestamp"), "received_at")
+
+
 def buckets_in_range(ticks: DataFrame, g: Granularity, after=None, before=None) -> DataFrame:
     """Buckets with ``after <= timestamp < before`` (either bound optional).
 
@@ -218,35 +242,3 @@ def price_at_trade(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     ticks2 = ticks.select("product_id", F.col("timestamp").alias("market_timestamp"), F.col("price").alias("market_price"))
     left = trades.select("user_id", "product_id", "timestamp", "units_delta")
     return asof_lookup(left, ticks2, ["product_id"], "timestamp", "market_timestamp", ["market_timestamp", "market_price"])
-
-
-def rollup_buckets(fine: DataFrame, fine_g: Granularity, coarse_g: Granularity) -> DataFrame:
-    """Coarse buckets from finer ones: the last fine bucket inside each coarse bucket.
-
-    Valid when the coarse width is a multiple of the fine width (both are
-    epoch-aligned, so every fine bucket lies inside one coarse bucket).
-    Reading fine buckets instead of ticks makes every coarser granularity
-    cost one row per fine bucket.
-    """
-    if coarse_g.width % fine_g.width:
-        raise ValueError(f"{coarse_g.suffix} is not a multiple of {fine_g.suffix}")
-    start = from_micros(micros(F.col("timestamp")) - F.lit(fine_g.width_micros))
-    return (
-        fine.groupBy("product_id", bucket_end(start, coarse_g.width_micros).alias("_end"))
-        .agg(F.max_by("price", "timestamp").alias("price"))
-        .select("product_id", F.col("_end").alias("timestamp"), "price")
-    )
-
-
-def buckets_by_granularity(ticks: DataFrame, granularities) -> dict:
-    """Price buckets of every granularity, each rolled up from the finest one it divides.
-
-    Ticks are aggregated once (at the finest width); returns suffix -> DataFrame.
-    """
-    out: dict = {}
-    done: list = []
-    for g in sorted(granularities, key=lambda x: x.width):
-        base = next((f for f in reversed(done) if g.width % f.width == 0), None)
-        out[g.suffix] = price_buckets(ticks, g) if base is None else rollup_buckets(out[base.suffix], base, g)
-        done.append(g)
-    return out

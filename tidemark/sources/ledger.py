@@ -75,6 +75,6 @@ def rejected_replays(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     return offered.join(stored, "id").where(loses).select("id", *_CONTENT)
 
 
-def new_trades(batch: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Trades of ``batch`` whose id is not in ``ledger`` yet."""
-    return stored_trades(batch, keep_arrival=True).join(ledger.select("id"), "id", "left_anti")
+def new_trades(offered: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Of the trades that a batch offers, those whose id is not in ``ledger`` yet."""
+    return offered.join(ledger.select("id"), "id", "left_anti")

@@ -7,9 +7,10 @@ A failed or interrupted job leaves no such row, so readers never see part of
 its output, and no job overwrites a folder that it or another one reads.
 Superseded folders stay for readers that still use them.
 
-A table may be split by a key: its rows are dealt into slices by a hash of that
-key, and ``update`` rewrites only the slices that hold given keys.  There are as
-many slices as the session has shuffle partitions when the table is first written.
+A table may be split by a key, given as columns or SQL expressions: its rows are
+dealt into slices by a hash of that key.  ``read_slices`` reads and ``update``
+rewrites only the slices that hold given keys.  There are as many slices as the
+session has shuffle partitions when the table is first written.
 One writer per store is assumed; it remembers the versions it has seen.
 """
 
@@ -134,6 +135,16 @@ class TableStore:
         """Make ``build(current table)`` the next version."""
         return self.write(name, build(self.read(name)))
 
+    def _touched(self, current: Row, keys: DataFrame) -> set[int]:
+        """Numbers of the slices that may hold ``keys``."""
+        return {r[0] for r in keys.select(_slice_of(current.split_by, current.slices)).distinct().collect()}
+
+    def read_slices(self, name: str, keys: DataFrame) -> DataFrame:
+        """Of a table split by a key, the slices that may hold ``keys``: every row with such a key, among others."""
+        current = self._current(name)
+        touched = self._touched(current, keys) if current.paths else set()
+        return self._frame(name, StructType.fromDDL(current.columns), [p for p in current.paths if _number(p) in touched])
+
     def update(self, name: str, keys: DataFrame, build: Callable[[DataFrame], DataFrame]) -> None:
         """Replace only the slices that hold ``keys``; the files of all others stay as they are.
 
@@ -143,10 +154,10 @@ class TableStore:
         current = self._current(name)
         if not current.split_by:
             raise ValueError(f"table {name!r} is not split by a key")
-        touched = {r[0] for r in keys.select(_slice_of(current.split_by, current.slices)).distinct().collect()}
+        touched = self._touched(current, keys)
         if not touched:
             return
-        old = [p for p in current.paths if int(p.rsplit("=", 1)[1]) in touched]
+        old = [p for p in current.paths if _number(p) in touched]
         columns = StructType.fromDDL(current.columns)
         rows = build(self._frame(name, columns, old)).select(*columns.fieldNames())
         added = self._save(name, rows, current.split_by, current.slices)
@@ -155,7 +166,13 @@ class TableStore:
 
 
 def _slice_of(split_by: Sequence[str], slices: int) -> F.Column:
-    return F.pmod(F.xxhash64(*split_by), F.lit(slices)).cast("int")
+    key = [F.expr(part) if "(" in part else F.col(part) for part in split_by]
+    return F.pmod(F.xxhash64(*key), F.lit(slices)).cast("int")
+
+
+def _number(path: str) -> int:
+    """The slice whose rows a listed folder holds."""
+    return int(path.rsplit("=", 1)[1])
 
 
 def _ddl(df: DataFrame) -> str:

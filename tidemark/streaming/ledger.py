@@ -16,7 +16,7 @@ from tidemark.operators.prices import latest_prices
 from tidemark.plans import caches as C
 from tidemark.sources import ledger as LG
 from tidemark.sources import ticks as TK
-from tidemark.sources.ingest import ingest_ticks, ingest_trades, stored_trade_rows
+from tidemark.sources.ingest import TRADE_SPLIT, ingest_ticks, ingest_trades, stored_trade_rows
 from tidemark.sources.store import TableStore
 from tidemark.streaming.common import run_batches
 from tidemark.types import LEDGER_SCHEMA, POSITION, POSITION_COLUMNS, SOURCE_ROW, TOTALS
@@ -133,6 +133,7 @@ def latest_handler(store: TableStore):
     store.create("position_sums", _SUMS_DDL, POSITION)
     store.create("latest_prices", _PRICES_DDL, ["product_id"])
     store.create("latest_positions", _LATEST_DDL, POSITION)
+    store.create("ledger", LEDGER_SCHEMA, TRADE_SPLIT)
 
     def with_newer(stored: DataFrame, offered: DataFrame) -> DataFrame:
         """The newest tick of each product; a correction of it doesn't replace the price that came first."""
@@ -144,7 +145,8 @@ def latest_handler(store: TableStore):
         source = [c for c in batch.columns if c == SOURCE_ROW]
         trades_in = batch.where(F.col("kind") == "trade").select(*LEDGER_SCHEMA.fieldNames(), *source)
         ticks_in = batch.where(F.col("kind") == "tick").select("product_id", "timestamp", "price", "received_at")
-        new_trades = LG.new_trades(trades_in, store.read("ledger", LEDGER_SCHEMA))
+        offered = LG.stored_trades(trades_in, keep_arrival=True)
+        new_trades = LG.new_trades(offered, store.read_slices("ledger", offered))
         done = store.read("position_sums").agg(F.max("last_batch")).first()[0]
         if done is None or done < batch_id:
             store.update("position_sums", new_trades, lambda sums: _add_batch_sums(sums, new_trades, batch_id))
