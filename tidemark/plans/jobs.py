@@ -20,6 +20,7 @@ from tidemark.operators import ledger as L
 from tidemark.operators import portfolio as PF
 from tidemark.operators import prices as PR
 from tidemark.operators import returns as RT
+from tidemark.operators import statements as ST
 from tidemark.operators import timelines as TL
 from tidemark.operators.percentiles import approx_cutoffs, exact_cutoffs
 from tidemark.plans.caches import timeline_index, trim_to_fraction
@@ -269,6 +270,16 @@ def time_weighted_return_1d(spark: SparkSession, folder: str) -> DataFrame:
     return RT.time_weighted_return(position_metrics_1d(spark, folder))
 
 
+def time_weighted_return_by_trade(spark: SparkSession, folder: str) -> DataFrame:
+    """Time-weighted return of every position from trade to trade and to each day's end."""
+    return ST.time_weighted_return_by_trade(trades(spark, folder), ticks(spark, folder), _g(spark, folder, "1d"))
+
+
+def monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly statement of every position: holdings, value, money in and out, gain and return."""
+    return ST.monthly_statements(trades(spark, folder), ticks(spark, folder), _g(spark, folder, "1d"))
+
+
 def value_weighted_return_1d(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's daily portfolio return, weighted by position market value."""
     return RT.value_weighted_return(time_weighted_return_1d(spark, folder))
