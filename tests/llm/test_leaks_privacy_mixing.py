@@ -47,6 +47,25 @@ def test_retrieval_equals_scoring_every_passage(monkeypatch):
     assert {(int(p), int(i)): round(float(s), 9) for p, i, s in zip(*got)} == {k: round(v, 9) for k, v in expected.items() if v >= 0.5}
 
 
+def test_results_do_not_depend_on_how_items_are_split(spark, documents, monkeypatch):
+    """Items leaked to a varying degree, so that many scores lie near the threshold."""
+    rng = random.Random(12)
+    items = [prose(rng, 24) for _ in range(120)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    texts = []
+    for item in items:
+        words = [w if rng.random() < 0.87 else prose(rng, 1) for w in item.split()]
+        texts.append(f"{prose(rng, 60)} {' '.join(words)} {prose(rng, 60)}")
+    docs = documents(*enumerate(texts))
+    columns = ["doc_id", "item_id", "question_overlap", "answer_overlap", "passage"]
+    found = {tuple(r[c] for c in columns): r.score for r in decontamination.contaminated(docs, benchmark).collect()}
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 25)
+    monkeypatch.setattr(decontamination, "STEP", 50)
+    again = {tuple(r[c] for c in columns): r.score for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert 20 < len(found) < 120 and found.keys() == again.keys()
+    assert all(abs(found[k] - again[k]) < 1e-9 for k in found)
+
+
 def plain_spans(text):
     """The strict forms straight from their definitions."""
     digits = lambda s: re.sub("[^0-9]", "", s)

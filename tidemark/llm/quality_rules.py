@@ -126,4 +126,5 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = -0.25,
     ratios = log_ratios(*ngram_counts(docs, trusted))
     found = docs.select("doc_id", measures(F.col("text"), ratios).alias("m")).select("doc_id", "m.*")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return found.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= threshold))
+    judged = found.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= threshold))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "likeness")
