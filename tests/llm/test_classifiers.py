@@ -37,7 +37,7 @@ def test_toxicity_learns_words_and_their_disguises(spark, documents, odd):
     assert toxicity.toxicity_scores(documents(), labels_of(spark, "toxic", [])).count() == 0
 
 
-def test_languages_and_their_spans(documents, odd):
+def test_languages_and_their_spans(documents, odd, monkeypatch):
     rng = random.Random(2)
     kinds = {"aa": ("ba", "ne", "ti", "lor"), "bb": ("zu", "ghe", "wok", "yip"), "cc": ("да", "не", "то", "лю")}
     rows = [(i, prose(rng, 60, kinds[lang]), lang) for i, lang in enumerate(list(kinds) * 60)]
@@ -50,6 +50,10 @@ def test_languages_and_their_spans(documents, odd):
     assert mixed.lang_pred == "aa" and [s.lang for s in mixed.spans] == ["aa", "bb"]
     assert (mixed.spans[0].start, mixed.spans[1].end) == (0, len(first) + 2 + len(second))
     assert abs(mixed.spans[1].start - len(first) - 2) < 12
+    tables = language_id.folding()
+    whole = model.label([f"{first}. {second}"], tables)[0].tolist()
+    monkeypatch.setattr(language_id, "SCORED_WORDS", 7)  # a text scored in many parts
+    assert model.label([f"{first}. {second}"], tables)[0].tolist() == whole
     assert {r.lang_pred for r in language_id.language_predictions(odd).collect()} == {"und"}
     assert language_id.language_predictions(documents()).count() == 0
 
@@ -58,6 +62,9 @@ def test_best_path_matches_trying_all_paths():
     rng = np.random.default_rng(3)
     scores, owner = rng.normal(size=(11, 2)) * 3, np.array([0] * 7 + [2] * 4)
     found = language_id.best_path(scores, owner, 2.0)
+    many = np.zeros((3, 300))
+    many[:, 290] = 5
+    assert language_id.best_path(many, np.zeros(3, int), 2.0).tolist() == [290] * 3  # more states than one byte holds
 
     def value(path, rows):
         return sum(scores[r, p] for r, p in zip(rows, path)) - 2.0 * sum(a != b for a, b in zip(path, path[1:]))

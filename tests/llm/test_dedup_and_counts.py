@@ -89,6 +89,7 @@ def test_token_counts_equal_whole_encodings(odd, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
     texts = ["a  b\n c \u00a0 d", " lead", "trail ", "it's <|endoftext|> here<|endoftext|>", "日本 語 text", "1 2  3\t4 \n\n5", "don't stop  ", "word " * 2000]
+    texts += ["学习，语言。it's(ok)é!" * 300, "学习，语言。" * 300 + "<|endoftext|>" + "学习。" * 300, "x" * 3000 + "-1²!" * 500]  # long without blanks
     found = {r.doc_id: r for r in token_counts(documents(*enumerate(texts)), path).collect()}
     for i, text in enumerate(texts):
         assert found[i].n_tokens == len(whole.encode(text, add_special_tokens=False)), text

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.conftest import fetched
 from tidemark.llm import spelling_variants as sv
+from tidemark.llm.common import text_pieces
 from tidemark.llm.fill_in_middle import UNIT, ChunkMemory, chunk_ends, fill_in_middle, restored
 from tidemark.llm.winnowing import BASE, PRIME, fingerprints, hashes_of, likeness, winnowed
 
@@ -53,8 +54,14 @@ def test_variants_match_a_comparison_of_all_words(spark, documents, monkeypatch,
     assert {tuple(r) for r in found.collect()} == plain_variants({w: n for w, n in counts.items() if n >= 2}, 3)
 
 
-def test_words_are_latin_runs_of_whole_texts(spark, documents, odd, monkeypatch):
-    monkeypatch.setattr("tidemark.llm.common.SLICE_BYTES", 50)
+def test_long_texts_are_cut_between_words():
+    text = "one twothree, four " * 20 + "x" * 300
+    pieces = list(text_pieces(text, sv.BREAK, 50))
+    assert "".join(pieces) == text and len(pieces) > 5
+    assert [w for p in pieces for w in sv.RUN.findall(p)] == sv.RUN.findall(text)
+
+
+def test_words_are_latin_runs_of_whole_texts(spark, documents, odd):
     docs = documents((1, "Straße-STRASSE9straße Éclair" + " filler" * 40), (2, None), (3, ""))
     found = {r.word: r.n for r in sv.word_counts(docs, 6, 1).collect()}
     assert found == {"straße": 2, "strasse": 1, "Éclair": 1, "filler": 40}
@@ -118,7 +125,8 @@ def test_fingerprints_of_odd_texts(spark, documents, odd):
 PIECES = ["word", "Ünder", " ", "\n", "a", "1", "éé", "🙂", "longerword", "--"]
 
 
-def test_units_are_counted_and_located_as_by_one_pass():
+def test_units_are_counted_and_located_as_by_one_pass(monkeypatch):
+    monkeypatch.setattr("tidemark.llm.fill_in_middle.PIECE", 1000)
     random.seed(8)
     memory = ChunkMemory()
     shared = "".join(random.choices(PIECES, k=3000))
@@ -140,8 +148,7 @@ def test_shared_passages_fall_into_equal_chunks():
     assert inside[0] == inside[1] and len(inside[0]) > 15
 
 
-def test_texts_are_rebuilt_from_their_rearranged_form(spark, documents, odd, monkeypatch):
-    monkeypatch.setattr("tidemark.llm.fill_in_middle.PIECE", 1000)
+def test_texts_are_rebuilt_from_their_rearranged_form(spark, documents, odd):
     random.seed(10)
     texts = ["".join(random.choices(PIECES + ["<", ">", "<S", "P>"], k=random.randrange(120))) for _ in range(300)]
     docs = documents(*enumerate(texts, 10), (400, "holds <M> itself"), (401, "<P>")).unionByName(odd)

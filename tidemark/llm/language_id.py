@@ -62,6 +62,10 @@ def triple_buckets(codes: np.ndarray, letter: np.ndarray) -> np.ndarray:
     return ((mixed ^ mixed >> np.uint32(15)) * np.uint32(0x27D4EB2F) >> np.uint32(17)).astype(np.int64)
 
 
+#: Words whose letters are scored at a time, so that a very long text needs little memory besides one score a word and language.
+SCORED_WORDS = 20_000
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages in order of name, log-odds of each bucket (rows) by language, and which scripts each language uses."""
@@ -78,9 +82,13 @@ class LanguageModel:
             return starts, starts, ends, owner, begins
         bucket = triple_buckets(codes, letter)
         inside = letter[1:-1]
-        sums = np.cumsum(self.odds[bucket] * inside[:, None], axis=0, dtype=np.float64)
-        before = np.vstack([np.zeros(len(self.names)), sums])
-        scores = before[ends - 1] - before[starts - 1]
+        scores = np.empty((len(starts), len(self.names)))
+        for at in range(0, len(starts), SCORED_WORDS):
+            words = slice(at, at + SCORED_WORDS)
+            low, high = starts[words][0] - 1, ends[words][-1] - 1
+            sums = np.cumsum(self.odds[bucket[low:high]] * inside[low:high, None], axis=0, dtype=np.float64)
+            before = np.vstack([np.zeros(len(self.names)), sums])
+            scores[words] = before[ends[words] - 1 - low] - before[starts[words] - 1 - low]
         fits = self.uses[:, NUMBERS[np.searchsorted(STARTS, codes[starts], side="right") - 1]].T
         scores = np.where(fits | ~fits.any(axis=1)[:, None], scores, scores - 1000)
         return best_path(scores, owner, self.switch), starts, ends, owner, begins
@@ -89,6 +97,7 @@ class LanguageModel:
 def best_path(scores: np.ndarray, owner: np.ndarray, switch: float) -> np.ndarray:
     """The best state of each word, where a change of state between words of one text costs ``switch``.
 
+    Of equally good states the first wins, and a text stays in its state rather than change at equal cost.
     The pass goes from word to word for all texts at once, so its steps are those of the longest text.
     """
     firsts = np.flatnonzero(np.diff(owner, prepend=-1))
@@ -96,8 +105,8 @@ def best_path(scores: np.ndarray, owner: np.ndarray, switch: float) -> np.ndarra
     order = np.argsort(-lengths, kind="stable")
     firsts, lengths = firsts[order], lengths[order]
     active = np.searchsorted(-lengths, -np.arange(1, lengths[0] + 1), side="right")  # texts with so many words
-    came = np.empty(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    came = np.empty(scores.shape, np.min_scalar_type(scores.shape[1]))
+    own = np.arange(scores.shape[1], dtype=came.dtype)
     total = scores[firsts]
     last = np.empty(len(firsts), np.int64)
     for step in range(1, lengths[0] + 1):

@@ -3,7 +3,8 @@
 Texts are encoded in batches inside Arrow functions, which return lengths only. A text is first cut
 at its safe boundaries, the single spaces between two visible characters: byte-level vocabularies
 never merge across them, so the lengths of the pieces add up to that of the text. Pieces are counted
-once and remembered, so a frequent word costs a look-up and a very long text no extra memory.
+once and remembered, so a frequent word costs a look-up and a very long text no extra memory. Long pieces,
+as in scripts without blanks, are cut further where punctuation follows a word, and not remembered.
 """
 
 from __future__ import annotations
@@ -24,19 +25,24 @@ REMEMBERED_PIECES = 400_000
 ENCODE_BYTES = 1_000_000
 
 SAFE_BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
+#: Also safe, but inside added tokens: before what is neither letter, digit nor white space, after a letter or digit.
+WORD_END = re.compile(r"(?<=[^\W_])(?=[^\w\s])")
 WHOLE_TEXT = re.compile(r"(?!)")
+#: Characters of a piece that counts as long.
+LONG_PIECE = 1000
 
 
-def boundary(path: str) -> re.Pattern:
-    """Where texts may be cut for the tokenizer at ``path``: nowhere unless it is a byte-level one that keeps white space."""
+def boundary(path: str) -> tuple[re.Pattern, list[str]]:
+    """Where texts may be cut for the tokenizer at ``path``, and its added tokens: nowhere unless it is a byte-level one that keeps white space."""
     if not path.endswith(".json"):
-        return WHOLE_TEXT
+        return WHOLE_TEXT, []
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     before = spec.get("pre_tokenizer") or {}
     plain = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
-    added = [t for t in spec.get("added_tokens", []) if " " in t["content"] or t.get("lstrip") or t.get("rstrip")]
-    return SAFE_BOUNDARY if plain and not spec.get("normalizer") and not added else WHOLE_TEXT
+    added = spec.get("added_tokens", [])
+    wide = any(" " in t["content"] or t.get("lstrip") or t.get("rstrip") for t in added)
+    return SAFE_BOUNDARY if plain and not spec.get("normalizer") and not wide else WHOLE_TEXT, [t["content"] for t in added]
 
 
 def encoder(path: str):
@@ -70,11 +76,17 @@ def batches_by_bytes(pieces: list[str]):
 
 def length_counter(path: str):
     """A function from a list of texts to an Arrow struct array of ``n_bytes`` and ``n_tokens``."""
-    encode, cuts = encoder(path), boundary(path)
+    encode, (cuts, added) = encoder(path), boundary(path)
     known: dict[str, int] = {"": 0}
 
+    def pieces_of(text: str) -> list[str]:
+        pieces = cuts.split(text)
+        if cuts is WHOLE_TEXT or max(map(len, pieces)) <= LONG_PIECE:
+            return pieces
+        return [part for p in pieces for part in ([p] if len(p) <= LONG_PIECE or any(a in p for a in added) else WORD_END.split(p))]
+
     def count(texts: list[str]) -> pa.Array:
-        pieces = [cuts.split(text) for text in texts]
+        pieces = [pieces_of(text) for text in texts]
         if len(known) > REMEMBERED_PIECES:
             known.clear()
             known[""] = 0
@@ -82,6 +94,9 @@ def length_counter(path: str):
         for batch in batches_by_bytes(new):
             known.update(zip(batch, encode(batch), strict=True))
         tokens = [sum(map(known.__getitem__, parts)) for parts in pieces]
+        for piece in new:
+            if len(piece) > LONG_PIECE:
+                del known[piece]
         return struct_array(n_bytes=pa.array([len(t.encode()) for t in texts], pa.int64()), n_tokens=pa.array(tokens, pa.int64()))
 
     return count
