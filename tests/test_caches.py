@@ -204,3 +204,11 @@ def test_second_refresh_reads_new_ticks_only(spark):
     before = store.folders("buckets_15min")
     stored_jobs.refresh_all(spark, f"{root}/b", f"{root}/store")
     assert TableStore(spark, f"{root}/store").read("timeline_15min").count() == store.read("timeline_15min").count() and before
+
+
+def test_cache_cut_at_a_time_is_filled_again(spark):
+    trades = _trades(spark)
+    full = L.cumulative_cashflow(trades)
+    cut = C.trim_after(full, at("20:00"))
+    assert C.watermark(cut) <= at("20:00") and 0 < cut.count() < full.count()
+    assert _sorted(cut.unionByName(C.refresh_totals(cut, trades))) == _sorted(full)

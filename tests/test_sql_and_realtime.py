@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tests.conftest import at, tick_frame, trade_frame
 from tidemark.config import DEFAULT_GRANULARITIES, granularity
 from tidemark.operators import ledger as L
+from tidemark.operators.ledger import cumulative_cashflow_between
 from tidemark.operators import portfolio as PF
 from tidemark.operators import timelines as TL
 from tidemark.plans import caches as C
 from tidemark.plans.realtime import realtime_timeline
 from tidemark.plans.sql_functions import register_sql_functions
+from tidemark.session import run_folder
 
 G15 = granularity("15min")
 
@@ -43,7 +45,7 @@ def test_sql_functions_equal_dataframe_queries(spark):
         "SELECT * FROM cumulative_cashflow(p_user_id => 'u1', p_after => TIMESTAMP '%s', p_before => TIMESTAMP '%s')"
         % (after.strftime("%Y-%m-%d %H:%M:%S"), before.strftime("%Y-%m-%d %H:%M:%S"))
     )
-    want = L.cumulative_cashflow_between(trades, after=after, before=before, user_id="u1")
+    want = cumulative_cashflow_between(trades, after=after, before=before, user_id="u1")
     assert got.count() > 0 and _same(got, want)
     got = spark.sql("SELECT * FROM position_metrics_15min(p_product_id => 'B')")
     assert _same(got, TL.position_metrics(ticks, trades, G15, now).where(F.col("product_id") == "B"))
@@ -73,3 +75,23 @@ def test_realtime_tiers_cover_the_timeline(spark):
     # A raw row at a tick time carries that tick's price.
     raw = out.where(F.col("source") == "raw").join(ticks.select("product_id", "timestamp", F.col("price").alias("_p")), ["product_id", "timestamp"])
     assert raw.where(F.col("price") != F.col("_p")).count() == 0
+
+
+def test_totals_function_filters_trades_before_summing(spark):
+    """Bounds and keys give what the operator gives, and reach the scan of a stored ledger."""
+    day = dt.timedelta(days=1)
+    rows = [(f"t{i}", f"u{i % 2}", "A", at("10:00") + (i // 3) * day, (-1) ** (i // 2) * i, 3, i) for i in range(1, 24)]
+    place = f"{run_folder(spark, 'test-sql')}/ledger"
+    trade_frame(spark, rows).write.parquet(place)
+    trades = spark.read.parquet(place)
+    register_sql_functions(spark, tick_frame(spark, [("A", at("10:00"), 1)]), trades, (granularity("1d"),), at("23:00"))
+    after, before = at("10:00") + 2 * day, at("10:00") + 5 * day
+    text = "SELECT * FROM cumulative_cashflow(p_user_id => 'u1', p_after => TIMESTAMP '{:%F %T}', p_before => TIMESTAMP '{:%F %T}')"
+    found = spark.sql(text.format(after, before))
+    want = cumulative_cashflow_between(trades, after, before, "u1")
+    assert sorted(found.collect()) == sorted(want.collect()) and want.count() > 1
+    assert found.schema == want.schema
+    assert sorted(spark.sql("SELECT * FROM cumulative_cashflow()").collect()) == sorted(cumulative_cashflow_between(trades).collect())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("LessThanOrEqual(timestamp" in line and "EqualTo(user_id,u1)" in line for line in scans)

@@ -12,9 +12,11 @@ whose arguments default to NULL ("all"):
   ``portfolio_timeline_<g>(p_user_id)``, ``position_latest(p_user_id,
   p_product_id)`` and ``portfolio_latest(p_user_id)``.
 
-The function bodies select from views of the DataFrame plans, so a call is
-planned by Catalyst as one query: a NULL argument folds away and a user or
-product argument is pushed through windows and joins to the Parquet scan.
+A call is planned by Catalyst as one query, in which a NULL argument folds away.
+``cumulative_cashflow`` applies its key arguments and ``p_before`` to the trades
+before it sums them, so all three reach the scan of a stored ledger.  The other
+bodies select from views of the DataFrame plans; there a user or product argument
+is pushed through windows and joins to the scan.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from tidemark.config import Granularity
 from tidemark.operators import ledger as L
 from tidemark.operators import portfolio as PF
 from tidemark.operators import timelines as TL
+from tidemark.types import TOTALS
 
 _TOTALS = (
     "user_id STRING, product_id STRING, timestamp TIMESTAMP, buy_units DECIMAL(20,6), sell_units DECIMAL(20,6), "
@@ -51,6 +54,29 @@ _KEY_ARGS = "p_user_id STRING DEFAULT NULL, p_product_id STRING DEFAULT NULL"
 _RANGE_ARGS = _KEY_ARGS + ", p_after TIMESTAMP DEFAULT NULL, p_before TIMESTAMP DEFAULT NULL"
 
 
+def _running_totals_sql(amounts: str) -> str:
+    """Running totals as in ``operators.ledger.cumulative_cashflow``, day by day, with the function's arguments where they save most.
+
+    ``amounts`` holds trades with their six components.
+    """
+    each = ", ".join(f"SUM({c}) AS {c}" for c in TOTALS)
+    before = ", ".join(f"SUM(SUM({c})) OVER (PARTITION BY user_id, product_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_{c}" for c in TOTALS)
+    exact = "CAST({} AS DECIMAL(37,12))"
+    running = ", ".join(
+        f"CAST(ROUND({exact.format(f'COALESCE(before_{c}, 0)')} + {exact.format(f'SUM({c}) OVER so_far')}, 6) AS DECIMAL(20,6)) AS {c}" for c in TOTALS
+    )
+    return f"""
+        WITH moments AS (
+            SELECT user_id, product_id, DATE_TRUNC('DAY', timestamp) AS day, timestamp, {each} FROM {amounts}
+            WHERE {_KEYS} AND (p_before IS NULL OR timestamp <= p_before)
+            GROUP BY user_id, product_id, timestamp
+        ), days AS (SELECT user_id, product_id, day, {before} FROM moments GROUP BY user_id, product_id, day)
+        SELECT * FROM (
+            SELECT user_id, product_id, timestamp, {running} FROM moments JOIN days USING (user_id, product_id, day)
+            WINDOW so_far AS (PARTITION BY user_id, product_id, day ORDER BY timestamp)
+        ) WHERE p_after IS NULL OR timestamp > p_after"""
+
+
 def _function(spark: SparkSession, name: str, args: str, returns: str, view: str, where: str) -> None:
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({args}) RETURNS TABLE ({returns}) "
@@ -68,10 +94,10 @@ def register_sql_functions(
 ) -> list[str]:
     """Register the views and table functions; returns the function names."""
     names = []
-    L.cumulative_cashflow(trades).createOrReplaceTempView(f"{prefix}cumulative_cashflow")
-    _function(
-        spark, "cumulative_cashflow", _RANGE_ARGS, _TOTALS, f"{prefix}cumulative_cashflow",
-        _KEYS + " AND (p_after IS NULL OR timestamp > p_after) AND (p_before IS NULL OR timestamp <= p_before)",
+    L.trade_components(trades).createOrReplaceTempView(f"{prefix}trade_amounts")
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION cumulative_cashflow({_RANGE_ARGS}) RETURNS TABLE ({_TOTALS}) "
+        f"RETURN {_running_totals_sql(f'{prefix}trade_amounts')}"
     )
     names.append("cumulative_cashflow")
     for g in granularities:

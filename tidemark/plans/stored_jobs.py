@@ -16,15 +16,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import max_time, ts_literal
+from tidemark.functions.time import ts_literal
 from tidemark.operators import timelines as TL
 from tidemark.operators.metrics import with_position_metrics
 from tidemark.operators.portfolio import portfolio_timeline
-from tidemark.operators.prices import as_bucket_ticks, buckets_in_range, late_changes, newest_by_bucket, newest_of, price_buckets
+from tidemark.operators.prices import buckets_in_range, late_changes, price_buckets
 from tidemark.operators.requests import booked_trades, trade_autofill as complete_requests
+from tidemark.config import utc
 from tidemark.plans import caches as C
+from tidemark.plans.bucket_store import refresh_buckets
+from tidemark.plans.changes import bring_up_to_date
 from tidemark.plans.jobs import ARRIVAL_CUT, NOW, configured
-from tidemark.session import computed_once, run_folder
+from tidemark.session import run_folder
 from tidemark.sources import ledger as LG
 from tidemark.sources import ticks as TK
 from tidemark.sources import tsv
@@ -183,36 +186,6 @@ def trim_caches(spark: SparkSession, folder: str, root: str | None = None) -> Da
 
 # --- timeline index caches --------------------------------------------------
 
-def _refresh_buckets(store: TableStore, ticks: DataFrame, granularities) -> tuple[dict, dict]:
-    """Bring every granularity's stored price buckets up to date; returns them, and those that this refresh opened.
-
-    The first refresh reads all ticks, each later one only ticks received since
-    the newest arrival among stored buckets.  These are folded into the slices
-    of the days they touch, late ticks included.  Coarser buckets follow from finer ones.
-    """
-    stored, opened, fresh = {}, {}, {}
-    for g in sorted(granularities, key=lambda g: g.width):
-        name = f"buckets_{g.suffix}"
-        exists = store.exists(name)
-        base = max((f for f in fresh if g.width % f.width == 0), key=lambda f: f.width, default=None)
-        if base is not None:
-            rows = fresh[base]
-        else:
-            since = max_time(store.read(name), "received_at") if exists else None
-            rows = as_bucket_ticks(ticks if since is None else ticks.where(F.col("received_at") >= ts_literal(since)))
-        fresh[g] = newest_by_bucket(rows, g)
-        if exists:
-            new = fresh[g] = computed_once(fresh[g])
-            keys = ["product_id", "timestamp"]
-            opened[g.suffix] = computed_once(new.join(store.read_slices(name, new), keys, "left_anti").select(*keys))
-            store.update(name, new, lambda old, new=new: newest_of(old.unionByName(new), *keys))
-        else:
-            store.write(name, fresh[g], split_by=["to_date(timestamp)"])
-            fresh[g] = store.read(name)
-        stored[g.suffix] = store.read(name).select("product_id", "timestamp", "price")
-    return stored, opened
-
-
 def _refresh_indexes(store: TableStore, trades: DataFrame, ticks: DataFrame, granularities, totals: DataFrame | None = None) -> None:
     """Extend (or cold-start) each granularity's index, then evict rows that left its window.
 
@@ -221,14 +194,15 @@ def _refresh_indexes(store: TableStore, trades: DataFrame, ticks: DataFrame, gra
     stored running totals, so the indexes share the totals cache instead of
     re-reading trades.
     """
-    buckets, opened = _refresh_buckets(store, ticks, granularities)
+    buckets, changed = refresh_buckets(store, ticks, granularities)
     for g in granularities:
         name = f"timeline_{g.suffix}"
+        opened = changed[g.suffix].where("old_price IS NULL").select("product_id", "timestamp") if g.suffix in changed else None
         states = TL.states_from_totals(totals, g) if totals is not None else None
         if not store.exists(name):
             store.write(name, C.timeline_index(trades, None, g, NOW, states, buckets[g.suffix]))
         else:
-            store.append(name, C.extend_timeline_index(store.read(name), trades, None, g, NOW, states, buckets[g.suffix], opened.get(g.suffix)))
+            store.append(name, C.extend_timeline_index(store.read(name), trades, None, g, NOW, states, buckets[g.suffix], opened))
         if C.needs_eviction(store.read(name), g, NOW):
             store.replace(name, lambda index, g=g: C.evict(index, g, NOW))
 
@@ -260,6 +234,22 @@ def refresh_all(spark: SparkSession, folder: str, root: str | None = None) -> Da
     return out
 
 
+# Messages received before it are stored when the sample dataset's changes are published.
+PUBLISHED_UPTO = utc(2025, 3, 31)
+
+
+def publish_valuation_changes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Take in newly arrived ticks and trades, and list every position valuation that they add or change.
+
+    A store that doesn't exist yet is first filled with what arrived before ``PUBLISHED_UPTO``.
+    """
+    store, gs = _store(spark, root, "publish"), configured(spark, folder)
+    ticks, trades = raw_ticks(spark, folder), raw_trades(spark, folder)
+    if not store.exists("published"):
+        bring_up_to_date(store, _arrived_before(ticks, PUBLISHED_UPTO), _arrived_before(trades, PUBLISHED_UPTO), gs, NOW)
+    return bring_up_to_date(store, ticks, trades, gs, NOW)
+
+
 def cached_position_metrics_15min(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """15-minute position metrics read through a stored index that holds the older half of the window.
 
@@ -376,7 +366,7 @@ def backfill_portfolios(spark: SparkSession, folder: str, root: str | None = Non
     append_ticks(store, tsv.load_tick_lines(tick_lines))
     append_trades(store, tsv.load_cashflow_lines(trade_lines))
     gs = configured(spark, folder)
-    buckets, _ = _refresh_buckets(store, store.read("ticks"), gs)
+    buckets, _ = refresh_buckets(store, store.read("ticks"), gs)
     daily = next(g for g in gs if g.suffix == "1d")
     states = TL.position_states(stored_trade_rows(store), daily)
     return portfolio_timeline(with_position_metrics(TL.valued_positions(states, buckets["1d"])))

@@ -79,6 +79,11 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self._frame(name, StructType.fromDDL(current.columns), current.paths)
 
+    def read_version(self, name: str, version: int) -> DataFrame:
+        """The table as it was at an earlier version."""
+        row = self.spark.read.schema(_VERSIONS_DDL).parquet(f"{self._path(name)}/_versions").where(F.col("version") == version).first()
+        return self._frame(name, StructType.fromDDL(row.columns), row.paths)
+
     def _save(self, name: str, df: DataFrame, split_by: Sequence[str], slices: int, partition_by: Sequence[str] = ()) -> list[str]:
         """Write ``df`` to a new folder; returns the paths to list, one per slice of a split table."""
         folder = uuid.uuid4().hex
