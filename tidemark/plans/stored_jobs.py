@@ -246,7 +246,7 @@ def publish_valuation_changes(spark: SparkSession, folder: str, root: str | None
     store, gs = _store(spark, root, "publish"), configured(spark, folder)
     ticks, trades = raw_ticks(spark, folder), raw_trades(spark, folder)
     if not store.exists("published"):
-        bring_up_to_date(store, _arrived_before(ticks, PUBLISHED_UPTO), _arrived_before(trades, PUBLISHED_UPTO), gs, NOW)
+        bring_up_to_date(store, _arrived_before(ticks, PUBLISHED_UPTO), _arrived_before(trades, PUBLISHED_UPTO), gs, NOW, tell=False)
     return bring_up_to_date(store, ticks, trades, gs, NOW)
 
 
