@@ -12,7 +12,7 @@ from tests.conftest import at, tick_frame, trade_frame
 from tidemark.config import granularity
 from tidemark.operators import ledger as L
 from tidemark.operators import prices as PR
-from tidemark.operators.asof import asof_lookup, interval_join
+from tidemark.operators.asof import asof_lookup, crowded_bins, interval_join
 from tidemark.operators.percentiles import approx_cutoffs, exact_cutoffs
 from tidemark.operators.prefix import chunked_running_sums
 
@@ -89,6 +89,21 @@ def test_asof_lookup_keeps_every_left_row(spark):
     assert got == [(1, 7), (2, 7), (3, 10), (4, None), (5, None), (6, 7)]
 
 
+def test_asof_lookup_spreads_a_crowded_hour(spark):
+    """Most rows of one key fall into a few minutes; smaller parts don't change what is found."""
+    rnd = random.Random(3)
+    times = [at("10:00") + dt.timedelta(milliseconds=int(600_000 * rnd.random() ** 3)) for _ in range(900)] + [at("08:30"), at("13:10"), at("13:20")]
+    right = spark.createDataFrame([("A", t, i) for i, t in enumerate(sorted(set(times[::2])))], "k string, rt timestamp, v int")
+    left = spark.createDataFrame([("A", t, i) for i, t in enumerate(times[1::2])] + [("B", at("10:00"), -1)], "k string, t timestamp, n int")
+    found = [sorted(map(tuple, asof_lookup(left, right, ["k"], "t", "rt", ["v"], most_rows=most).collect())) for most in (50, 10**6)]
+    assert found[0] == found[1] and len(found[0]) == left.count()
+
+    hour = right.select("k", F.lit(0).alias("_bin"), F.floor(F.unix_seconds("rt") % 3600).alias("_slot")).where("_slot < 600")
+    (cuts,) = [r._cuts for r in crowded_bins(hour, ["k"], 50).collect()]
+    sizes = [hour.where(F.col("_slot").between(a, b - 1)).count() for a, b in zip(sorted(cuts), [*sorted(cuts)[1:], 3600])]
+    assert len(sizes) > 5 and sum(sizes) == hour.count()
+
+
 def test_price_at_trade_counts_tick_at_same_instant(spark):
     ticks = tick_frame(spark, [("A", at("10:00"), 1), ("A", at("10:05"), 2)])
     trades = trade_frame(spark, [("1", "u", "A", at("10:05"), 1, 2, 2), ("2", "u", "A", at("09:59"), 1, 1, 1), ("3", "u", "Z", at("10:05"), 1, 1, 1)])

@@ -9,7 +9,8 @@ Spark has no public as-of join, so two compositions are used:
 * ``asof_lookup`` unions query rows with state rows and forward-fills the
   latest state within ``(key, time bin)``; the state that closes each earlier
   bin is carried in through a small per-bin table, so a key with a huge share
-  of rows is still split by time.
+  of rows is still split by time.  Bins that hold too many rows for one task
+  are cut further, at times that follow their own rows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import DAY_MICROS, day_bin
+from tidemark.session import computed_once
+
+# Each time bin has this many slots; crowded bins are cut between them.
+SLOTS = 3600
+# Cut times are broadcast up to this many (under 2 MB).
+MOST_BROADCAST_CUTS = 50_000
 
 
 def interval_join(
@@ -64,6 +71,33 @@ def interval_join(
     return joined.drop("_bin", "_valid_to")
 
 
+def crowded_bins(rows: DataFrame, key: Sequence[str], most_rows: int) -> DataFrame:
+    """Where to cut the bins that hold more than ``most_rows`` rows: ``key, _bin, _cuts``.
+
+    ``rows`` have their ``_bin`` and the ``_slot`` within it.  ``_cuts`` are the slots at
+    which parts of about ``most_rows`` rows start.  Rows of one slot stay together.
+    """
+    bins = [*key, "_bin"]
+    crowded = rows.groupBy(*bins).count().where(F.col("count") > most_rows)
+    slots = rows.join(crowded, bins, "left_semi").groupBy(*bins, "_slot").count()
+    upto = Window.partitionBy(*bins).orderBy("_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    part = F.floor((F.sum("count").over(upto) - F.col("count")) / most_rows)
+    starts = slots.withColumn("_part", part).groupBy(*bins, "_part").agg(F.min("_slot").alias("_start"))
+    return starts.groupBy(*bins).agg(F.collect_list("_start").alias("_cuts"))
+
+
+def _split_crowded(rows: DataFrame, key: Sequence[str], most_rows: int) -> DataFrame:
+    """``rows`` with the number of their ``_part`` within the bin; 0 throughout bins that aren't crowded."""
+    cuts = computed_once(crowded_bins(rows, key, most_rows))
+    n_cuts = cuts.agg(F.sum(F.size("_cuts"))).first()[0]
+    if not n_cuts:
+        return rows.withColumn("_part", F.lit(0))
+    if n_cuts <= MOST_BROADCAST_CUTS:
+        cuts = F.broadcast(cuts)
+    part = F.size(F.filter("_cuts", lambda start: start <= F.col("_slot")))
+    return rows.join(cuts, [*key, "_bin"], "left").withColumn("_part", F.when(F.col("_cuts").isNull(), 0).otherwise(part)).drop("_cuts")
+
+
 def asof_lookup(
     left: DataFrame,
     right: DataFrame,
@@ -72,12 +106,14 @@ def asof_lookup(
     right_time: str,
     payload: Sequence[str],
     bin_micros: int = 3_600_000_000,
+    most_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add to each ``left`` row the ``payload`` of the latest ``right`` row with
     the same key and ``right_time <= left_time`` (NULLs when there is none).
 
     ``right`` must have at most one row per ``(key, right_time)``.  Every left
-    row is kept, duplicates included.
+    row is kept, duplicates included.  Bins of more than ``most_rows`` rows are
+    spread over several tasks; this doesn't change the result.
     """
     key, payload = list(key), list(payload)
     left_cols = left.columns
@@ -99,22 +135,21 @@ def asof_lookup(
     )
     r = r.withColumn("_row", F.lit(None).cast(l.schema["_row"].dataType))
     both = r.unionByName(l).withColumn("_bin", day_bin(F.col("_time"), bin_micros))
+    slot = F.floor(F.pmod(F.unix_micros("_time"), F.lit(bin_micros)) * SLOTS / bin_micros)
+    both = _split_crowded(both.withColumn("_slot", slot), key, most_rows)
+    part = [*key, "_bin", "_part"]
 
-    # State that closes each bin, carried into later bins of the same key.
-    closing = both.groupBy(*key, "_bin").agg(F.max(F.when(F.col("_side") == 0, F.col("_state"))).alias("_close"))
-    carry_w = Window.partitionBy(*key).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    carried = closing.select(*key, "_bin", F.last("_close", ignorenulls=True).over(carry_w).alias("_carry"))
+    # State that closes each part, carried into later parts of the same key.
+    closing = both.groupBy(*part).agg(F.max(F.when(F.col("_side") == 0, F.col("_state"))).alias("_close"))
+    carry_w = Window.partitionBy(*key).orderBy("_bin", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = closing.select(*part, F.last("_close", ignorenulls=True).over(carry_w).alias("_carry"))
 
-    fill_w = (
-        Window.partitionBy(*key, "_bin")
-        .orderBy("_time", "_side")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    fill_w = Window.partitionBy(*part).orderBy("_time", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = (
-        both.withColumn("_in_bin", F.last("_state", ignorenulls=True).over(fill_w))
+        both.withColumn("_in_part", F.last("_state", ignorenulls=True).over(fill_w))
         .where(F.col("_side") == 1)
-        .join(carried, [*key, "_bin"], "left")
-        .withColumn("_match", F.coalesce("_in_bin", "_carry"))
+        .join(carried, part, "left")
+        .withColumn("_match", F.coalesce("_in_part", "_carry"))
     )
     return filled.select(
         *[F.col(f"_row.{c}").alias(c) for c in left_cols],

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import DEFAULT_GRANULARITIES, Granularity, granularities_from, granularity, utc
 from tidemark.operators import ledger as L
+from tidemark.operators import money_weighted as MW
 from tidemark.operators import portfolio as PF
 from tidemark.operators import prices as PR
 from tidemark.operators import returns as RT
@@ -295,6 +296,11 @@ def portfolio_roi_1d(spark: SparkSession, folder: str) -> DataFrame:
     return RT.simple_roi(portfolio_timeline_1d(spark, folder), ["user_id", "timestamp"])
 
 
+def money_weighted_return(spark: SparkSession, folder: str) -> DataFrame:
+    """The one rate at which each user's money in and out grows to the portfolio's current value."""
+    return MW.money_weighted_return(portfolio_latest(spark, folder), trades(spark, folder), PR.latest_prices(tick_messages(spark, folder)))
+
+
 def holdings_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every current position with its user's and product's name and its time-weighted return so far."""
     return RT.holdings_report(
