@@ -689,7 +689,32 @@ WHERE n = 6 AND regexp_matches(user_id, '{_UUID_RE}') AND regexp_matches(product
   AND (m_text = '\\N' OR user_money IS NOT NULL)"""
 )
 
+# Where the first message received wins, mirrored arrival times let the last one win.
+_CORRECTED = """
+last_trades AS (SELECT * REPLACE (-epoch_us(received_at) AS received_at) FROM cashflow),
+last_ticks AS (SELECT * REPLACE (-epoch_us(received_at) AS received_at) FROM price_update)"""
+_CORRECTED_METRICS = position_metrics("1d").replace("FROM cashflow", "FROM last_trades").replace("FROM price_update", "FROM last_ticks")
+_RESTATED = ["price", "units", "fees", "market_value", "unrealized_returns"]
+
+RESTATE_CORRECTIONS = (
+    _with(_CORRECTED, f"\nbefore AS ({position_metrics('1d')})", f"\nafterwards AS ({_CORRECTED_METRICS})")
+    + "\nSELECT user_id, product_id, timestamp, "
+    + ", ".join(f"before.{c} AS old_{c}, afterwards.{c} AS new_{c}" for c in _RESTATED)
+    + "\nFROM before FULL JOIN afterwards USING (user_id, product_id, timestamp)\nWHERE "
+    + " OR ".join(f"before.{c} IS DISTINCT FROM afterwards.{c}" for c in ["price", *_TOT])
+)
+
+RETIRE_OLD_PRICES = (
+    _with(STORED_TICKS, *(_buckets(width, f"buckets_{s}") for s, width in _WIDTH.items()))
+    + """
+SELECT 'raw' AS source, product_id, timestamp, price FROM stored_ticks
+QUALIFY timestamp >= TIMESTAMPTZ '2025-02-14 12:00:00+00' OR timestamp = max(timestamp) OVER (PARTITION BY product_id)"""
+    + "".join(f"\nUNION ALL SELECT '{s}', product_id, timestamp, price FROM buckets_{s} WHERE timestamp >= TIMESTAMPTZ '2018-05-15 12:00:00+00'" for s in _WIDTH)
+)
+
 _MORE = {
+    "restate_corrections": RESTATE_CORRECTIONS,
+    "retire_old_prices": RETIRE_OLD_PRICES,
     "ingest_price_update": INGEST_PRICE_UPDATE,
     "write_ticks_by_month": WRITE_TICKS_BY_MONTH,
     "tick_gaps": TICK_GAPS,

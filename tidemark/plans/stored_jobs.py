@@ -27,6 +27,7 @@ from tidemark.plans import caches as C
 from tidemark.plans.bucket_store import refresh_buckets
 from tidemark.plans.changes import bring_up_to_date
 from tidemark.plans.jobs import ARRIVAL_CUT, NOW, configured
+from tidemark.plans.upkeep import apply_corrections, retire_prices
 from tidemark.session import run_folder
 from tidemark.sources import ledger as LG
 from tidemark.sources import ticks as TK
@@ -250,6 +251,26 @@ def publish_valuation_changes(spark: SparkSession, folder: str, root: str | None
     return bring_up_to_date(store, ticks, trades, gs, NOW)
 
 
+def restate_corrections(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply corrected ticks and trades that ingest turned down, and list the daily valuations that this restates."""
+    store, gs = _store(spark, root, "corrections"), configured(spark, folder)
+    ticks, trades = raw_ticks(spark, folder), raw_trades(spark, folder)
+    ingest_ticks(store, ticks)
+    ingest_trades(store, trades)
+    return apply_corrections(store, ticks, trades, gs, NOW, next(g for g in gs if g.suffix == "1d"))
+
+
+# When old prices of the sample dataset are retired.
+RETIRED_AT = utc(2025, 5, 15, 12)
+
+
+def retire_old_prices(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Remove raw ticks after 90 days and price buckets after 7 years; returns every price left."""
+    store = _store(spark, root, "retired")
+    ingest_ticks(store, raw_ticks(spark, folder))
+    return retire_prices(store, configured(spark, folder), RETIRED_AT)
+
+
 def cached_position_metrics_15min(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """15-minute position metrics read through a stored index that holds the older half of the window.
 
