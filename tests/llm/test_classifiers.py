@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark.llm import language_id, quality_classifier, toxicity, url_filter
+from tidemark.llm.url_labels import labelled_urls
 
 SYLLABLES = ("ba", "ne", "ti", "lor", "mun", "sa", "ke", "ri", "dol", "pa")
 
@@ -131,11 +132,13 @@ def test_url_classifier_learns_from_labelled_urls(spark):
 
 
 def test_urls_without_a_rule_are_judged_by_what_they_name(spark):
-    """The hosts are made up."""
-    bad = [f"https://{host}.example.{end}/{lang}/7" for host in ("royal-casino", "pills-direct", "m.poker-room") for end in ("com", "org") for lang in ("en", "es")]
-    good = [f"https://{host}.example.{end}/{lang}/7" for host in ("city-library", "www.gardening", "m.weather-report") for end in ("com", "org") for lang in ("en", "es")]
+    """The hosts are made up, and none is in the labelled table."""
+    bad = [f"https://{host}.example.{end}/{lang}/7" for host in ("grand-casino-club", "pills-direct", "m.poker-night") for end in ("com", "org") for lang in ("en", "es")]
+    good = [f"https://{host}.example.{end}/{lang}/7" for host in ("county-library", "www.gardeners", "m.weather-report") for end in ("com", "org") for lang in ("en", "es")]
     pages = spark.createDataFrame(list(enumerate(bad + good)), "page_id long, url string")
     found = url_filter.url_verdicts(pages).where("rule is null").collect()
+    known = {url.split("/")[2] for url, _ in labelled_urls()}
+    assert not known & {url.split("/")[2] for url in bad + good}
     assert len(found) == 24 and all(r.verdict == ("block" if r.page_id < len(bad) else "allow") for r in found)
 
 

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tidemark.llm.common import small_batches
-from tidemark.llm.linear import fit_logistic, margin, sigmoid
+from tidemark.llm.linear import fit_logistic, sigmoid
 from tidemark.llm.quality_rules import ngram_buckets
 from tidemark.llm.url_labels import labelled_urls
 
 #: Rules as host and path, with their verdicts.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-FEATURES = 2048
+FEATURES = 16384
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -49,6 +49,15 @@ def address_features(host: str, path: str) -> np.ndarray:
     return np.sqrt(np.concatenate([f / max(1, f.sum()) for f in found])).astype(np.float32)
 
 
+def address_margin(host: str, path: str, weights: np.ndarray) -> float:
+    """The classifier's margin for an address, from the features that aren't 0."""
+    total, half = weights[-1], FEATURES // 2
+    for start, part in ((0, f" {host} "), (half, f"{path} ")):
+        found, counts = np.unique(ngram_buckets(part) % half, return_counts=True)
+        total += np.sqrt(counts / max(1, counts.sum())) @ weights[start + found]
+    return float(total)
+
+
 def train(labelled: DataFrame, most_rows: int = 4000) -> np.ndarray:
     """Weights from a table of ``host, path, verdict``.
 
@@ -61,7 +70,12 @@ def train(labelled: DataFrame, most_rows: int = 4000) -> np.ndarray:
     rows = blocked[:n_blocked] + allowed[: most_rows - n_blocked]
     if not rows:
         return np.zeros(FEATURES + 1)
-    return fit_logistic(np.stack([address_features(r[0] or "", r[1] or "") for r in rows]), np.array([r[2] for r in rows]))
+    features = np.stack([address_features(r[0] or "", r[1] or "") for r in rows])
+    # Features that no row has keep a weight of 0.
+    seen = features.any(axis=0)
+    weights = np.zeros(FEATURES + 1)
+    weights[np.append(seen, True)] = fit_logistic(features[:, seen], np.array([r[2] for r in rows]))
+    return weights
 
 
 def block_score(host: Column, path: Column, weights: np.ndarray) -> Column:
@@ -72,7 +86,7 @@ def block_score(host: Column, path: Column, weights: np.ndarray) -> Column:
     @arrow_udf("double")
     def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         pairs = zip(hosts.to_pylist(), paths.to_pylist())
-        return pa.array([float(sigmoid(margin(address_features(h or "", p or "")[None], weights))[0]) for h, p in pairs], pa.float64())
+        return pa.array([float(sigmoid(address_margin(h or "", p or "", weights))) for h, p in pairs], pa.float64())
 
     return judge(host, path)
 

@@ -1,63 +1,219 @@
-"""Labelled addresses that teach the URL classifier which hosts and paths to block.
+"""A small table of labelled addresses that teach the URL classifier which hosts and paths to block.
 
-Every name is dealt evenly over the same subdomains, endings, languages and companion words, so only the
-names themselves tell the verdicts apart. All hosts lie in reserved domains; none is a real site.
+All are made up, in the way such sites name themselves, and lie in domains reserved for examples.
 """
 
 from __future__ import annotations
 
-from itertools import cycle
-
-#: What blocked hosts and paths speak of: gambling, adult content, dubious medicine and credit, advertising, spam, malware and piracy.
+#: Gambling, adult content, dubious medicine and credit, piracy, deceit and pure advertising.
 BLOCKED = """
-casino poker slots jackpot roulette blackjack betting bets bet gambling lottery bingo sportsbook wager
-adult porn xxx sex escort webcam-girls hot-singles nude erotic hentai fetish milf
-pills viagra cialis pharma-discount steroids weight-loss miracle-cure painkillers tramadol
-payday-loan quick-loans get-rich crypto-doubler forex-signals make-money binary-options
-ads ad adserver popads banner-ads doubleclicks tracking tracker pixel-track clickbait affiliate-clicks popunder
-spam spammer bulk-mail seo-links link-farm backlinks doorway email-blast
-malware phishing keylogger trojan ransom scam fake-login account-verify free-iphone prize-winner
-warez cracked keygen serial-keys torrent pirated nulled replica-watches fake-ids
+royal-casino.example/bonus/no-deposit
+www.casinolounge.example/en/slots
+onlinecasino24.example/jackpot
+luckyslots.example/free-spins
+slot-machines.example/play
+casino-palace.example/es/bono
+livecasino.example/de/spiele
+www.megacasino.example/fr/bonus
+casino.vipgames.example/en/roulette
+casino-spins.example/1
+pokerroom.example/tournaments/join
+online-poker.example/es/jugar
+m.pokerchips.example/en/
+www.mobile-casino.example/es/
+texas-poker-cash.example/
+www.betmaster.example/football/odds
+sportsbetting.example/live-bets
+free-bets-daily.example/
+roulette-wheel.example/win-real-money
+bingo-jackpots.example/signup
+lotterywinner.example/claim-prize
+gambling-tips.example/blackjack
+xxx-videos.example/watch/8812
+www.hotporn.example/categories
+pornmovies.example/free
+sexchat.example/live/rooms
+adult-dating.example/meet-singles-tonight
+adult-videos.example/es/gratis
+hot-singles.example/es/1
+www.adultmovies.example/fr/1
+porn-tube.example/de/neu
+adultcams.example/models
+nude-pictures.example/gallery/12
+escort-service.example/city
+hotgirls.example/webcam
+buy-viagra.example/no-prescription
+cheapcialis.example/order
+www.discount-pills.example/shop/pills
+pillstore.example/cheap-meds
+diet-pills.example/es/comprar
+sleeping-pills.example/en/7-days
+steroids-shop.example/buy-online
+weightloss-miracle.example/lose-20-pounds
+slimming-pills.example/offer
+painkillers-online.example/without-prescription
+payday-loans-now.example/apply
+instantloan.example/bad-credit-ok
+quick-cash.example/get-money-today
+get-rich-fast.example/secret
+make-money-home.example/earn-5000-a-week
+loans-today.example/no-credit-check
+crypto-doubler.example/send-btc
+bitcoin-profit.example/guaranteed
+forex-signals.example/vip
+binaryoptions.example/trade-now
+free-iphone-winner.example/claim
+giveaway-prizes.example/congratulations
+you-won.example/survey/reward
+account-verify.example/login/secure-update
+secure-login-update.example/verify/password
+paymentconfirm.example/signin/verify-account
+free-download-crack.example/keygen
+cracked-software.example/serial-keys
+warez-world.example/full-version-crack
+torrents-hd.example/movies/download
+free-movies-stream.example/watch-online-free
+replica-watches.example/cheap-luxury
+fake-documents.example/buy-passport
+designer-replica.example/bags/sale
+ads.mediatrack.example/banner/click
+adserver.example/pop?id=3
+www.clicktracker.example/redirect
+popunder-ads.example/serve
+trafficexchange.example/autosurf
+seo-backlinks.example/buy-links
+buy-followers.example/cheap-likes
+linkfarm.example/directory/submit
+spam-mailer.example/bulk-email
+emailblast.example/buy-list
+malware-scan.example/your-pc-is-infected
+pc-cleaner-free.example/download-now
+virus-alert.example/call-support
+hacktool.example/trojan/builder
+psychic-hotline.example/love-spells
+miracle-cure.example/doctors-hate-this
+news-site.example/sponsored/casino-bonus
+forum.townpage.example/user/cheap-viagra-online
+blog.oldpages.example/tag/free-porn
+downloads.hobby.example/crack/keygen.exe
 """.split()
 
-#: Ordinary subjects in several languages.
+#: Ordinary sites in several languages, some with words that look a little like blocked ones.
 ALLOWED = """
-garden library museum university school college academy science physics chemistry biology history geography
-weather climate ocean mountain river forest farm farmers animals birds insects fishing hiking cycling running athletics
-recipes kitchen bakery cooking coffee tea restaurant market bookshop books reading poetry novels writers language
-news times herald gazette journal magazine tribune daily press radio television cinema theatre music orchestra
-health hospital clinic nursing dentist medicine research institute laboratory engineering software computing database
-council government parliament justice police fire-brigade citizens community charity church volunteers
-travel railway airport harbour bridge museum-guide hotel maps atlas astronomy planets rockets satellites
-football tennis chess swimming rowing handball archery winter summer window winners address adding trackside
-painting sculpture photography design architecture furniture carpentry knitting pottery
-bibliothek schule zeitung wetter garten rathaus verein wissenschaft nachrichten handwerk
-jardin ecole musique cuisine mairie voyage histoire journaux sante nature
-escuela cocina noticias ayuntamiento viajes salud deportes ciencia historia musica
-thesis theory thread weather-station other-thoughts mother-tongue north south earth strength
-station nation education tradition relation motion table stable cable double english british fresh
+www.city-library.example/opening-hours
+museum-of-nature.example/exhibitions/dinosaurs
+riverside-school.example/timetable
+university.example/departments/physics
+www.townhall.example/services/parking
+weather-station.example/forecast/tomorrow
+dailynews.example/politics/2021/04/budget
+www.morning-herald.example/local/bridge-opens
+science-journal.example/articles/10234
+gardening.example/tips/tomatoes
+homecooking.example/recipes/bread
+bakery-miller.example/products
+coffeehouse.example/menu
+bookshop.example/new-releases
+www.poetry-corner.example/authors
+history-society.example/archive/1890
+mountain-club.example/routes/easy
+sailing.example/lessons
+football-league.example/results/saturday
+chess-club.example/openings
+tennis-courts.example/booking
+cycle-repair.example/workshop
+railway-times.example/stations
+airport-info.example/arrivals
+hotel-seaview.example/rooms
+travelguide.example/asia/temples
+health-centre.example/vaccination
+dentist-brown.example/contact
+hospital.example/wards/children
+pharmacy-museum.example/history
+nursing-college.example/courses
+software-docs.example/manual/install
+developer.example/reference/strings
+opensource-project.example/download/source
+www.astronomy.example/planets/saturn
+chemistry-lab.example/experiments
+mathematics.example/theorems/proof
+geology.example/rocks
+birdwatching.example/species/heron
+animal-shelter.example/adopt
+farmers-market.example/vegetables
+village-church.example/events
+charity-run.example/register
+volunteers.example/how-to-help
+parliament.example/debates
+courts.example/judgments
+tax-office.example/forms
+credit-union.example/savings
+insurance-advice.example/questions
+law-firm.example/team
+architects.example/projects/library
+carpenter.example/furniture
+paint-and-paper.example/colours
+music-school.example/piano
+orchestra.example/concerts
+theatre-royal.example/tickets
+filmfestival.example/programme
+photo-album.example/landscapes
+knitting-patterns.example/socks
+toys-and-games.example/puzzles
+essex-history.example/parish-records
+adult-education.example/evening-classes
+winning-essays.example/students
+address-book.example/help
+badminton.example/rules
+spices.example/pepper
+www.stadtbibliothek.example/oeffnungszeiten
+grundschule.example/eltern
+wetterdienst.example/vorhersage
+gartenbau.example/ratgeber/rosen
+tageszeitung.example/wirtschaft
+wanderverein.example/termine
+www.mairie.example/demarches
+cuisine-facile.example/recettes/soupe
+journal-du-soir.example/culture
+lycee.example/inscriptions
+voyages.example/destinations/montagne
+jardin-botanique.example/visites
+www.ayuntamiento.example/tramites
+biblioteca.example/catalogo
+noticias-hoy.example/deportes
+cocina-casera.example/recetas/arroz
+colegio.example/calendario
+museo.example/horarios
+wiki.example/index.html
+blog.martha.example/2019/07/summer-walk
+forum.woodwork.example/thread/331
+shop.pottery.example/bowls
+karlo.example/about
+venira.example/
+cathedral.example/en/7-days
+www.dolmera.example/es/
+rowing-club.example/1
+m.farmhouse.example/fr/1
+observatory.example/de/neu
+kitchen-garden.example/es/gratis
+www.fire-brigade.example/en/
+lakeside-inn.example/fr/
+pintora.example/de/
+harbour-master.example/es/1
+tomasel.example/en/index
+ornith.example/page/2
+belagro.example/contact
+www.sundari.example/team
+lunetto.example/news
+harvik.example/products/17
 """.split()
 
-#: Sites are often called by invented words; these parts make some, so that an unknown name alone is no reason to block.
-STARTS = "an ar be bri ca con da del e fi flo ga gre ha i in ja ka li lo ma mer mo ne no o or pa pre qui ra re sa sha so ta te ther thi tho ti tri u un va ve wa whi wo ya za".split()
-ENDS = "al an and ant ate ble ed el en ent er es ha he her ia ic ing ion ist ity ive ly ment nd ness nt on or ou ra re sh st th the ti tion ton um ver wh".split()
 
-COMPANIONS = ("", "online", "free", "best", "win", "cheap", "my", "the", "top", "farm", "hub", "world")
-SUBDOMAINS = ("", "www.", "m.", "blog.", "shop.")
-ENDINGS = ("example.com", "example.net", "example.org", "test")
-PATHS = ("", "/", "/en/{}", "/de/{}.html", "/fr/{}/", "/es/{}", "/{}")
+#: Each address stands in all of these domains, so that they tell nothing about the verdict.
+DOMAINS = (".example/", ".example.com/", ".example.net/", ".example.org/")
 
 
 def labelled_urls() -> list[tuple[str, str]]:
-    """``(url, verdict)`` pairs: each name within hosts, and some in paths on ordinary hosts."""
-    found = []
-    invented = [start + ENDS[(i * 5 + k * 7) % len(ENDS)] + ENDS[(i * 11 + k * 13) % len(ENDS)] for i, start in enumerate(STARTS) for k in range(20)]
-    for names, verdict, times in ((BLOCKED, "block", 12), (ALLOWED, "allow", 4), (invented, "allow", 1)):
-        companions, subdomains, endings, paths, hosts = map(cycle, (COMPANIONS, SUBDOMAINS, ENDINGS, PATHS, ALLOWED))
-        for number, name in enumerate(name for name in names for _ in range(times)):
-            words = [w for w in (name, next(companions)) if w]
-            host = "-".join(words if number % 2 else words[::-1])
-            found.append((f"https://{next(subdomains)}{host}.{next(endings)}{next(paths).format(number * 7919 % 10**6)}", verdict))
-            if number % 4 == 0:
-                found.append((f"https://{next(subdomains)}{next(hosts)}.{next(endings)}/{name}/{number}", verdict))
-    return found
+    """``(url, verdict)`` pairs."""
+    labelled = [(address, verdict) for verdict, table in (("block", BLOCKED), ("allow", ALLOWED)) for address in table]
+    return [(f"https://{address.replace(DOMAINS[0], domain)}", verdict) for address, verdict in labelled for domain in DOMAINS]
