@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from tests.conftest import at, tick_frame, trade_frame
+from tests.conftest import DAY, at, tick_frame, trade_frame
 from tidemark.config import granularity
 from tidemark.operators import ledger as L
 from tidemark.operators import prices as PR
@@ -111,6 +111,15 @@ def test_price_at_trade_counts_tick_at_same_instant(spark):
     assert got == [("09:59", "A", None), ("10:05", "A", Decimal("2.000000")), ("10:05", "Z", None)]
 
 
+def test_price_at_trade_takes_messages_as_ingest_stores_them(spark):
+    """Resends and invalid messages don't count, whichever comes first in the input."""
+    first, resent = ("A", at("10:00"), 3, at("10:01")), ("A", at("10:00"), 9, at("11:00"))
+    messages = [resent, first, ("A", at("10:00"), 4, at("10:01")), ("A", at("10:04"), None), ("A", None, 5, at("10:00"))]
+    trades = trade_frame(spark, [("1", "u", "A", at("10:05"), 1, 2, 2), ("2", "u", "A", at("10:05", DAY + dt.timedelta(days=3)), 1, 2, 2)])
+    found = PR.price_at_trade(trades, tick_frame(spark, messages)).collect()
+    assert [r.market_price for r in found] == [3, 3] and {r.market_timestamp for r in found} == {r.market_timestamp for r in found[:1]}
+
+
 def test_exact_percentiles_match_brute_force(spark):
     rnd = random.Random(11)
     times = [at("00:00") + dt.timedelta(minutes=rnd.randrange(0, 5000)) for _ in range(501)]

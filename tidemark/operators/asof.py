@@ -24,7 +24,7 @@ from tidemark.functions.time import DAY_MICROS, day_bin
 from tidemark.session import computed_once
 
 # Each time bin has this many slots; crowded bins are cut between them.
-SLOTS = 3600
+SLOTS = 86_400
 # Cut times are broadcast up to this many (under 2 MB).
 MOST_BROADCAST_CUTS = 50_000
 
@@ -79,7 +79,8 @@ def crowded_bins(rows: DataFrame, key: Sequence[str], most_rows: int) -> DataFra
     """
     bins = [*key, "_bin"]
     crowded = rows.groupBy(*bins).count().where(F.col("count") > most_rows)
-    slots = rows.join(crowded, bins, "left_semi").groupBy(*bins, "_slot").count()
+    # There are few crowded bins: at most one for each `most_rows` rows.
+    slots = rows.join(F.broadcast(crowded), bins, "left_semi").groupBy(*bins, "_slot").count()
     upto = Window.partitionBy(*bins).orderBy("_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     part = F.floor((F.sum("count").over(upto) - F.col("count")) / most_rows)
     starts = slots.withColumn("_part", part).groupBy(*bins, "_part").agg(F.min("_slot").alias("_start"))
@@ -105,53 +106,38 @@ def asof_lookup(
     left_time: str,
     right_time: str,
     payload: Sequence[str],
-    bin_micros: int = 3_600_000_000,
+    bin_micros: int = DAY_MICROS,
     most_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add to each ``left`` row the ``payload`` of the latest ``right`` row with
     the same key and ``right_time <= left_time`` (NULLs when there is none).
 
-    ``right`` must have at most one row per ``(key, right_time)``.  Every left
-    row is kept, duplicates included.  Bins of more than ``most_rows`` rows are
+    Of several ``right`` rows at one time, the one with the greatest ``payload``,
+    compared column by column, counts; so tick messages need no deduplication
+    first.  Every left row is kept, duplicates included.  Bins of more than ``most_rows`` rows are
     spread over several tasks; this doesn't change the result.
     """
     key, payload = list(key), list(payload)
-    left_cols = left.columns
-    state = F.struct(F.col(right_time).alias("_t"), *[F.col(p) for p in payload])
-    r = right.select(
-        *key,
-        F.col(right_time).alias("_time"),
-        F.lit(0).alias("_side"),
-        state.alias("_state"),
-        F.lit(None).alias("_row"),
-    )
-    l_struct = F.struct(*[F.col(c) for c in left_cols])
-    l = left.select(
-        *key,
-        F.col(left_time).alias("_time"),
-        F.lit(1).alias("_side"),
-        F.lit(None).cast(r.schema["_state"].dataType).alias("_state"),
-        l_struct.alias("_row"),
-    )
-    r = r.withColumn("_row", F.lit(None).cast(l.schema["_row"].dataType))
-    both = r.unionByName(l).withColumn("_bin", day_bin(F.col("_time"), bin_micros))
+    others = [c for c in left.columns if c not in (*key, left_time)]
+    state = F.struct(right_time, *[p for p in payload if p != right_time])
+    r = right.select(*key, F.col(right_time).alias("_time"), F.lit(0).alias("_side"), state.alias("_state"))
+    l = left.select(*key, F.col(left_time).alias("_time"), F.lit(1).alias("_side"), *others)
+    both = r.unionByName(l, allowMissingColumns=True).withColumn("_bin", day_bin(F.col("_time"), bin_micros))
     slot = F.floor(F.pmod(F.unix_micros("_time"), F.lit(bin_micros)) * SLOTS / bin_micros)
     both = _split_crowded(both.withColumn("_slot", slot), key, most_rows)
     part = [*key, "_bin", "_part"]
 
     # State that closes each part, carried into later parts of the same key.
-    closing = both.groupBy(*part).agg(F.max(F.when(F.col("_side") == 0, F.col("_state"))).alias("_close"))
+    closing = both.groupBy(*part).agg(F.max("_state").alias("_close"))
     carry_w = Window.partitionBy(*key).orderBy("_bin", "_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = closing.select(*part, F.last("_close", ignorenulls=True).over(carry_w).alias("_carry"))
 
     fill_w = Window.partitionBy(*part).orderBy("_time", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = (
-        both.withColumn("_in_part", F.last("_state", ignorenulls=True).over(fill_w))
+        both.withColumn("_in_part", F.max("_state").over(fill_w))
         .where(F.col("_side") == 1)
         .join(carried, part, "left")
         .withColumn("_match", F.coalesce("_in_part", "_carry"))
     )
-    return filled.select(
-        *[F.col(f"_row.{c}").alias(c) for c in left_cols],
-        *[F.col(f"_match.{p}").alias(p) for p in payload],
-    )
+    found = {left_time: F.col("_time").alias(left_time)}
+    return filled.select(*[found.get(c, F.col(c)) for c in left.columns], *[F.col(f"_match.{p}").alias(p) for p in payload])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.decimals import exact_product, ratio_money, round_money
 from tidemark.functions.ids import derived_uuid
-from tidemark.operators.asof import asof_lookup
+from tidemark.operators.prices import with_market_price
 
 
 def trade_autofill(requests: DataFrame, users: DataFrame, products: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -23,15 +23,7 @@ def trade_autofill(requests: DataFrame, users: DataFrame, products: DataFrame, t
         requests.join(users.select(F.col("name").alias("user_name"), "user_id"), "user_name", "left")
         .join(products.select(F.col("name").alias("product_name"), "product_id"), "product_name", "left")
     )
-    market = ticks.select("product_id", F.col("timestamp").alias("_tick_time"), F.col("price").alias("_price"))
-    priced = asof_lookup(
-        req.select("request_id", "user_id", "product_id", "timestamp", "units", "money"),
-        market,
-        ["product_id"],
-        "timestamp",
-        "_tick_time",
-        ["_price"],
-    )
+    priced = with_market_price(req.select("request_id", "user_id", "product_id", "timestamp", "units", "money"), ticks, "_price")
     units, money, price = F.col("units"), F.col("money"), F.col("_price")
     status = (
         F.when(units.isNull() & money.isNull(), F.lit("incomplete"))
