@@ -13,6 +13,7 @@ from tidemark.operators import ledger as L
 from tidemark.operators.ledger import cumulative_cashflow_between
 from tidemark.operators import portfolio as PF
 from tidemark.operators import timelines as TL
+from tidemark.operators.prices import quotes_since
 from tidemark.plans import caches as C
 from tidemark.plans.realtime import realtime_timeline
 from tidemark.plans.sql_functions import register_sql_functions
@@ -77,6 +78,20 @@ def test_realtime_tiers_cover_the_timeline(spark):
     assert raw.where(F.col("price") != F.col("_p")).count() == 0
 
 
+def test_realtime_raw_tier_takes_messages_and_little_history(spark):
+    """Raw messages give what stored ticks give; of older ticks only the one before the open bucket is looked up."""
+    ticks, trades = _data(spark)
+    newest = ticks.groupBy("product_id").agg(F.max("timestamp").alias("_start"))
+    resent = ticks.join(newest, "product_id").where(F.col("timestamp") == F.col("_start"))
+    resent = resent.select("product_id", "timestamp", (F.col("price") + 9).cast("decimal(20,6)").alias("price"), (F.col("received_at") + F.expr("INTERVAL 1 HOUR")).alias("received_at"))
+    messages = resent.unionByName(ticks)
+    assert _same(realtime_timeline(messages, trades, G15, at("23:00")), realtime_timeline(ticks.drop("received_at"), trades, G15, at("23:00")))
+    early = newest.withColumn("_start", F.col("_start") - F.expr("INTERVAL 6 MINUTES"))
+    found = quotes_since(messages, early, "_start")
+    assert found.groupBy("product_id").count().where("count = 3").count() == 2
+    assert found.join(ticks, ["product_id", "timestamp", "price"], "left_anti").count() == 0
+
+
 def test_totals_function_filters_trades_before_summing(spark):
     """Bounds and keys give what the operator gives, and reach the scan of a stored ledger."""
     day = dt.timedelta(days=1)
