@@ -116,15 +116,16 @@ def retire_prices(store: TableStore, granularities: Sequence[Granularity], now:
     newest = computed_once(latest_prices(store.read("ticks").drop("received_at")).select(*TICK_KEY))
 
     def kept(rows: DataFrame) -> DataFrame:
-        recent = rows.where(F.col("timestamp") >= tick_start)
-        return recent.unionByName(rows.where(F.col("timestamp") < tick_start).join(newest, TICK_KEY, "left_semi").select(*rows.columns))
+        last = newest.select(*TICK_KEY, F.lit(True).alias("_last"))
+        marked = rows.join(F.broadcast(last), TICK_KEY, "left")  # one row for each product
+        return marked.where((F.col("timestamp") >= tick_start) | F.col("_last")).select(*rows.columns)
 
     old = store.read("ticks").where(F.col("timestamp") < tick_start)
-    store.update("ticks", old.join(newest, TICK_KEY, "left_anti"), kept)
+    store.update("ticks", old.join(F.broadcast(newest), TICK_KEY, "left_anti"), kept, in_place=True)
     left = store.read("ticks").select(F.lit("raw").alias("source"), *TICK_KEY, "price")
     expired = F.col("timestamp") < ts_literal(now) - F.make_interval(years=F.lit(bucket_years))
     for g in granularities:
         name = f"buckets_{g.suffix}"
-        store.update(name, store.read(name).where(expired), lambda rows: rows.where(~expired))
+        store.update(name, store.read(name).where(expired), lambda rows: rows.where(~expired), in_place=True)
         left = left.unionByName(store.read(name).select(F.lit(g.suffix).alias("source"), *TICK_KEY, "price"))
     return left

@@ -174,11 +174,12 @@ class TableStore:
         touched = self._touched(current, keys) if current.paths else set()
         return self._frame(name, StructType.fromDDL(current.columns), [p for p in current.paths if _number(p) in touched])
 
-    def update(self, name: str, keys: DataFrame, build: Callable[[DataFrame], DataFrame]) -> None:
+    def update(self, name: str, keys: DataFrame, build: Callable[[DataFrame], DataFrame], in_place: bool = False) -> None:
         """Replace only the slices that hold ``keys``; the files of all others stay as they are.
 
         ``build`` gets the rows of those slices and returns what they hold from
-        now on.  It may add rows of the given keys only.
+        now on.  It may add rows of the given keys only.  With ``in_place`` it only drops or changes
+        rows where they are, without a shuffle, and so they are written without one.
         """
         current = self._current(name)
         if not current.split_by:
@@ -189,7 +190,10 @@ class TableStore:
         old = [p for p in current.paths if _number(p) in touched]
         columns = StructType.fromDDL(current.columns)
         rows = build(self._frame(name, columns, old)).select(*columns.fieldNames())
-        added = self._save(name, rows, current.split_by, current.slices)
+        if in_place:
+            added = self._save_dealt(name, rows.withColumn(_SLICE, _slice_of(current.split_by, current.slices)), uuid.uuid4().hex)
+        else:
+            added = self._save(name, rows, current.split_by, current.slices)
         kept = [p for p in current.paths if p not in set(old)]
         self._commit(name, current.columns, current.split_by, current.slices, [*kept, *added])
 
