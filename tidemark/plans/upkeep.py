@@ -55,7 +55,10 @@ def apply_corrections(store: TableStore, ticks: DataFrame, trades: DataFrame, gr
     last = stored_trades(_last_first(trades.where(F.col("id").isNotNull())))
     trade_fixes = computed_once(last.join(first, "id").where(~F.struct(*values).eqNullSafe(F.col("_old"))))
     prices = store.read("ticks").select(*TICK_KEY, F.col("price").alias("_old"))
-    tick_fixes = computed_once(stored_ticks(_last_first(ticks)).join(prices, TICK_KEY).where(F.col("price") != F.col("_old")))
+    # Only where ingest turned a message down can there be a later version.
+    contested = store.read("ticks_rejected").select(*TICK_KEY).distinct()
+    offered = ticks.join(computed_once(contested), TICK_KEY, "left_semi")
+    tick_fixes = computed_once(computed_once(stored_ticks(_last_first(offered))).join(prices, TICK_KEY).where(F.col("price") != F.col("_old")))
 
     # A corrected trade touches the position that it leaves and the one that it joins.
     places = trade_fixes.select(*POSITION, "timestamp").unionByName(trade_fixes.select(*[f"_old.{c}" for c in (*POSITION, "timestamp")]))
