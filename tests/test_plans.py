@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import at, trade_frame
 from tidemark.config import granularity
 from tidemark.operators import portfolio as PF
 from tidemark.operators import timelines as TL
-from tidemark.plans import jobs
+from tidemark.plans import jobs, stored_jobs
 
 HEADLINE = [
     "position_metrics_15min",
@@ -65,3 +67,26 @@ def test_ticks_are_scanned_once(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("price_update.parquet") == 1
+
+
+def test_rows_are_sorted_for_reading_before_their_metrics(spark, data_dir):
+    """Sorting runs what lies below it twice, so the costly metrics come after it."""
+    rows = jobs.position_metrics_range_15min(spark, os.path.join(data_dir, "sf0.001"))
+    above, below = rows._jdf.queryExecution().optimizedPlan().toString().split("Sort [", 1)
+    assert "cost_basis" in above and "cost_basis" not in below
+
+
+@pytest.mark.parametrize("name", ["portfolio_timeline_15min", "portfolio_timeline_carry_in_15min", "portfolio_timeline_carry_in_1h", "last_portfolio_point_15min"])
+def test_portfolio_rows_are_dealt_to_a_set_number_of_tasks(spark, data_dir, name):
+    assert "REPARTITION_BY_NUM" in _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_repairs_resolve_trade_messages_once(spark, tmp_path):
+    t, cut = at("10:00"), stored_jobs.ARRIVAL_CUT
+    early, late = cut - dt.timedelta(days=1), cut + dt.timedelta(days=1)
+    rows = [("x", "u", "A", t, 1, 10, 10, early), ("x", "u", "A", t, 2, 10, 20, late), ("y", "u", "A", t, 3, 10, 30, late)]
+    trade_frame(spark, rows).write.parquet(str(tmp_path / "cashflow.parquet"))
+    old, everything = stored_jobs._old_and_all_trades(spark, str(tmp_path))
+    assert all("Aggregate" not in _plan(trades) for trades in (old, everything))
+    assert [r.units_delta for r in old.collect()] == [1]
+    assert sorted(r.units_delta for r in everything.collect()) == [1, 3]

@@ -28,7 +28,7 @@ from tidemark.plans.bucket_store import refresh_buckets
 from tidemark.plans.changes import bring_up_to_date
 from tidemark.plans.jobs import ARRIVAL_CUT, NOW, configured
 from tidemark.plans.upkeep import apply_corrections, retire_prices
-from tidemark.session import run_folder
+from tidemark.session import computed_once, run_folder
 from tidemark.sources import ledger as LG
 from tidemark.sources import ticks as TK
 from tidemark.sources import tsv
@@ -102,8 +102,12 @@ def write_ticks_by_month(spark: SparkSession, folder: str, root: str | None = No
 # --- running-totals cache ---------------------------------------------------
 
 def _old_and_all_trades(spark: SparkSession, folder: str):
-    raw = raw_trades(spark, folder)
-    return LG.stored_trades(_arrived_before(raw, ARRIVAL_CUT)), LG.stored_trades(raw, keep_arrival=True)
+    """The trades stored before ``ARRIVAL_CUT``, and all with their arrival; both without ids.
+
+    The first received message of an id counts, so what arrived later changes no earlier trade.
+    """
+    everything = computed_once(LG.stored_trades(raw_trades(spark, folder), keep_arrival=True).drop("id"))
+    return _arrived_before(everything, ARRIVAL_CUT).drop("received_at"), everything
 
 
 def refresh_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
