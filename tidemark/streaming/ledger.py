@@ -14,8 +14,8 @@ from tidemark.operators.prefix import ACC
 from tidemark.operators.metrics import with_position_metrics
 from tidemark.operators.prices import latest_prices
 from tidemark.plans import caches as C
+from tidemark.session import computed_once
 from tidemark.sources import ledger as LG
-from tidemark.sources import ticks as TK
 from tidemark.sources.ingest import TRADE_SPLIT, ingest_ticks, ingest_trades, stored_trade_rows
 from tidemark.sources.store import TableStore
 from tidemark.streaming.common import run_batches
@@ -44,7 +44,7 @@ def repair_handler(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_trades(store, batch)
-        touched = LG.stored_trades(batch)
+        touched = computed_once(LG.stored_trades(batch).groupBy(*POSITION).agg(F.min("timestamp").alias("timestamp")))
         trades = stored_trade_rows(store)
         store.update("totals", touched, lambda cache: C.bring_totals_up_to_date(cache, trades, touched))
         for g in granularities:
@@ -145,19 +145,19 @@ def latest_handler(store: TableStore):
         source = [c for c in batch.columns if c == SOURCE_ROW]
         trades_in = batch.where(F.col("kind") == "trade").select(*LEDGER_SCHEMA.fieldNames(), *source)
         ticks_in = batch.where(F.col("kind") == "tick").select("product_id", "timestamp", "price", "received_at")
-        offered = LG.stored_trades(trades_in, keep_arrival=True)
+        offered = computed_once(LG.stored_trades(trades_in))
         new_trades = LG.new_trades(offered, store.read_slices("ledger", offered))
         done = store.read("position_sums").agg(F.max("last_batch")).first()[0]
         if done is None or done < batch_id:
             store.update("position_sums", new_trades, lambda sums: _add_batch_sums(sums, new_trades, batch_id))
         ingest_trades(store, trades_in)
         ingest_ticks(store, ticks_in)
-        batch_prices = latest_prices(TK.stored_ticks(ticks_in, keep_arrival=True))
+        batch_prices = computed_once(latest_prices(ticks_in))
         store.update("latest_prices", batch_prices, lambda prices: with_newer(prices, batch_prices))
         sums, prices = store.read("position_sums"), store.read("latest_prices")
-        by_trade = LG.stored_trades(trades_in).select(*POSITION)
+        by_trade = offered.select(*POSITION)
         by_tick = sums.join(batch_prices.select("product_id"), "product_id", "left_semi").select(*POSITION)
-        touched = by_trade.unionByName(by_tick).distinct()
+        touched = computed_once(by_trade.unionByName(by_tick).distinct())
         totals = sums.join(touched, POSITION, "left_semi").select(
             *POSITION, F.col("timestamp").alias("_totals_time"), *[round_money(F.col(c)).alias(c) for c in TOTALS]
         )
