@@ -81,6 +81,15 @@ def test_portfolio_rows_are_dealt_to_a_set_number_of_tasks(spark, data_dir, name
     assert "REPARTITION_BY_NUM" in _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
 
 
+def _tasks(df) -> int:
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_portfolio_changes_are_shared_by_more_tasks_than_a_shuffle_has(spark):
+    rows = spark.range(500).select(F.lit("u").alias("user_id"), F.col("id").cast("string").alias("product_id"), F.lit(at("10:00")).alias("timestamp"), F.lit(1).alias("v"), F.lit(True).alias("_on_grid"))
+    assert _tasks(PF._as_changes(rows, ["v"])) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_repairs_resolve_trade_messages_once(spark, tmp_path):
     t, cut = at("10:00"), stored_jobs.ARRIVAL_CUT
     early, late = cut - dt.timedelta(days=1), cut + dt.timedelta(days=1)
