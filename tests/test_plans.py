@@ -8,11 +8,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import at, trade_frame
+from tests.conftest import at, tick_frame, trade_frame
 from tidemark.config import granularity
 from tidemark.operators import portfolio as PF
 from tidemark.operators import timelines as TL
 from tidemark.plans import jobs, stored_jobs
+from tidemark.sources import ticks as TK
+from tidemark.sources.ingest import TICK_SPLIT, TICKS_DDL
+from tidemark.sources.store import TableStore
 
 HEADLINE = [
     "position_metrics_15min",
@@ -90,6 +93,21 @@ def test_portfolio_changes_are_shared_by_more_tasks_than_a_shuffle_has(spark):
     assert _tasks(PF._as_changes(rows, ["v"])) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_large_batches_are_sorted_out_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemark.sources.store._TASK_ROWS", 20)
+    ticks = tick_frame(spark, [(f"p{i}", at("10:00"), 1 + i) for i in range(400)])
+    store, tasks = TableStore(spark, str(tmp_path)), []
+    store.create("ticks", TICKS_DDL, TICK_SPLIT)
+
+    def judge(dealt, by):
+        tasks.append(_tasks(dealt))
+        return TK.judged_ticks(dealt, by)
+
+    store.append_sorted_out("ticks", TK.offered_ticks(ticks, store.read("ticks")), "product_id", judge, "_new")
+    assert tasks[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert store.read("ticks").count() == 400
+
+
 def test_repairs_resolve_trade_messages_once(spark, tmp_path):
     t, cut = at("10:00"), stored_jobs.ARRIVAL_CUT
     early, late = cut - dt.timedelta(days=1), cut + dt.timedelta(days=1)
