@@ -108,6 +108,10 @@ def test_large_batches_are_sorted_out_by_more_tasks(spark, tmp_path, monkeypatch
     assert store.read("ticks").count() == 400
 
 
+def test_cached_metrics_resolve_trade_messages_once(spark, data_dir):
+    assert "cashflow.parquet" not in _plan(stored_jobs.cached_position_metrics_15min(spark, os.path.join(data_dir, "sf0.001")))
+
+
 def test_repairs_resolve_trade_messages_once(spark, tmp_path):
     t, cut = at("10:00"), stored_jobs.ARRIVAL_CUT
     early, late = cut - dt.timedelta(days=1), cut + dt.timedelta(days=1)

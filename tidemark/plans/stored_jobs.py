@@ -282,12 +282,12 @@ def cached_position_metrics_15min(spark: SparkSession, folder: str, root: str |
     cut); the result resolves cached rows and computes the rest fresh, and
     equals the uncached ``position_metrics_15min``.
     """
-    trades = LG.stored_trades(raw_trades(spark, folder))
+    trades = computed_once(LG.stored_trades(raw_trades(spark, folder)).drop("id"))
     ticks = raw_ticks(spark, folder)
     g = next(x for x in configured(spark, folder) if x.suffix == "15min")
     store = _store(spark, root, "cached-metrics")
     store.write("totals", C.full_totals(trades))
-    store.write("timeline_15min", C.trim_to_fraction(C.timeline_index(trades, ticks, g, NOW), 0.5))
+    store.write("timeline_15min", C.trim_to_fraction(computed_once(C.timeline_index(trades, ticks, g, NOW)), 0.5))
     index = store.read("timeline_15min").drop("granularity")
     return C.metrics_through_index(index, ticks, trades, g, NOW, store.read("totals"))
 
