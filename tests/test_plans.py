@@ -12,6 +12,7 @@ from tests.conftest import at, tick_frame, trade_frame
 from tidemark.config import granularity
 from tidemark.operators import portfolio as PF
 from tidemark.operators import timelines as TL
+from tidemark.plans import caches as C
 from tidemark.plans import jobs, stored_jobs
 from tidemark.sources import ticks as TK
 from tidemark.sources.ingest import TICK_SPLIT, TICKS_DDL
@@ -108,6 +109,24 @@ def test_large_batches_are_sorted_out_by_more_tasks(spark, tmp_path, monkeypatch
     assert store.read("ticks").count() == 400
 
 
+def test_totals_read_trades_and_cache_once(spark, tmp_path):
+    trades = trade_frame(spark, [("x", "u", "A", at("10:00"), 1, 10, 10), ("y", "u", "A", at("11:00"), 2, 10, 20)])
+    trades.write.parquet(str(tmp_path / "trades"))
+    trades = spark.read.parquet(str(tmp_path / "trades"))
+    C.full_totals(trades).write.parquet(str(tmp_path / "cached"))
+    late = trade_frame(spark, [("y", "u", "A", at("11:00"), 2, 10, 20)])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans show reuse only after they ran
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        full = _plan(C.full_totals(trades))
+        repaired = _plan(C.bring_totals_up_to_date(spark.read.parquet(str(tmp_path / "cached")), trades, late))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert full.count("FileScan") == 1
+    assert repaired.count("FileScan") == 2
+
+
 def test_cached_metrics_resolve_trade_messages_once(spark, data_dir):
     assert "cashflow.parquet" not in _plan(stored_jobs.cached_position_metrics_15min(spark, os.path.join(data_dir, "sf0.001")))
 
